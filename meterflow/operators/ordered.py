@@ -80,27 +80,37 @@ def previous_value(df: DataFrame, order_col: str, by: list[str] | None = None,
 
 
 def number_rows(df: DataFrame, order_cols: list[str], out: str = "position",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``out``: 1, 2, 3, ... over the whole table in ``order_cols`` order.
-
-    The rows are range-partitioned on the order and sorted inside each partition; a
-    reliable checkpoint (to ``spark.checkpoint.dir``) pins that layout, per-partition
-    row counts give each partition's offset, and each row adds its index within its
-    partition. No task holds more than one range, and only one count per partition
-    is gathered. Rows equal in every order column are numbered in any order.
+                by: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 1, 2, 3, ... in ``order_cols`` order, over the whole table or
+    within each ``by`` key.
+
+    The rows are range-partitioned on ``by`` and the order and sorted inside each
+    partition; a reliable checkpoint (to ``spark.checkpoint.dir``) pins that layout.
+    Rows of one key are then contiguous inside a partition, so each row's index
+    within its key and partition is its index in the partition minus the key's first
+    index there. Counts per (partition, key) give the rows of the same key in earlier
+    partitions. A key holding a large share of all rows spans many partitions and
+    no task holds more than one range. Rows equal in every column of ``by`` and the
+    order are numbered in any order among themselves.
     """
     from meterflow.session import checkpoint_root
 
+    by = list(by or [])
     checkpoint_root(df.sparkSession)
     n = partitions or default_buckets(df)
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = (df.repartitionByRange(n, *by, *order_cols)
+              .sortWithinPartitions(*by, *order_cols)
+              .withColumn("_nr_mid", F.monotonically_increasing_id()))
     pinned = ranged.checkpoint(eager=True)
-    with_part = pinned.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
-    counts = with_part.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_off"))
-    numbered = with_part.join(F.broadcast(offsets), "_pid")
-    index = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
-    return numbered.withColumn(out, F.col("_off") + index + 1).drop("_mid", "_pid", "_off")
+    pid = F.shiftright(F.col("_nr_mid"), 33)
+    local = pinned.withColumns({"_nr_pid": pid, "_nr_idx": F.col("_nr_mid") - F.shiftleft(pid, 33)})
+    counts = local.groupBy("_nr_pid", *by).agg(F.count(F.lit(1)).alias("_nr_rows"),
+                                            F.min("_nr_idx").alias("_nr_first"))
+    before = Window.partitionBy(*by).orderBy("_nr_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_nr_pid", *by, "_nr_first",
+                            F.coalesce(F.sum("_nr_rows").over(before), F.lit(0)).alias("_nr_off"))
+    if not by:
+        offsets = F.broadcast(offsets)  # one row per range partition: at most n rows
+    numbered = local.join(offsets, ["_nr_pid", *by])
+    position = F.col("_nr_off") + F.col("_nr_idx") - F.col("_nr_first") + 1
+    return numbered.withColumn(out, position).drop("_nr_mid", "_nr_pid", "_nr_idx", "_nr_first", "_nr_off")
