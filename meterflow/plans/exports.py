@@ -170,3 +170,78 @@ def household_info_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       F.count(F.lit(1)).alias("distinct_rows"))
     return g.where(F.col("rows") > 1).select(
         "user_id", "rows", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting"))
+
+
+# Reference SQL (DuckDB) of the export queries.
+_ACCEPTED = ("accepted AS (SELECT *, left(file_name, length(file_name) - 4) AS user_id "
+             "FROM meter_exports WHERE suffix(file_name, '.csv') AND file_name <> 'household-information.csv')")
+_DISTINCT = ("dist AS (SELECT DISTINCT * FROM meter_exports WHERE suffix(file_name, '.csv') "
+             "AND file_name <> 'household-information.csv'), "
+             "acc AS (SELECT *, left(file_name, length(file_name) - 4) AS user_id FROM dist)")
+ISO_DATE_SQL = ("CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?') "
+                "THEN TRY_CAST(replace(date, 'T', ' ') AS TIMESTAMP) END")
+
+USER_ID_FROM_FILE_SQL = """
+SELECT file_name, suffix(file_name, '.csv') AND file_name <> 'household-information.csv' AS accepted,
+       CASE WHEN suffix(file_name, '.csv') AND file_name <> 'household-information.csv'
+            THEN left(file_name, length(file_name) - 4) END AS user_id
+FROM (SELECT DISTINCT file_name FROM meter_exports)"""
+
+EXPORT_DEDUP_SQL = "SELECT DISTINCT * FROM meter_exports"
+
+EXPORT_FILE_AUDIT_SQL = f"""
+SELECT file_name, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM meter_exports e2 WHERE e2.file_name = e.file_name)) AS distinct_rows,
+       count(*) FILTER (WHERE date IS NULL) AS null_date_rows,
+       count(*) FILTER (WHERE date IS NOT NULL AND ({ISO_DATE_SQL}) IS NULL) AS bad_date_rows,
+       count(*) FILTER (WHERE ts_ms IS NULL) AS null_ts_rows,
+       count(*) FILTER (WHERE power IS NULL) AS null_power_rows,
+       suffix(file_name, '.csv') AND file_name <> 'household-information.csv' AS accepted,
+       min(ts_ms) AS min_ts_ms, max(ts_ms) AS max_ts_ms
+FROM meter_exports e GROUP BY file_name"""
+
+EXPORT_INGEST_SQL = f"""WITH {_DISTINCT}, typed AS (SELECT *, {ISO_DATE_SQL} AS d FROM acc)
+SELECT user_id, CAST(d AS DATE) AS day, d AS date, ts_ms, energy, power, power1, power2, power3, unknown
+FROM typed WHERE d IS NOT NULL"""
+
+EXPORT_WINDOW_AVERAGE_SQL = f"""WITH {_ACCEPTED}
+SELECT user_id, ts_ms - ((ts_ms % 240000) + 240000) % 240000 AS window_start_ms, count(*) AS readings,
+       CAST(sum(power) // count(*) AS BIGINT) AS avg_power, max(ts_ms) AS last_ts_ms
+FROM accepted WHERE ts_ms IS NOT NULL AND power IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_HOUSEHOLD_SUMMARY_SQL = f"""WITH {_DISTINCT}
+SELECT user_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*) AS readings,
+       avg(power) AS avg_power, max(power) AS max_power, min(power) AS min_power,
+       max(energy) - min(energy) AS energy_span
+FROM acc WHERE ts_ms IS NOT NULL GROUP BY 1, 2"""
+
+HOURLY_LOAD_PROFILE_SQL = f"""WITH {_DISTINCT}
+SELECT user_id, CAST(hour(make_timestamp(ts_ms * 1000)) AS INTEGER) AS hour, count(*) AS readings,
+       avg(power) AS mean_power
+FROM acc WHERE ts_ms IS NOT NULL AND power IS NOT NULL GROUP BY 1, 2"""
+
+ENERGY_COUNTER_RESETS_SQL = f"""WITH {_DISTINCT}, o AS (
+  SELECT user_id, ts_ms, energy,
+         lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, energy) AS prev_ts_ms,
+         lag(energy) OVER (PARTITION BY user_id ORDER BY ts_ms, energy) AS prev_energy
+  FROM acc WHERE ts_ms IS NOT NULL AND energy IS NOT NULL)
+SELECT DISTINCT user_id, ts_ms, energy, prev_ts_ms, prev_energy FROM o WHERE energy < prev_energy"""
+
+EXPORT_CLOCK_OFFSET_SQL = f"""WITH {_ACCEPTED}, d AS (
+  SELECT file_name, user_id, epoch_us({ISO_DATE_SQL}) // 1000 - ts_ms AS diff FROM accepted
+  WHERE ({ISO_DATE_SQL}) IS NOT NULL AND ts_ms IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY diff) AS rn,
+             count(*) OVER (PARTITION BY file_name) AS c FROM d)
+SELECT file_name, user_id, max(c) AS rows_compared,
+       CAST(round(CAST(min(CASE WHEN rn * 2 >= c THEN diff END) AS DECIMAL(38, 0)) / 60000) AS BIGINT) AS offset_minutes
+FROM r GROUP BY 1, 2"""
+
+UNMATCHED_READINGS_SQL = f"""WITH {_ACCEPTED}
+SELECT user_id, count(*) AS rows FROM accepted
+WHERE user_id NOT IN (SELECT user_id FROM household_info WHERE user_id IS NOT NULL) GROUP BY 1"""
+
+HOUSEHOLD_INFO_CONFLICTS_SQL = """
+SELECT user_id, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM household_info h2 WHERE h2.user_id = h.user_id)) AS distinct_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM household_info h2 WHERE h2.user_id = h.user_id)) > 1 AS conflicting
+FROM household_info h GROUP BY user_id HAVING count(*) > 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.keys import household_key, window_start_ms
 from meterflow.operators.ordered import number_rows, previous_value, prefix_max
 from meterflow.operators.quantiles import lower_quantiles
-from meterflow.plans.common import (id_and_power_parsed, normalised_home_type,
+from meterflow.plans.common import (PARSED_MESSAGES_SQL, id_and_power_parsed, normalised_home_type,
                                     parsed_messages, prepare, timestamp_parsed)
 from meterflow.sources.tables import read_messages
 
@@ -227,3 +227,97 @@ def reading_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     medians = lower_quantiles(gaps, ["user_id"], "gap_ms", {"median_gap_ms": 50})
     return (counts.join(medians.select("user_id", "median_gap_ms"), "user_id", "left")
             .select("user_id", "readings", "median_gap_ms", "max_gap_ms"))
+
+
+# Reference SQL (DuckDB) of the exact reports above, over the positional parse.
+_PARSED = f"parsed AS ({PARSED_MESSAGES_SQL})"
+_KEYED = ("keyed AS (SELECT *, coalesce(user_id, 'unknown') AS household_key, "
+          "ts_ms - ((ts_ms % 240000) + 240000) % 240000 AS window_start_ms FROM parsed)")
+
+PARSE_ERROR_QUARANTINE_SQL = f"""WITH {_PARSED}
+SELECT seq, topic, value, failed_at FROM parsed WHERE failed_at IS NOT NULL"""
+
+PARSE_FAILURE_SUMMARY_SQL = f"""WITH {_PARSED}
+SELECT topic, failed_at, count(*) AS messages, min(seq) AS first_seq FROM parsed GROUP BY 1, 2"""
+
+PAYLOAD_SIZE_GATE_SQL = """
+SELECT seq, topic, CAST(strlen(value) AS INTEGER) AS bytes FROM meter_messages WHERE strlen(value) > 1024"""
+
+TOPIC_HOUSEHOLD_MAP_SQL = f"""WITH {_PARSED}, {_KEYED}
+SELECT topic, household_key, count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq
+FROM keyed GROUP BY 1, 2"""
+
+CROSS_TOPIC_DUPLICATES_SQL = """
+SELECT value, list_sort(list(DISTINCT topic)) AS topics, count(*) AS copies, min(seq) AS first_seq
+FROM meter_messages GROUP BY value HAVING count(DISTINCT topic) >= 2"""
+
+RESENT_MESSAGES_SQL = """
+SELECT topic, value, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq,
+       max_by(epoch_us(arrived_at) // 1000, seq) - min_by(epoch_us(arrived_at) // 1000, seq) AS span_ms
+FROM meter_messages GROUP BY 1, 2 HAVING count(*) > 1"""
+
+TOPIC_THROUGHPUT_SQL = """
+SELECT topic, date_trunc('minute', arrived_at) AS minute, count(*) AS messages,
+       sum(strlen(value))::BIGINT AS bytes
+FROM meter_messages GROUP BY 1, 2"""
+
+CLOCK_ANOMALIES_SQL = f"""WITH {_PARSED}, {_KEYED}
+SELECT seq, topic, household_key, ts_ms, arrived_at, ts_ms - epoch_us(arrived_at) // 1000 AS skew_ms
+FROM keyed WHERE (failed_at IS NULL OR failed_at >= 2)
+  AND abs(ts_ms - epoch_us(arrived_at) // 1000) > 3600000"""
+
+FREQUENT_HOUSEHOLDS_SQL = f"""WITH {_PARSED}, {_KEYED}, pairs AS (
+  SELECT topic, household_key, count(*) AS messages FROM keyed GROUP BY 1, 2),
+totals AS (SELECT topic, count(*) AS total FROM keyed GROUP BY 1)
+SELECT p.topic, household_key, messages FROM pairs p JOIN totals t USING (topic)
+WHERE messages >= t.total * 0.05"""
+
+HOUSEHOLDS_FIRST_SEEN_SQL = f"""WITH {_PARSED}, {_KEYED}, firsts AS (
+  SELECT household_key, min(seq) AS first_seq, arg_min(ts_ms, seq) AS first_ts_ms FROM keyed GROUP BY 1)
+SELECT household_key, first_seq, first_ts_ms, row_number() OVER (ORDER BY first_seq) AS position FROM firsts"""
+
+READING_DEDUP_SQL = f"""WITH {_PARSED}
+SELECT user_id, ts_ms, power, min(seq) AS seq, arg_min(topic, seq) AS topic, count(*) AS copies
+FROM parsed WHERE failed_at IS NULL GROUP BY 1, 2, 3"""
+
+_NORMAL_HOME = ("CASE WHEN lower(trim(home_type, ' ')) = 'nan' THEN 'unknown' "
+                "ELSE lower(trim(home_type, ' ')) END")
+
+HOME_TYPE_WINDOW_POWER_SQL = f"""WITH {_PARSED}, {_KEYED}
+SELECT {_NORMAL_HOME} AS home_type, window_start_ms, count(DISTINCT user_id) AS households,
+       count(*) AS readings, avg(power) AS mean_power
+FROM keyed WHERE failed_at IS NULL GROUP BY 1, 2"""
+
+HOUSEHOLD_RANK_IN_HOME_TYPE_SQL = f"""WITH {_PARSED}, means AS (
+  SELECT {_NORMAL_HOME} AS home_type, user_id, avg(power) AS mean_power
+  FROM parsed WHERE failed_at IS NULL GROUP BY 1, 2)
+SELECT home_type, user_id, mean_power,
+       rank() OVER (PARTITION BY home_type ORDER BY mean_power DESC) AS rank,
+       count(*) OVER (PARTITION BY home_type) AS households FROM means"""
+
+POWER_PER_PERSON_SQL = f"""WITH {_PARSED}, g AS (
+  SELECT user_id, number_of_people, square_meters, count(*) AS readings, avg(power) AS mean_power
+  FROM parsed WHERE failed_at IS NULL GROUP BY 1, 2, 3)
+SELECT user_id, number_of_people, square_meters, readings, mean_power,
+       CASE WHEN number_of_people > 0 THEN mean_power / number_of_people END AS power_per_person,
+       CASE WHEN NOT isnan(square_meters) AND square_meters > 0 AND NOT isinf(square_meters)
+            THEN mean_power / square_meters END AS power_per_m2
+FROM g"""
+
+_TIMES = ("times AS (SELECT user_id, ts_ms, count(*) AS n FROM parsed "
+          "WHERE (failed_at IS NULL OR failed_at >= 8) AND user_id <> '' GROUP BY 1, 2), "
+          "gaps AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) AS gap FROM times)")
+
+METER_SESSIONS_SQL = f"""WITH {_PARSED}, {_TIMES}, s AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap > 300000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY ts_ms) AS sid FROM gaps)
+SELECT user_id, min(ts_ms) AS session_start_ms, max(ts_ms) AS session_end_ms, sum(n)::BIGINT AS readings
+FROM s GROUP BY user_id, sid"""
+
+READING_CADENCE_SQL = f"""WITH {_PARSED}, {_TIMES}, ranked AS (
+  SELECT user_id, gap, row_number() OVER (PARTITION BY user_id ORDER BY gap) AS r,
+         count(*) OVER (PARTITION BY user_id) AS c FROM gaps WHERE gap IS NOT NULL)
+SELECT t.user_id, t.readings, m.median_gap_ms, m.max_gap_ms
+FROM (SELECT user_id, count(*) AS readings FROM times GROUP BY 1) t
+LEFT JOIN (SELECT user_id, min(CASE WHEN r * 2 >= c THEN gap END) AS median_gap_ms, max(gap) AS max_gap_ms
+           FROM ranked GROUP BY 1) m USING (user_id)"""

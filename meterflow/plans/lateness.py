@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.keys import WINDOW_MS, household_key, window_start_ms
 from meterflow.operators.ordered import prefix_max
-from meterflow.plans.common import parsed_messages
+from meterflow.plans.common import PARSED_MESSAGES_SQL, parsed_messages
 
 
 def mark_late(readings: DataFrame, by: list[str] | None = None, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -78,3 +78,34 @@ def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         "household_key", "window_start_ms", "late_rows",
         F.when(F.col("_kcnt") > 0, F.expr("_ksum div _kcnt")).alias("stream_avg_power"),
         F.expr("_sum div _cnt").alias("batch_avg_power"))
+
+
+# Reference SQL (DuckDB): running maxima as plain window functions over the log.
+_PARSED = f"parsed AS ({PARSED_MESSAGES_SQL})"
+_MARKED = ("marked AS (SELECT *, coalesce(user_id, 'unknown') AS household_key, "
+           "ts_ms - ((ts_ms % 240000) + 240000) % 240000 AS window_start_ms, "
+           "max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms "
+           "FROM parsed), late AS (SELECT *, coalesce(window_start_ms + 240000 <= watermark_ms, false) "
+           "AS is_late FROM marked)")
+
+WATERMARK_AUDIT_SQL = f"""WITH {_PARSED}, a AS (
+  SELECT seq, topic, ts_ms, max(ts_ms) OVER (PARTITION BY topic ORDER BY seq
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max_ts_ms FROM parsed)
+SELECT seq, topic, ts_ms, prev_max_ts_ms,
+       CASE WHEN prev_max_ts_ms IS NULL OR ts_ms >= prev_max_ts_ms THEN 'on_time'
+            WHEN ts_ms - ((ts_ms % 240000) + 240000) % 240000 + 240000 <= prev_max_ts_ms THEN 'late'
+            ELSE 'out_of_order' END AS status FROM a"""
+
+LATE_ROW_CAPTURE_SQL = f"""WITH {_PARSED}, {_MARKED}
+SELECT seq, topic, household_key, ts_ms, window_start_ms, watermark_ms, value FROM late WHERE is_late"""
+
+LATE_READING_REPORT_SQL = f"""WITH {_PARSED}, {_MARKED}
+SELECT household_key, window_start_ms, count(*) FILTER (WHERE is_late) AS late_rows,
+       count(*) FILTER (WHERE NOT is_late) AS counted_rows, min(seq) FILTER (WHERE is_late) AS first_late_seq
+FROM late GROUP BY 1, 2 HAVING count(*) FILTER (WHERE is_late) > 0"""
+
+LATE_WINDOW_CORRECTIONS_SQL = f"""WITH {_PARSED}, {_MARKED}
+SELECT household_key, window_start_ms, count(*) FILTER (WHERE is_late) AS late_rows,
+       CAST(sum(power) FILTER (WHERE NOT is_late) // count(*) FILTER (WHERE NOT is_late) AS BIGINT) AS stream_avg_power,
+       CAST(sum(power) // count(*) AS BIGINT) AS batch_avg_power
+FROM late GROUP BY 1, 2 HAVING count(*) FILTER (WHERE is_late) > 0"""

@@ -123,3 +123,60 @@ def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = lower_quantiles(series, ["file_name"], "latency_ms", {"p50_ms": 50, "p95_ms": 95})
     return stats.join(q.select("file_name", "p50_ms", "p95_ms"), "file_name").select(
         "file_name", "messages", "min_ms", "max_ms", "mean_ms", "p50_ms", "p95_ms")
+
+
+# Reference SQL (DuckDB) of the result-file and latency queries.
+READ_WINDOW_RESULTS_SQL = r"""
+WITH s AS (
+  SELECT file_name, line_no, list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda x: trim(x, ' ')) AS f
+  FROM result_lines),
+k AS (
+  SELECT *, CASE
+    WHEN len(f) = 4 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL THEN 'average'
+    WHEN len(f) = 6 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(f[6], '[+-]?[0-9]+') AND TRY_CAST(f[6] AS BIGINT) IS NOT NULL THEN 'peak' END AS kind
+  FROM s)
+SELECT file_name, line_no, kind,
+       CASE WHEN kind IS NOT NULL THEN f[1] END AS date,
+       CASE WHEN kind IS NOT NULL AND f[2] <> 'null' THEN f[2] END AS user_id,
+       CASE WHEN kind IS NOT NULL THEN TRY_CAST(f[3] AS BIGINT) END AS ts_ms,
+       CASE WHEN kind IS NOT NULL THEN TRY_CAST(f[4] AS BIGINT) END AS value,
+       CASE WHEN kind = 'peak' THEN TRY_CAST(f[5] AS BIGINT) END AS window_start_ms,
+       CASE WHEN kind = 'peak' THEN TRY_CAST(f[6] AS BIGINT) END AS window_end_ms
+FROM k"""
+
+WINDOW_RESULTS_UPSERT_SQL = f"""WITH r AS ({READ_WINDOW_RESULTS_SQL}), k AS (
+  SELECT *, CASE WHEN kind = 'peak' THEN window_start_ms
+                 ELSE ts_ms - ((ts_ms % 240000) + 240000) % 240000 END AS ws
+  FROM r WHERE kind IS NOT NULL AND user_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY kind, user_id, ws ORDER BY file_name DESC, line_no DESC) AS rn FROM k)
+SELECT kind, user_id, ws AS window_start_ms, date, ts_ms, value FROM o WHERE rn = 1"""
+
+AVERAGE_PEAK_CONSISTENCY_SQL = f"""WITH u AS ({WINDOW_RESULTS_UPSERT_SQL})
+SELECT a.user_id, a.window_start_ms, a.value AS avg_power, p.value AS peak_power, a.value <= p.value AS consistent
+FROM u a JOIN u p ON a.user_id = p.user_id AND a.window_start_ms = p.window_start_ms
+WHERE a.kind = 'average' AND p.kind = 'peak'"""
+
+AVERAGE_CHART_SERIES_SQL = f"""WITH r AS ({READ_WINDOW_RESULTS_SQL}), a AS (
+  SELECT * FROM r WHERE kind = 'average' AND user_id IS NOT NULL),
+l AS (SELECT user_id, 'household' || row_number() OVER (ORDER BY min(ts_ms), user_id) AS label
+      FROM a GROUP BY user_id)
+SELECT label, a.user_id, make_timestamp(ts_ms * 1000) AS time, value AS avg_power FROM a JOIN l USING (user_id)"""
+
+LATENCY_CHART_SERIES_SQL = r"""
+WITH t AS (SELECT file_name, line_no, regexp_replace(line, '^[ \r]+|[ \r]+$', '', 'g') AS v FROM latency_logs),
+k AS (SELECT * FROM t WHERE regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                         OR lower(v) = 'nan')
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS message_number,
+       CAST(v AS DOUBLE) AS latency_ms FROM k"""
+
+LATENCY_SUMMARY_SQL = f"""WITH s AS ({LATENCY_CHART_SERIES_SQL}), v AS (
+  SELECT file_name, latency_ms, row_number() OVER (PARTITION BY file_name ORDER BY latency_ms) AS rn,
+         count(*) OVER (PARTITION BY file_name) AS c FROM s WHERE NOT isnan(latency_ms))
+SELECT file_name, count(*) AS messages, min(latency_ms) AS min_ms, max(latency_ms) AS max_ms,
+       avg(latency_ms) AS mean_ms, min(CASE WHEN rn * 100 >= c * 50 THEN latency_ms END) AS p50_ms,
+       min(CASE WHEN rn * 100 >= c * 95 THEN latency_ms END) AS p95_ms
+FROM v GROUP BY file_name"""

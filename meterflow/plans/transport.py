@@ -17,3 +17,8 @@ def topic_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     transport = FileTransport(f"{new_run_dir(spark, 'topic-round-trip')}/feeds")
     transport.publish(read_messages(spark, tables_dir))
     return transport.read(spark)
+
+
+# Reference SQL (DuckDB): offsets are positions in seq order within each topic.
+TOPIC_ROUND_TRIP_SQL = """
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY seq) - 1 AS offset, value FROM meter_messages"""

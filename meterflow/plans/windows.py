@@ -181,3 +181,11 @@ WINDOW_ASSIGN_SQL = f"""WITH {_PARSED}, {_KEYED}
 SELECT seq, make_timestamp(ts_ms * 1000) AS event_time,
        make_timestamp(window_start_ms * 1000) AS window_start,
        make_timestamp((window_start_ms + 240000) * 1000) AS window_end FROM keyed"""
+
+POWER_SPIKE_WINDOWS_SQL = f"""WITH s AS ({WINDOW_POWER_SUMMARY_SQL}), r AS (
+  SELECT household_key, avg_power, row_number() OVER (PARTITION BY household_key ORDER BY avg_power) AS rn,
+         count(*) OVER (PARTITION BY household_key) AS c FROM s),
+lv AS (SELECT household_key, min(CASE WHEN rn * 2 >= c THEN avg_power END) AS level, max(c) AS c
+       FROM r GROUP BY 1)
+SELECT s.household_key, window_start_ms, peak_power, level FROM s JOIN lv USING (household_key)
+WHERE lv.c >= 5 AND level > 0 AND peak_power >= 3 * level"""
