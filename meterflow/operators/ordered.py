@@ -55,18 +55,30 @@ def prefix_max(df: DataFrame, value_col: str, order_col: str, by: list[str] | No
     Null when there is no such row. ``order_col`` should be unique within a key
     (as ``seq`` is), or rows with equal order values see each other in any order.
     """
+    return prefix_max_many(df, {out: value_col}, order_col, by, inclusive, buckets)
+
+
+def prefix_max_many(df: DataFrame, outputs: dict[str, str], order_col: str,
+                    by: list[str] | None = None, inclusive: bool = False,
+                    buckets: int | None = None) -> DataFrame:
+    """:func:`prefix_max` for several value columns in one pass: ``outputs`` maps each
+    output column to the value column it scans."""
     by = list(by or [])
     b = with_range_bucket(df, order_col, buckets)
-    per_bucket = b.groupBy(*by, BUCKET).agg(F.max(value_col).alias("_bmax"))
+    names = list(outputs)
+    per_bucket = b.groupBy(*by, BUCKET).agg(
+        *[F.max(outputs[o]).alias(f"_bmax{i}") for i, o in enumerate(names)])
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*by, BUCKET, F.max("_bmax").over(before).alias("_carry"))
+    carried = per_bucket.select(
+        *by, BUCKET, *[F.max(f"_bmax{i}").over(before).alias(f"_carry{i}") for i in range(len(names))])
     joined = b.join(carried, on=[*by, BUCKET], how="left")
     end = 0 if inclusive else -1
     inside = (Window.partitionBy(*by, BUCKET).orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, end))
-    return (joined
-            .withColumn(out, F.greatest(F.col("_carry"), F.max(value_col).over(inside)))
-            .drop("_carry", BUCKET))
+    result = joined.withColumns({
+        o: F.greatest(F.col(f"_carry{i}"), F.max(outputs[o]).over(inside))
+        for i, o in enumerate(names)})
+    return result.drop(BUCKET, *[f"_carry{i}" for i in range(len(names))])
 
 
 def previous_value(df: DataFrame, order_col: str, by: list[str] | None = None,

@@ -245,3 +245,7 @@ SELECT user_id, count(*) AS rows,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM household_info h2 WHERE h2.user_id = h.user_id)) AS distinct_rows,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM household_info h2 WHERE h2.user_id = h.user_id)) > 1 AS conflicting
 FROM household_info h GROUP BY user_id HAVING count(*) > 1"""
+
+EXPORT_QUARANTINE_SQL = f"""WITH {_ACCEPTED}
+SELECT file_name, date, ts_ms, energy, power, power1, power2, power3, unknown, user_id
+FROM accepted WHERE ({ISO_DATE_SQL}) IS NULL"""

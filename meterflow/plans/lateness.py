@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import WINDOW_MS, household_key, window_start_ms
-from meterflow.operators.ordered import prefix_max
+from meterflow.operators.ordered import prefix_max, prefix_max_many
 from meterflow.plans.common import PARSED_MESSAGES_SQL, parsed_messages
 
 
@@ -80,6 +80,47 @@ def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("_sum div _cnt").alias("batch_avg_power"))
 
 
+
+def subtask_watermarks(readings: DataFrame, parallelism: int = 8,
+                       size_ms: int = WINDOW_MS) -> DataFrame:
+    """Marks rows the parallel live job drops as late when each reader thread keeps
+    its own watermark.
+
+    Model: feed ``householdN`` is read by reader ``(N - 1) mod parallelism``; rows
+    reach the window operator in seq order; each reader's watermark is the highest
+    ts_ms it has passed on before the row; the operator's watermark is the lowest
+    watermark among readers that have passed on anything (a reader that has seen no
+    data yet holds nothing back). A row is dropped when its window's end is at or
+    below that watermark. Adds ``reader``, ``watermark_ms`` and ``late``.
+    """
+    feed_no = F.regexp_extract("topic", r"(\d+)\z", 1).try_cast("int")
+    reader = F.pmod(F.coalesce(feed_no, F.lit(1)) - 1, F.lit(parallelism)).cast("int")
+    keyed = readings.withColumns({
+        "reader": reader,
+        "household_key": household_key("user_id"),
+        "window_start_ms": window_start_ms("ts_ms", size_ms),
+    })
+    per_reader = keyed.withColumns({
+        f"_ts{r}": F.when(F.col("reader") == r, F.col("ts_ms")) for r in range(parallelism)})
+    marked = prefix_max_many(per_reader, {f"_wm{r}": f"_ts{r}" for r in range(parallelism)},
+                             "seq", inclusive=False)
+    watermark = F.array_min(F.filter(F.array(*[F.col(f"_wm{r}") for r in range(parallelism)]),
+                                     lambda x: x.isNotNull()))
+    marked = marked.withColumn("watermark_ms", watermark)
+    late = F.coalesce(F.col("window_start_ms") + size_ms <= F.col("watermark_ms"), F.lit(False))
+    return marked.withColumn("late", late).drop(
+        *[f"_ts{r}" for r in range(parallelism)], *[f"_wm{r}" for r in range(parallelism)])
+
+
+def subtask_watermark_drops(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
+    """Readings the parallel live job drops as late with one watermark per reader
+    thread (see :func:`subtask_watermarks` for the model)."""
+    r = parsed_messages(spark, tables_dir, with_home_type=False, keep=("seq", "topic"))
+    m = subtask_watermarks(r, parallelism)
+    return m.where("late").select("seq", "topic", "reader", "household_key", "ts_ms",
+                                  "window_start_ms", "watermark_ms")
+
+
 # Reference SQL (DuckDB): running maxima as plain window functions over the log.
 _PARSED = f"parsed AS ({PARSED_MESSAGES_SQL})"
 _MARKED = ("marked AS (SELECT *, coalesce(user_id, 'unknown') AS household_key, "
@@ -109,3 +150,20 @@ SELECT household_key, window_start_ms, count(*) FILTER (WHERE is_late) AS late_r
        CAST(sum(power) FILTER (WHERE NOT is_late) // count(*) FILTER (WHERE NOT is_late) AS BIGINT) AS stream_avg_power,
        CAST(sum(power) // count(*) AS BIGINT) AS batch_avg_power
 FROM late GROUP BY 1, 2 HAVING count(*) FILTER (WHERE is_late) > 0"""
+
+
+def _subtask_sql(parallelism: int = 8) -> str:
+    readers = ", ".join(
+        f"max(CASE WHEN reader = {r} THEN ts_ms END) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING "
+        f"AND 1 PRECEDING)" for r in range(parallelism))
+    return f"""WITH {_PARSED}, r AS (
+  SELECT *, CAST((coalesce(TRY_CAST(regexp_extract(topic, '([0-9]+)$', 1) AS INTEGER), 1) - 1
+                  + {parallelism}) % {parallelism} AS INTEGER) AS reader,
+         coalesce(user_id, 'unknown') AS household_key,
+         ts_ms - ((ts_ms % 240000) + 240000) % 240000 AS window_start_ms FROM parsed),
+w AS (SELECT *, list_min(list_filter([{readers}], lambda x: x IS NOT NULL)) AS watermark_ms FROM r)
+SELECT seq, topic, reader, household_key, ts_ms, window_start_ms, watermark_ms FROM w
+WHERE window_start_ms + 240000 <= watermark_ms"""
+
+
+SUBTASK_WATERMARK_DROPS_SQL = _subtask_sql()

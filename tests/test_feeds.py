@@ -28,6 +28,7 @@ CASES = [
     (PL.late_row_capture, PL.LATE_ROW_CAPTURE_SQL),
     (PL.late_reading_report, PL.LATE_READING_REPORT_SQL),
     (PL.late_window_corrections, PL.LATE_WINDOW_CORRECTIONS_SQL),
+    (PL.subtask_watermark_drops, PL.SUBTASK_WATERMARK_DROPS_SQL),
     (PW.power_spike_windows, PW.POWER_SPIKE_WINDOWS_SQL),
 ]
 
