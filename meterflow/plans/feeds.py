@@ -122,7 +122,9 @@ def approx_distinct_households(spark: SparkSession, tables_dir: str,
                  window_start_ms("ts_ms").alias("window_start_ms"))
     return r.groupBy("topic", "window_start_ms").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("household_key", lg_config_k)).alias("households"))
+        # the sketch skips empty strings, so every key is prefixed to count the empty id
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "household_key"), lg_config_k))
+        .alias("households"))
 
 
 def frequent_households(spark: SparkSession, tables_dir: str, share: float = 0.05) -> DataFrame:
