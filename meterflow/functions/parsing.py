@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A decimal number with optional surrounding control characters or blanks, an
 # optional sign, digits with an optional fraction and exponent, or NaN / Infinity.
-DECIMAL_TEXT = (r"\A[\x00-\x20]*([+-]?)(NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+DECIMAL_TEXT = (r"\A[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
                 r"(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*\z")
 
 # The order in which the jobs read positions, and the position of each column.
@@ -48,14 +48,9 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Decimal parse accepting NaN and Infinity; null for 'nan', empty or junk."""
-    sign = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    body = F.regexp_extract(text, DECIMAL_TEXT, 2)
-    special = (F.when(body == "NaN", F.lit(float("nan")))
-               .when((body == "Infinity") & (sign == "-"), F.lit(float("-inf")))
-               .when(body == "Infinity", F.lit(float("inf"))))
-    return F.when(text.rlike(DECIMAL_TEXT),
-                  F.coalesce(special, F.concat(sign, body).try_cast("double")))
+    """Decimal parse accepting NaN and Infinity; null for 'nan', empty or junk.
+    The guard admits only forms that Spark's own cast reads the same way."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def parse_readings(df, value_col: str = "value", with_home_type: bool = True,

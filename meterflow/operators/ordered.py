@@ -62,23 +62,33 @@ def prefix_max_many(df: DataFrame, outputs: dict[str, str], order_col: str,
                     by: list[str] | None = None, inclusive: bool = False,
                     buckets: int | None = None) -> DataFrame:
     """:func:`prefix_max` for several value columns in one pass: ``outputs`` maps each
-    output column to the value column it scans."""
+    output column to the value column it scans.
+
+    When ``df`` already has a ``_bucket`` column from :func:`with_range_bucket` on the
+    same order (for example cut on a raw column before an expensive parse), it is used
+    as is and kept.
+    """
     by = list(by or [])
-    b = with_range_bucket(df, order_col, buckets)
+    keep_bucket = BUCKET in df.columns
+    b = df if keep_bucket else with_range_bucket(df, order_col, buckets)
     names = list(outputs)
-    per_bucket = b.groupBy(*by, BUCKET).agg(
+    # one hash exchange on (key, bucket) feeds the bucket maxima, the join and the
+    # window, so the input is read and its expressions evaluated once
+    shuffled = b.repartition(*by, BUCKET)
+    per_bucket = shuffled.groupBy(*by, BUCKET).agg(
         *[F.max(outputs[o]).alias(f"_bmax{i}") for i, o in enumerate(names)])
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         *by, BUCKET, *[F.max(f"_bmax{i}").over(before).alias(f"_carry{i}") for i in range(len(names))])
-    joined = b.join(carried, on=[*by, BUCKET], how="left")
+    joined = shuffled.join(carried, on=[*by, BUCKET], how="left")
     end = 0 if inclusive else -1
     inside = (Window.partitionBy(*by, BUCKET).orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, end))
     result = joined.withColumns({
         o: F.greatest(F.col(f"_carry{i}"), F.max(outputs[o]).over(inside))
         for i, o in enumerate(names)})
-    return result.drop(BUCKET, *[f"_carry{i}" for i in range(len(names))])
+    result = result.drop(*[f"_carry{i}" for i in range(len(names))])
+    return result if keep_bucket else result.drop(BUCKET)
 
 
 def previous_value(df: DataFrame, order_col: str, by: list[str] | None = None,
@@ -87,7 +97,7 @@ def previous_value(df: DataFrame, order_col: str, by: list[str] | None = None,
     the row's own (the previous value when values are distinct within a key)."""
     by = list(by or [])
     staged = df.withColumn("_v", F.col(order_col))
-    res = prefix_max(staged, "_v", order_col, by, inclusive=False, out=out, buckets=buckets)
+    res = prefix_max_many(staged, {out: "_v"}, order_col, by, inclusive=False, buckets=buckets)
     return res.drop("_v")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.parsing import parse_readings
+from meterflow.operators.ordered import BUCKET, with_range_bucket
 from meterflow.session import apply_settings
 from meterflow.sources.tables import read_messages
 
@@ -16,10 +17,19 @@ def prepare(spark: SparkSession) -> None:
 
 
 def parsed_messages(spark: SparkSession, tables_dir: str, with_home_type: bool = True,
-                    keep: tuple[str, ...] = ("seq", "topic")) -> DataFrame:
-    """The message log parsed into readings, with the ``keep`` columns in front."""
+                    keep: tuple[str, ...] = ("seq", "topic"), seq_buckets: bool = False) -> DataFrame:
+    """The message log parsed into readings, with the ``keep`` columns in front.
+
+    ``seq_buckets`` adds the range bucket of seq (see
+    :func:`meterflow.operators.ordered.with_range_bucket`) before parsing, so the
+    pass that cuts the buckets reads only the seq column.
+    """
     prepare(spark)
-    return parse_readings(read_messages(spark, tables_dir), "value", with_home_type, list(keep))
+    messages = read_messages(spark, tables_dir)
+    if seq_buckets:
+        messages = with_range_bucket(messages, "seq")
+        keep = (*keep, BUCKET)
+    return parse_readings(messages, "value", with_home_type, list(keep))
 
 
 def id_and_power_parsed() -> F.Column:

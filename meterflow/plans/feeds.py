@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import household_key, window_start_ms
-from meterflow.operators.ordered import number_rows, previous_value, prefix_max
+from meterflow.operators.ordered import number_rows, previous_value, prefix_max, with_range_bucket
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import (PARSED_MESSAGES_SQL, id_and_power_parsed, normalised_home_type,
                                     parsed_messages, prepare, timestamp_parsed)
@@ -209,8 +209,14 @@ def _distinct_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meter_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 300_000) -> DataFrame:
-    """Reporting periods of each meter: runs with no gap longer than ``gap_ms``."""
-    times = previous_value(_distinct_times(spark, tables_dir), "ts_ms", ["user_id"], out="_prev")
+    """Reporting periods of each meter: runs with no gap longer than ``gap_ms``.
+
+    A run starts where the gap to the previous distinct time exceeds ``gap_ms``; each
+    time's session start is the latest start at or before it. Both scans share one
+    set of time-range buckets.
+    """
+    bucketed = with_range_bucket(_distinct_times(spark, tables_dir), "ts_ms")
+    times = previous_value(bucketed, "ts_ms", ["user_id"], out="_prev")
     starts = times.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev") > gap_ms),
                          F.col("ts_ms")))

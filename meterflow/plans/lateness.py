@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import WINDOW_MS, household_key, window_start_ms
-from meterflow.operators.ordered import prefix_max, prefix_max_many
+from meterflow.operators.ordered import BUCKET, prefix_max, prefix_max_many
 from meterflow.plans.common import PARSED_MESSAGES_SQL, parsed_messages
 
 
@@ -27,14 +27,14 @@ def mark_late(readings: DataFrame, by: list[str] | None = None, size_ms: int = W
     })
     marked = prefix_max(keyed, "ts_ms", "seq", by, inclusive=False, out="watermark_ms")
     late = F.coalesce(F.col("window_start_ms") + size_ms <= F.col("watermark_ms"), F.lit(False))
-    return marked.withColumn("late", late)
+    return marked.withColumn("late", late).drop(BUCKET)
 
 
 def watermark_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message as on time, out of order or late against the highest event time
     seen earlier on its feed."""
-    r = parsed_messages(spark, tables_dir, with_home_type=False)
-    m = mark_late(r.select("seq", "topic", "ts_ms", "user_id"), by=["topic"])
+    r = parsed_messages(spark, tables_dir, with_home_type=False, seq_buckets=True)
+    m = mark_late(r.select("seq", "topic", "ts_ms", "user_id", BUCKET), by=["topic"])
     prev = F.col("watermark_ms")
     status = (F.when(prev.isNull() | (F.col("ts_ms") >= prev), F.lit("on_time"))
               .when(F.col("late"), F.lit("late"))
@@ -43,7 +43,8 @@ def watermark_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _late_marked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = parsed_messages(spark, tables_dir, with_home_type=False, keep=("seq", "topic", "value"))
+    r = parsed_messages(spark, tables_dir, with_home_type=False, keep=("seq", "topic", "value"),
+                        seq_buckets=True)
     return mark_late(r)
 
 
@@ -109,13 +110,14 @@ def subtask_watermarks(readings: DataFrame, parallelism: int = 8,
     marked = marked.withColumn("watermark_ms", watermark)
     late = F.coalesce(F.col("window_start_ms") + size_ms <= F.col("watermark_ms"), F.lit(False))
     return marked.withColumn("late", late).drop(
-        *[f"_ts{r}" for r in range(parallelism)], *[f"_wm{r}" for r in range(parallelism)])
+        BUCKET, *[f"_ts{r}" for r in range(parallelism)], *[f"_wm{r}" for r in range(parallelism)])
 
 
 def subtask_watermark_drops(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
     """Readings the parallel live job drops as late with one watermark per reader
     thread (see :func:`subtask_watermarks` for the model)."""
-    r = parsed_messages(spark, tables_dir, with_home_type=False, keep=("seq", "topic"))
+    r = parsed_messages(spark, tables_dir, with_home_type=False, keep=("seq", "topic"),
+                        seq_buckets=True)
     m = subtask_watermarks(r, parallelism)
     return m.where("late").select("seq", "topic", "reader", "household_key", "ts_ms",
                                   "window_start_ms", "watermark_ms")
