@@ -62,7 +62,25 @@ def prefix_max_many(df: DataFrame, outputs: dict[str, str], order_col: str,
                     by: list[str] | None = None, inclusive: bool = False,
                     buckets: int | None = None) -> DataFrame:
     """:func:`prefix_max` for several value columns in one pass: ``outputs`` maps each
-    output column to the value column it scans.
+    output column to the value column it scans."""
+    return prefix_scan(df, {o: ("max", c) for o, c in outputs.items()}, order_col, by,
+                       inclusive, buckets)
+
+
+def prefix_sum(df: DataFrame, value_col: str, order_col: str, by: list[str] | None = None,
+               inclusive: bool = True, out: str = "prefix_sum",
+               buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the running sum of ``value_col`` in ``order_col`` order within each
+    ``by`` key (``inclusive`` counts the row itself); null before the first row."""
+    return prefix_scan(df, {out: ("sum", value_col)}, order_col, by, inclusive, buckets)
+
+
+def prefix_scan(df: DataFrame, outputs: dict[str, tuple[str, str]], order_col: str,
+                by: list[str] | None = None, inclusive: bool = False,
+                buckets: int | None = None) -> DataFrame:
+    """Running maxima or sums over the rows before each row (``inclusive``: up to and
+    including it) in ``order_col`` order within each ``by`` key. ``outputs`` maps an
+    output column to ``("max" | "sum", value column)``.
 
     When ``df`` already has a ``_bucket`` column from :func:`with_range_bucket` on the
     same order (for example cut on a raw column before an expensive parse), it is used
@@ -72,21 +90,30 @@ def prefix_max_many(df: DataFrame, outputs: dict[str, str], order_col: str,
     keep_bucket = BUCKET in df.columns
     b = df if keep_bucket else with_range_bucket(df, order_col, buckets)
     names = list(outputs)
-    # one hash exchange on (key, bucket) feeds the bucket maxima, the join and the
+    agg = {"max": F.max, "sum": F.sum}
+    # one hash exchange on (key, bucket) feeds the bucket totals, the join and the
     # window, so the input is read and its expressions evaluated once
     shuffled = b.repartition(*by, BUCKET)
     per_bucket = shuffled.groupBy(*by, BUCKET).agg(
-        *[F.max(outputs[o]).alias(f"_bmax{i}") for i, o in enumerate(names)])
+        *[agg[outputs[o][0]](outputs[o][1]).alias(f"_btot{i}") for i, o in enumerate(names)])
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
-        *by, BUCKET, *[F.max(f"_bmax{i}").over(before).alias(f"_carry{i}") for i in range(len(names))])
+        *by, BUCKET,
+        *[agg[outputs[o][0]](f"_btot{i}").over(before).alias(f"_carry{i}") for i, o in enumerate(names)])
     joined = shuffled.join(carried, on=[*by, BUCKET], how="left")
     end = 0 if inclusive else -1
     inside = (Window.partitionBy(*by, BUCKET).orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, end))
-    result = joined.withColumns({
-        o: F.greatest(F.col(f"_carry{i}"), F.max(outputs[o]).over(inside))
-        for i, o in enumerate(names)})
+
+    def combine(i: int, kind: str, col: str) -> F.Column:
+        within = agg[kind](col).over(inside)
+        carry = F.col(f"_carry{i}")
+        if kind == "max":
+            return F.greatest(carry, within)
+        return F.when(carry.isNull() & within.isNull(), F.lit(None)).otherwise(
+            F.coalesce(carry, F.lit(0)) + F.coalesce(within, F.lit(0)))
+
+    result = joined.withColumns({o: combine(i, *outputs[o]) for i, o in enumerate(names)})
     result = result.drop(*[f"_carry{i}" for i in range(len(names))])
     return result if keep_bucket else result.drop(BUCKET)
 

@@ -3,15 +3,17 @@
 The p-th lower quantile of a group is the smallest value v with at least p% of the
 group's values <= v. Values are first counted per (group, value) - a partial
 aggregate that collapses repeats before the shuffle - and a running count over each
-group's distinct values then finds the first value that reaches p%. The running
-window sorts distinct values only, never raw rows.
+group's distinct values, cut into value ranges so that one group with very many
+distinct values spans many tasks, then finds the first value that reaches p%.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.ordered import prefix_sum
+
 
 def lower_quantiles(df: DataFrame, by: list[str], value_col: str,
                     percents: dict[str, int]) -> DataFrame:
@@ -19,11 +21,9 @@ def lower_quantiles(df: DataFrame, by: list[str], value_col: str,
     0 < percent <= 100), plus ``_count``, the number of non-null values."""
     values = df.where(F.col(value_col).isNotNull())
     counted = values.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*by).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    cum = counted.select(*by, value_col,
-                         F.sum("_c").over(running).alias("_cum"),
-                         F.sum("_c").over(whole).alias("_total"))
+    totals = counted.groupBy(*by).agg(F.sum("_c").alias("_total"))
+    cum = prefix_sum(counted, "_c", value_col, by, inclusive=True, out="_cum")
+    cum = cum.join(totals, by)
     aggs = [F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * pct, F.col(value_col))).alias(name)
             for name, pct in percents.items()]
     return cum.groupBy(*by).agg(F.max("_total").alias("_count"), *aggs)

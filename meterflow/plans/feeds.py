@@ -173,17 +173,23 @@ def home_type_window_power(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def household_rank_in_home_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Households ranked by mean power within their home type (ties share a rank)."""
-    from pyspark.sql import Window
+    """Households ranked by mean power within their home type (ties share a rank).
 
+    A rank is 1 + the number of households of the type with a higher mean: the
+    position of the first household with that mean in descending order. Positions
+    come from the range-partitioned numbering, so a home type holding most
+    households is still spread over many tasks.
+    """
     r = parsed_messages(spark, tables_dir).where(F.col("failed_at").isNull())
     means = r.groupBy(normalised_home_type().alias("home_type"), "user_id").agg(
         F.avg("power").alias("mean_power"))
-    by_type = Window.partitionBy("home_type")
-    order = by_type.orderBy(F.col("mean_power").desc())
-    return means.select("home_type", "user_id", "mean_power",
-                        F.rank().over(order).cast("long").alias("rank"),
-                        F.count(F.lit(1)).over(by_type).alias("households"))
+    numbered = number_rows(means.withColumn("_neg", -F.col("mean_power")), ["_neg"],
+                           out="_pos", by=["home_type"])
+    firsts = numbered.groupBy("home_type", "_neg").agg(F.min("_pos").alias("rank"))
+    sizes = means.groupBy("home_type").agg(F.count(F.lit(1)).alias("households"))
+    return (numbered.join(firsts, ["home_type", "_neg"]).join(sizes, "home_type")
+            .select("home_type", "user_id", "mean_power", F.col("rank").cast("long").alias("rank"),
+                    "households"))
 
 
 def power_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
