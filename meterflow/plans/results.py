@@ -180,3 +180,17 @@ SELECT file_name, count(*) AS messages, min(latency_ms) AS min_ms, max(latency_m
        avg(latency_ms) AS mean_ms, min(CASE WHEN rn * 100 >= c * 50 THEN latency_ms END) AS p50_ms,
        min(CASE WHEN rn * 100 >= c * 95 THEN latency_ms END) AS p95_ms
 FROM v GROUP BY file_name"""
+
+
+def read_window_result_files(spark: SparkSession, path: str) -> DataFrame:
+    """Result files (text, one result per line) read and parsed as typed rows."""
+    from meterflow.sources.files import read_text_lines
+
+    return parse_result_lines(read_text_lines(spark, path))
+
+
+def read_latency_files(spark: SparkSession, path: str) -> DataFrame:
+    """Latency log files (text, one latency per line) as numbered latencies."""
+    from meterflow.sources.files import read_text_lines
+
+    return parse_latency_lines(read_text_lines(spark, path))

@@ -111,3 +111,27 @@ def test_live_job_entry_point(spark, capsys):
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert rows_of(quarantine) == rows_of(feeds.parse_error_quarantine(spark, d).where("failed_at != 11"))
     assert "result" in capsys.readouterr().out
+
+
+def test_text_file_readers(spark):
+    folder = _tmp()
+    # made-up result and latency files
+    with open(os.path.join(folder, "avg-1.csv"), "w") as fh:
+        fh.write("d, u1,1000,20\r\nd,null,2000,5\n\nd,u2,30")
+    with open(os.path.join(folder, "lat.txt"), "w") as fh:
+        fh.write(" 4.5 \ntimeout\n3\n")
+    from meterflow.plans.results import read_latency_files, read_window_result_files
+    res = {r["line_no"]: (r["kind"], r["user_id"], r["value"]) for r in
+           read_window_result_files(spark, os.path.join(folder, "avg-1.csv")).collect()}
+    assert res == {1: ("average", "u1", 20), 2: ("average", None, 5), 3: (None, None, None),
+                   4: (None, None, None)}
+    lat = sorted((r["message_number"], r["latency_ms"]) for r in
+                 read_latency_files(spark, os.path.join(folder, "lat.txt")).collect())
+    assert lat == [(1, 4.5), (2, 3.0)]
+
+
+def test_union_keeps_repeats(spark):
+    from meterflow.streaming.sources import union_feeds
+    a = spark.createDataFrame([(1, "household1", "x")], "seq long, topic string, value string")
+    b = spark.createDataFrame([(1, "household2", "x")], "seq long, topic string, value string")
+    assert union_feeds(a, b).count() == 2
