@@ -15,7 +15,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.plans.common import normalised_home_type
 from meterflow.plans.exports import hourly_load_profile
 from meterflow.plans.windows import window_average
 from meterflow.sources.tables import read_household_info
@@ -96,9 +95,9 @@ def _household_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = wide.withColumn("_m", own_mean).withColumn(
         "hours", F.transform("hours", lambda x: F.coalesce(x, F.col("_m"))))
     info = read_household_info(spark, tables_dir)
-    labelled = info.withColumn("_t", normalised_home_type())
+    labelled = info.withColumn("_t", F.lower(F.trim(F.col("home_type"))))
     attrs = labelled.groupBy("user_id").agg(
-        F.collect_set(F.when(F.col("_t").isNotNull() & (F.col("home_type") != "nan"), F.col("_t"))).alias("_types"),
+        F.collect_set("_t").alias("_types"),
         F.count_distinct("number_of_people").alias("_np"), F.first("number_of_people", True).alias("_p"),
         F.count_distinct(F.when(~F.isnan("square_meters"), F.col("square_meters"))).alias("_ns"),
         F.first(F.when(~F.isnan("square_meters"), F.col("square_meters")), True).alias("_s"))
