@@ -271,12 +271,13 @@ SELECT topic, value, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last
 FROM meter_messages GROUP BY 1, 2 HAVING count(*) > 1"""
 
 TOPIC_THROUGHPUT_SQL = """
-SELECT topic, date_trunc('minute', arrived_at) AS minute, count(*) AS messages,
+SELECT topic, date_trunc('minute', timezone('UTC', arrived_at)) AS minute, count(*) AS messages,
        sum(strlen(value))::BIGINT AS bytes
 FROM meter_messages GROUP BY 1, 2"""
 
 CLOCK_ANOMALIES_SQL = f"""WITH {_PARSED}, {_KEYED}
-SELECT seq, topic, household_key, ts_ms, arrived_at, ts_ms - epoch_us(arrived_at) // 1000 AS skew_ms
+SELECT seq, topic, household_key, ts_ms, timezone('UTC', arrived_at) AS arrived_at,
+       ts_ms - epoch_us(arrived_at) // 1000 AS skew_ms
 FROM keyed WHERE (failed_at IS NULL OR failed_at >= 2)
   AND abs(ts_ms - epoch_us(arrived_at) // 1000) > 3600000"""
 

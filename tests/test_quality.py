@@ -130,3 +130,33 @@ def test_encode_then_parse_round_trips(spark, rows):
         assert (back[c] == want[c]).all(), c
     assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=0) for a, b in zip(back["square_meters"], want["square_meters"]))
     assert pd.isna(back["failed_at"][back["failed_at"] != 11]).all()
+
+
+def test_arrival_delay_quantiles_within_rank_bound(spark):
+    d = data_dir(TABLES)
+    r = parsed_messages(spark, d, with_home_type=False, keep=("seq", "topic", "arrived_at")).where(
+        F.col("failed_at").isNull() | (F.col("failed_at") >= 2))
+    r = r.withColumn("delay", F.unix_millis("arrived_at") - F.col("ts_ms"))
+    groups = r.groupBy("topic").agg(F.collect_list("delay").alias("v")).toPandas().set_index("topic")["v"]
+    for row in PF.arrival_delay_quantiles(spark, d).collect():
+        values = groups[row["topic"]]
+        assert row["readings"] == len(values)
+        for col, pct in (("p50_ms", 50), ("p95_ms", 95), ("p99_ms", 99)):
+            assert _exact_rank_ok(values, int(row[col]), pct)
+
+
+def test_window_laws(spark):
+    from meterflow.plans import windows as PW
+    d = data_dir("odd")
+    s = PW.window_power_summary(spark, d)
+    assert s.where("NOT (min_power <= avg_power AND avg_power <= peak_power)").count() == 0
+    assert s.where("NOT (window_start_ms <= first_ts_ms AND first_ts_ms <= last_ts_ms "
+                   "AND last_ts_ms < window_start_ms + 240000)").count() == 0
+    avg = PW.window_average(spark, d).select("household_key", "window_start_ms", "avg_power")
+    peak = PW.window_peak(spark, d).select("household_key", "window_start_ms", "power", "ts_ms", "window_end_ms")
+    both = avg.join(peak, ["household_key", "window_start_ms"])
+    assert both.count() == avg.count() == peak.count()
+    assert both.where("power < avg_power OR ts_ms < window_start_ms OR ts_ms >= window_end_ms").count() == 0
+    summary = s.select("household_key", "window_start_ms", "avg_power", "peak_power")
+    joined = summary.join(both, ["household_key", "window_start_ms"])
+    assert joined.where("peak_power != power").count() == 0
