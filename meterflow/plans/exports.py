@@ -140,6 +140,32 @@ def energy_counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id", "ts_ms", "energy", "prev_ts_ms", "prev_energy")
 
 
+def daily_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy used per household and UTC day, from the cumulative energy counter.
+
+    Readings (accepted, de-duplicated, with ts_ms and energy) are taken in (ts_ms,
+    energy) order per household; each step's increase counts towards the day of the
+    later reading. A drop is a counter reset (meter replaced): it counts as a reset
+    and adds nothing, since the use across the replacement is unknown. Like
+    :func:`energy_counter_resets`, the scan runs on one row per (household,
+    timestamp) with range-bucketed previous values, so a household holding many
+    readings is spread over many tasks.
+    """
+    e = distinct_accepted_exports(spark, tables_dir).where(
+        F.col("ts_ms").isNotNull() & F.col("energy").isNotNull())
+    per_ts = e.groupBy("user_id", "ts_ms").agg(
+        F.min("energy").alias("_lo"), F.max("energy").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    with_prev = previous_value(per_ts, "ts_ms", ["user_id"], out="_prev_ts")
+    prev = per_ts.select("user_id", F.col("ts_ms").alias("_prev_ts"), F.col("_hi").alias("_prev_hi"))
+    steps = with_prev.join(prev, ["user_id", "_prev_ts"], "left")
+    rise = F.when(F.col("_lo") >= F.col("_prev_hi"), F.col("_lo") - F.col("_prev_hi")).otherwise(0)
+    used = F.coalesce(rise, F.lit(0)) + (F.col("_hi") - F.col("_lo"))
+    return steps.groupBy("user_id", utc_day("ts_ms").alias("day")).agg(
+        F.sum("_n").cast("long").alias("readings"),
+        F.sum(used).cast("long").alias("energy_used"),
+        F.count(F.when(F.col("_lo") < F.col("_prev_hi"), 1)).alias("resets"))
+
+
 def export_clock_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file, the typical offset in minutes between its wall-clock date text
     and its epoch timestamp (files kept in local time show a whole-hour offset)."""

@@ -160,3 +160,27 @@ def test_window_laws(spark):
     summary = s.select("household_key", "window_start_ms", "avg_power", "peak_power")
     joined = summary.join(both, ["household_key", "window_start_ms"])
     assert joined.where("peak_power != power").count() == 0
+
+
+def test_daily_energy_use_matches_brute_force(spark):
+    from meterflow.plans.exports import daily_energy_use, distinct_accepted_exports
+    d = data_dir("odd")
+    rows = distinct_accepted_exports(spark, d).where("ts_ms IS NOT NULL AND energy IS NOT NULL") \
+        .select("user_id", "ts_ms", "energy").toPandas()
+    want = {}
+    for uid, g in rows.groupby("user_id"):
+        g = g.sort_values(["ts_ms", "energy"], kind="stable")
+        prev = None
+        for ts, energy in zip(g["ts_ms"], g["energy"]):
+            day = dt.datetime.fromtimestamp(ts / 1000, dt.timezone.utc).date()
+            key = (uid, day)
+            n, used, resets = want.get(key, (0, 0, 0))
+            if prev is not None and energy < prev:
+                resets += 1
+            elif prev is not None:
+                used += energy - prev
+            want[key] = (n + 1, used, resets)
+            prev = energy
+    got = {(r["user_id"], r["day"]): (r["readings"], r["energy_used"], r["resets"])
+           for r in daily_energy_use(spark, d).collect()}
+    assert got == want
