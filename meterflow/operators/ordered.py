@@ -25,9 +25,9 @@ BUCKET = "_bucket"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Twice the shuffle partition count, at least 16."""
+    """The shuffle partition count, at least 16."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, 2 * parts)
+    return max(16, parts)
 
 
 def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
