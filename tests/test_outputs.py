@@ -135,3 +135,27 @@ def test_union_keeps_repeats(spark):
     a = spark.createDataFrame([(1, "household1", "x")], "seq long, topic string, value string")
     b = spark.createDataFrame([(1, "household2", "x")], "seq long, topic string, value string")
     assert union_feeds(a, b).count() == 2
+
+
+def test_keyed_merge_and_corrections(spark):
+    from meterflow.sinks.files import merge_keyed
+    old = spark.createDataFrame([("a", 1, 10), ("b", 1, 20)], "k string, w int, v int")
+    new = spark.createDataFrame([("a", 1, 11), ("c", 2, 30)], "k string, w int, v int")
+    got = sorted(tuple(r) for r in merge_keyed(old, new, ["k", "w"], []).collect())
+    assert got == [("a", 1, 11), ("b", 1, 20), ("c", 2, 30)]
+    d = data_dir(ODD)
+    from meterflow.plans import lateness, windows
+    live = windows.window_average(spark, d)
+    fixed = outputs.merge_late_corrections(spark, d, live)
+    assert rows_of(fixed) == rows_of(live)  # the batch form already holds every row
+    out = _tmp() + "/late"
+    outputs.write_late_rows(spark, d, out)
+    assert spark.read.parquet(out).count() == lateness.late_row_capture(spark, d).count()
+
+
+def test_broker_options():
+    from meterflow.sinks.feeds import broker_write_options
+    from meterflow.streaming.sources import FEEDS, broker_options
+    opts = broker_options("host:9092")
+    assert opts["subscribe"] == ",".join(FEEDS) and opts["startingOffsets"] == "earliest"
+    assert len(FEEDS) == 9 and broker_write_options("h:1") == {"kafka.bootstrap.servers": "h:1"}
