@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 def write_household_csv(df: DataFrame, folder: str, key: str = "user_id",
                         order_col: str = "ts_ms", mode: str = "overwrite",
                         folder_key: str = "household") -> None:
-    """One CSV per household with one header line, rows in ``order_col`` order.
+    """CSV files per household, each with one header line and its rows in
+    ``order_col`` order.
 
     Each household gets its own folder ``<folder_key>=<id>`` inside ``folder``; a
-    household without rows gets no folder. The id column stays in the file (the
-    folder name carries a copy). The default mode replaces earlier output.
+    household without rows gets no folder. Rows are range-partitioned on (household,
+    ``order_col``), so a household holding a large share of the rows is written by
+    several tasks as several files, each covering one time range. The id column stays
+    in the files (the folder name carries a copy). The default mode replaces earlier
+    output.
     """
     out = df.withColumn(folder_key, F.col(key))
-    (out.repartition(folder_key).sortWithinPartitions(folder_key, order_col)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (out.repartitionByRange(parts, folder_key, order_col)
+     .sortWithinPartitions(folder_key, order_col)
      .write.mode(mode).partitionBy(folder_key)
      .option("header", "true").option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSS")
      .csv(folder))

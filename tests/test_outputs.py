@@ -27,7 +27,16 @@ def test_day_extract_folders_round_trip(spark):
     folders = [f for f in os.listdir(f"{out}/day") if f.startswith("household=")]
     assert len(folders) == day.select("user_id").distinct().count()
     for f in folders:
-        assert len([x for x in os.listdir(f"{out}/day/{f}") if x.endswith(".csv")]) == 1
+        csvs = [x for x in os.listdir(f"{out}/day/{f}") if x.endswith(".csv")]
+        assert csvs
+        for name in csvs:
+            with open(f"{out}/day/{f}/{name}") as fh:
+                lines = fh.read().splitlines()
+            assert lines[0].startswith("user_id,date,ts_ms")
+            assert not any(x.startswith("user_id,") for x in lines[1:])
+            ts = [x.split(",")[2] for x in lines[1:]]
+            known = [int(t) for t in ts if t]
+            assert known == sorted(known) and ts[:len(ts) - len(known)] == [""] * (len(ts) - len(known))
     back = files.read_household_csv(spark, f"{out}/day", day.schema).select(*READING_COLUMNS)
     assert rows_of(back) == rows_of(day)
     assert spark.read.parquet(f"{out}/_quarantine").count() == exports.export_quarantine(spark, d).count()
