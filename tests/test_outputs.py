@@ -168,3 +168,19 @@ def test_broker_options():
     opts = broker_options("host:9092")
     assert opts["subscribe"] == ",".join(FEEDS) and opts["startingOffsets"] == "earliest"
     assert len(FEEDS) == 9 and broker_write_options("h:1") == {"kafka.bootstrap.servers": "h:1"}
+
+
+def test_line_source_as_stream(spark):
+    folder, out = _tmp(), _tmp()
+    # made-up device files: a header and two data lines each, plus a non-csv file
+    for name in ["a.csv", "b.csv"]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("date,timestamp\nd,1000\nd,2000\n")
+    with open(os.path.join(folder, "c.txt"), "w") as fh:
+        fh.write("x\ny\n")
+    stream = files.read_lines(spark, folder, streaming=True)
+    q = (stream.writeStream.format("parquet").option("path", f"{out}/t")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r["file_name"], r["line"]) for r in spark.read.parquet(f"{out}/t").collect())
+    assert got == [("a.csv", "d,1000"), ("a.csv", "d,2000"), ("b.csv", "d,1000"), ("b.csv", "d,2000")]
