@@ -30,22 +30,46 @@ def default_buckets(df: DataFrame) -> int:
     return max(16, parts)
 
 
-def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
+def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
+                      cuts_from: DataFrame | None = None) -> DataFrame:
     """Add ``_bucket``: a range bucket of ``order_col`` that never decreases with it.
 
     Boundaries are approximate quantiles (one small Spark job); equal order values
-    always share a bucket, so ties are never split between buckets.
+    always share a bucket, so ties are never split between buckets. Any boundaries
+    give correct scans; they only decide how evenly rows spread. ``cuts_from`` (a
+    one-column DataFrame on the same scale, for example a stored column close to the
+    order column) supplies them without evaluating ``df``'s own plan.
     """
     n = buckets or default_buckets(df)
     probs = [i / n for i in range(1, n)]
-    as_double = df.select(F.col(order_col).cast("double").alias("_o")).where(F.col("_o").isNotNull())
-    cuts = as_double.approxQuantile("_o", probs, 1.0 / (4 * n))
+    source = (cuts_from.select(F.col(cuts_from.columns[0]).cast("double").alias("_o"))
+              if cuts_from is not None else df.select(F.col(order_col).cast("double").alias("_o")))
+    cuts = source.where(F.col("_o").isNotNull()).approxQuantile("_o", probs, 1.0 / (4 * n))
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     staged = df.withColumn("_o", F.col(order_col).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_o", outputCol=BUCKET, handleInvalid="keep")
     return bucketizer.transform(staged).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_o")
 
 
+def with_value_bucket(df: DataFrame, value_col: str, sub_buckets: int = 64) -> DataFrame:
+    """Add ``_bucket``: a data-independent range bucket of a numeric column that never
+    decreases with it, cut at the powers of two and ``sub_buckets`` steps inside each.
+
+    No pass over the data is needed. An integer range of width w holds at most about
+    w / ``sub_buckets`` + 1 distinct values per bucket, so one group with very many
+    distinct values is spread over many buckets. NaN sorts last, as in Spark.
+    """
+    v = F.col(value_col).cast("double")
+    a = F.abs(v)
+    e = F.least(F.greatest(F.floor(F.log2(a)), F.lit(-1100)), F.lit(1100))
+    m = F.least(F.greatest(F.floor((a / F.pow(F.lit(2.0), e) - 1) * sub_buckets), F.lit(0)),
+                F.lit(sub_buckets - 1))
+    k = (e + 1101) * sub_buckets + m + 1
+    bucket = (F.when(F.isnan(v), F.lit(10**9))
+              .when(v > 0, k).when(v < 0, -k).otherwise(F.lit(0)))
+    return df.withColumn(BUCKET, bucket.cast("long"))
+
+
 def prefix_max(df: DataFrame, value_col: str, order_col: str, by: list[str] | None = None,
                inclusive: bool = False, out: str = "prefix_max",
                buckets: int | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 The p-th lower quantile of a group is the smallest value v with at least p% of the
 group's values <= v. Values are first counted per (group, value) - a partial
 aggregate that collapses repeats before the shuffle - and a running count over each
-group's distinct values, cut into value ranges so that one group with very many
-distinct values spans many tasks, then finds the first value that reaches p%.
+group's distinct values, cut into value ranges (see
+:func:`meterflow.operators.ordered.with_value_bucket`, no extra pass) so that one
+group with very many distinct values spans many tasks, then finds the first value
+that reaches p%.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.ordered import prefix_sum
+from meterflow.operators.ordered import prefix_sum, with_value_bucket
 
 
 def lower_quantiles(df: DataFrame, by: list[str], value_col: str,
@@ -22,7 +24,8 @@ def lower_quantiles(df: DataFrame, by: list[str], value_col: str,
     values = df.where(F.col(value_col).isNotNull())
     counted = values.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c"))
     totals = counted.groupBy(*by).agg(F.sum("_c").alias("_total"))
-    cum = prefix_sum(counted, "_c", value_col, by, inclusive=True, out="_cum")
+    cum = prefix_sum(with_value_bucket(counted, value_col), "_c", value_col, by,
+                     inclusive=True, out="_cum")
     cum = cum.join(totals, by)
     aggs = [F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * pct, F.col(value_col))).alias(name)
             for name, pct in percents.items()]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.keys import (WINDOW_MS, accepted_export, parse_iso_datetime,
                                       user_id_from_file, utc_day, utc_hour, window_start_ms)
-from meterflow.operators.ordered import previous_value
+from meterflow.operators.ordered import previous_value, with_range_bucket
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import prepare
 from meterflow.schemas import EXPORTS
@@ -120,6 +120,11 @@ def hourly_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.avg("power").alias("mean_power"))
 
 
+def _time_buckets(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
+    """Time-range buckets on ts_ms, cut from the stored ts_ms column alone."""
+    return with_range_bucket(df, "ts_ms", cuts_from=read_exports(spark, tables_dir).select("ts_ms"))
+
+
 def energy_counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points where a household's cumulative energy counter goes down.
 
@@ -132,7 +137,8 @@ def energy_counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ts_ms").isNotNull() & F.col("energy").isNotNull())
     per_ts = e.groupBy("user_id", "ts_ms").agg(F.min("energy").alias("energy"),
                                                F.max("energy").alias("_top"))
-    with_prev = previous_value(per_ts, "ts_ms", ["user_id"], out="prev_ts_ms")
+    with_prev = previous_value(_time_buckets(spark, tables_dir, per_ts), "ts_ms", ["user_id"],
+                               out="prev_ts_ms")
     prev = per_ts.select("user_id", F.col("ts_ms").alias("prev_ts_ms"),
                          F.col("_top").alias("prev_energy"))
     joined = with_prev.join(prev, ["user_id", "prev_ts_ms"])
@@ -155,7 +161,8 @@ def daily_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ts_ms").isNotNull() & F.col("energy").isNotNull())
     per_ts = e.groupBy("user_id", "ts_ms").agg(
         F.min("energy").alias("_lo"), F.max("energy").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    with_prev = previous_value(per_ts, "ts_ms", ["user_id"], out="_prev_ts")
+    with_prev = previous_value(_time_buckets(spark, tables_dir, per_ts), "ts_ms", ["user_id"],
+                               out="_prev_ts")
     prev = per_ts.select("user_id", F.col("ts_ms").alias("_prev_ts"), F.col("_hi").alias("_prev_hi"))
     steps = with_prev.join(prev, ["user_id", "_prev_ts"], "left")
     rise = F.when(F.col("_lo") >= F.col("_prev_hi"), F.col("_lo") - F.col("_prev_hi")).otherwise(0)

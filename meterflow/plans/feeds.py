@@ -208,10 +208,13 @@ def power_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _distinct_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (user_id, ts_ms) of readings with id and power parsed and a non-empty
-    id, with the number of rows at each time."""
+    id, with the number of rows at each time, and time-range buckets cut from the
+    stored arrival times (close to the event times, and read without parsing)."""
     r = parsed_messages(spark, tables_dir, with_home_type=False)
     r = r.where(id_and_power_parsed() & (F.col("user_id") != ""))
-    return r.groupBy("user_id", "ts_ms").agg(F.count(F.lit(1)).alias("_rows"))
+    times = r.groupBy("user_id", "ts_ms").agg(F.count(F.lit(1)).alias("_rows"))
+    arrivals = read_messages(spark, tables_dir).select(F.unix_millis("arrived_at").alias("t"))
+    return with_range_bucket(times, "ts_ms", cuts_from=arrivals)
 
 
 def meter_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 300_000) -> DataFrame:
@@ -221,8 +224,7 @@ def meter_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 300_000)
     time's session start is the latest start at or before it. Both scans share one
     set of time-range buckets.
     """
-    bucketed = with_range_bucket(_distinct_times(spark, tables_dir), "ts_ms")
-    times = previous_value(bucketed, "ts_ms", ["user_id"], out="_prev")
+    times = previous_value(_distinct_times(spark, tables_dir), "ts_ms", ["user_id"], out="_prev")
     starts = times.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev") > gap_ms),
                          F.col("ts_ms")))

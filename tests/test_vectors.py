@@ -169,3 +169,15 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     r = _readings(spark, WINDOW_INPUT * 3)
     base = sorted(window_average(r).collect())
     assert sorted(window_average(r.repartition(partitions)).collect()) == base
+
+
+def test_value_buckets_never_decrease(spark):
+    from meterflow.operators.ordered import with_value_bucket
+    values = [float("-inf"), -1e300, -5.0, -1.0, -0.5, -1e-300, 0.0, 1e-300, 0.5, 1.0, 1.0000001,
+              2.0 - 1e-15, 2.0, 3.0, 7.999999, 8.0, 1e300, float("inf"), float("nan")]
+    values += [float(x) for x in range(-3000, 3000, 7)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [(r["v"], r["_bucket"]) for r in with_value_bucket(df, "v").collect()]
+    ordered = sorted(got, key=lambda t: (t[0] != t[0], t[0]))
+    buckets = [b for _, b in ordered]
+    assert buckets == sorted(buckets)
