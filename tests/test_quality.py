@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import pandas as pd
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from meterflow.plans.common import parsed_messages
 from meterflow.plans.exports import hourly_load_profile
 from tests.conftest import data_dir
 
-TABLES = "sf0.01"
+TABLES = os.environ.get("QUALITY_SF", "sf0.01")
 
 
 def test_clusters_are_a_fixed_point(spark):
