@@ -23,6 +23,26 @@ SESSION_SETTINGS = {
 }
 
 
+# Streaming state in RocksDB (on local disk, checkpointed incrementally through its
+# change log) rather than in executor memory, so window and de-duplication state can
+# grow with the number of households. Fixed per checkpoint once a query has started.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_streaming_settings(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session names a provider of its own."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None) or ""
+    if current and "HDFSBackedStateStoreProvider" not in current:
+        return
+    for name, value in STREAMING_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "meterflow") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
