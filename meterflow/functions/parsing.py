@@ -13,7 +13,7 @@ fields at the end vanish, so ``",,,"`` has no fields and an empty line has one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits only: no blanks, no fraction, no exponent.
@@ -23,10 +23,9 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 DECIMAL_TEXT = (r"\A[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
                 r"(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*\z")
 
-# The order in which the jobs read positions, and the position of each column.
+# The order in which the jobs read positions: date, timestamp, energy, power, user id,
+# people, square metres, home type.
 PARSE_ORDER = (0, 1, 2, 3, 7, 8, 10, 11)
-POSITIONS = {"date": 0, "ts_ms": 1, "energy": 2, "power": 3, "user_id": 7,
-             "number_of_people": 8, "square_meters": 10, "home_type": 11}
 
 
 def split_fields(line: Column) -> Column:
@@ -53,8 +52,8 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
-def parse_readings(df, value_col: str = "value", with_home_type: bool = True,
-                   keep: list[str] | None = None):
+def parse_readings(df: DataFrame, value_col: str = "value", with_home_type: bool = True,
+                   keep: list[str] | None = None) -> DataFrame:
     """Parse the message lines of ``df`` into readings.
 
     Output: the ``keep`` columns of ``df``, then date, ts_ms, energy, power, user_id,
