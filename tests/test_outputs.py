@@ -184,3 +184,17 @@ def test_line_source_as_stream(spark):
     q.awaitTermination()
     got = sorted((r["file_name"], r["line"]) for r in spark.read.parquet(f"{out}/t").collect())
     assert got == [("a.csv", "d,1000"), ("a.csv", "d,2000"), ("b.csv", "d,1000"), ("b.csv", "d,2000")]
+
+
+def test_text_lines_numbered_across_splits(spark):
+    folder = _tmp()
+    with open(os.path.join(folder, "big.txt"), "w") as fh:
+        fh.write("".join(f"{i:06d}\n" for i in range(1, 3001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = files.read_text_lines(spark, os.path.join(folder, "big.txt"))
+        got = [(r["line_no"], r["line"]) for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, f"{i:06d}") for i in range(1, 3001)]
