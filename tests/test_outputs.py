@@ -198,3 +198,15 @@ def test_text_lines_numbered_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i, f"{i:06d}") for i in range(1, 3001)]
+
+
+def test_command_line_finds_and_runs_queries(spark, capsys):
+    from meterflow import cli
+    names = cli.named_queries()
+    assert {"window_average", "window_peak", "average_power_stream", "daily_energy_use"} <= set(names)
+    cli.main(["list"])
+    assert "window_average:" in capsys.readouterr().out
+    out = _tmp() + "/wa"
+    cli.main(["run", "window_peak", "--tables", data_dir(ODD), "--output", out])
+    from meterflow.plans.windows import window_peak
+    assert rows_of(spark.read.parquet(out)) == rows_of(window_peak(spark, data_dir(ODD)))
