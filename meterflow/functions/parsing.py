@@ -30,7 +30,8 @@ PARSE_ORDER = (0, 1, 2, 3, 7, 8, 10, 11)
 
 def split_fields(line: Column) -> Column:
     """Split a line at every comma, dropping trailing empty fields."""
-    stripped = F.rtrim(line, F.lit(","))
+    # trimming is costly per line; only lines that end in a comma need it
+    stripped = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ",", -1)))
