@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.keys import household_key, window_start_ms
+from meterflow.functions.keys import household_key, utc_day, window_start_ms
 from meterflow.operators.ordered import number_rows, previous_value, prefix_max, with_range_bucket
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import (PARSED_MESSAGES_SQL, id_and_power_parsed, normalised_home_type,
@@ -206,6 +206,18 @@ def power_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(sqm_ok, F.col("mean_power") / sqm).alias("power_per_m2"))
 
 
+def daily_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per household and UTC day of the feed: readings, mean and peak power, and the
+    load factor, mean over peak (null unless the peak is positive): how evenly a
+    household draws power. Rows whose id and power parsed count; repeats included."""
+    r = parsed_messages(spark, tables_dir, with_home_type=False).where(id_and_power_parsed())
+    g = r.groupBy(household_key("user_id").alias("household_key"), utc_day("ts_ms").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("power").alias("mean_power"),
+        F.max("power").alias("peak_power"))
+    return g.withColumn("load_factor", F.when(F.col("peak_power") > 0,
+                                              F.col("mean_power") / F.col("peak_power")))
+
+
 def _distinct_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (user_id, ts_ms) of readings with id and power parsed and a non-empty
     id, with the number of rows at each time, and time-range buckets cut from the
@@ -338,3 +350,9 @@ SELECT t.user_id, t.readings, m.median_gap_ms, m.max_gap_ms
 FROM (SELECT user_id, count(*) AS readings FROM times GROUP BY 1) t
 LEFT JOIN (SELECT user_id, min(CASE WHEN r * 2 >= c THEN gap END) AS median_gap_ms, max(gap) AS max_gap_ms
            FROM ranked GROUP BY 1) m USING (user_id)"""
+
+DAILY_LOAD_FACTOR_SQL = f"""WITH {_PARSED}, g AS (
+  SELECT coalesce(user_id, 'unknown') AS household_key, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day,
+         count(*) AS readings, avg(power) AS mean_power, max(power) AS peak_power
+  FROM parsed WHERE failed_at IS NULL OR failed_at >= 8 GROUP BY 1, 2)
+SELECT *, CASE WHEN peak_power > 0 THEN mean_power / peak_power END AS load_factor FROM g"""

@@ -22,6 +22,7 @@ CASES = [
     (PF.home_type_window_power, PF.HOME_TYPE_WINDOW_POWER_SQL),
     (PF.household_rank_in_home_type, PF.HOUSEHOLD_RANK_IN_HOME_TYPE_SQL),
     (PF.power_per_person, PF.POWER_PER_PERSON_SQL),
+    (PF.daily_load_factor, PF.DAILY_LOAD_FACTOR_SQL),
     (PF.meter_sessions, PF.METER_SESSIONS_SQL),
     (PF.reading_cadence, PF.READING_CADENCE_SQL),
     (PL.watermark_audit, PL.WATERMARK_AUDIT_SQL),
