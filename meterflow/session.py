@@ -52,6 +52,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    # checkpoint files written for numbering are removed by Spark once unreferenced
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
