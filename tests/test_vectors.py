@@ -181,3 +181,33 @@ def test_value_buckets_never_decrease(spark):
     ordered = sorted(got, key=lambda t: (t[0] != t[0], t[0]))
     buckets = [b for _, b in ordered]
     assert buckets == sorted(buckets)
+
+
+def test_result_lines_parse_back(spark):
+    from meterflow.plans import windows as PW
+    from tests.conftest import data_dir
+    d = data_dir("odd")
+    clean = (F.col("user_id").isNotNull() & (F.col("user_id") == F.trim("user_id"))
+             & ~F.col("user_id").contains(",") & (F.col("user_id") != "null")
+             & F.col("date").isNotNull() & (F.col("date") == F.trim("date")) & ~F.col("date").contains(",")
+             & ~F.col("date").endswith("\r"))
+    avg = PW.window_average(spark, d).where(clean)
+    peak = PW.window_peak(spark, d).where(clean)
+    lines = avg.select(F.lit("avg.csv").alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+                       format_average_line().alias("line"), "date", "user_id", "ts_ms",
+                       F.col("avg_power").alias("value"), F.lit(None).cast("long").alias("ws"))
+    lines = lines.unionByName(peak.select(
+        F.lit("peak.csv").alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+        format_peak_line().alias("line"), "date", "user_id", "ts_ms", F.col("power").alias("value"),
+        F.col("window_start_ms").alias("ws")))
+    lines = lines.persist()
+    parsed = parse_result_lines(lines.select("file_name", "line_no", "line"))
+    expected = lines.select("file_name", "line_no", *[F.col(c).alias(f"e_{c}") for c in
+                                                      ["date", "user_id", "ts_ms", "value", "ws"]])
+    joined = parsed.join(expected, ["file_name", "line_no"])
+    same = (F.col("date").eqNullSafe(F.col("e_date")) & F.col("user_id").eqNullSafe(F.col("e_user_id"))
+            & F.col("ts_ms").eqNullSafe(F.col("e_ts_ms")) & F.col("value").eqNullSafe(F.col("e_value"))
+            & F.col("window_start_ms").eqNullSafe(F.col("e_ws")))
+    bad = joined.where(~same)
+    assert joined.count() == lines.count()
+    assert lines.count() > 0 and bad.count() == 0
