@@ -62,11 +62,11 @@ def parse_readings(df: DataFrame, value_col: str = "value", with_home_type: bool
     (the average job) that field is always null and never fails.
     """
     keep = list(keep or [])
-    # Each step is materialised through a one-row ``inline`` so that the optimizer
-    # cannot substitute the parse expressions into later filters and aggregates:
-    # every field is split and parsed exactly once per line, and the stage's
-    # generated code stays small.
-    split = df.select(*keep, F.inline(F.array(F.struct(split_fields(F.col(value_col)).alias("_f")))))
+    # The parsed fields are materialised through a one-row ``inline`` so that the
+    # optimizer cannot substitute the parse expressions into later filters and
+    # aggregates: every field is split and parsed exactly once per line, and the
+    # stage's generated code stays small.
+    split = df.select(*keep, split_fields(F.col(value_col)).alias("_f"))
 
     def f(pos: int) -> Column:
         return F.get(F.col("_f"), pos)
