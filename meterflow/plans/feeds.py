@@ -10,11 +10,11 @@ from meterflow.operators.ordered import number_rows, previous_value, prefix_max,
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import (PARSED_MESSAGES_SQL, id_and_power_parsed, normalised_home_type,
                                     parsed_messages, prepare, timestamp_parsed)
+from meterflow.plans.devices import MAX_PACKET_BYTES
 from meterflow.sources.tables import read_messages
 
-# Largest message one device packet carries, in bytes.
-MAX_PACKET_BYTES = 1024
-# Relative rank accuracy of the approximate percentiles (1 / accuracy of the sketch).
+# Accuracy of the percentile sketch: a returned value's rank is off by at most
+# 1/10,000 of its group's rows.
 PERCENTILE_ACCURACY = 10_000
 
 
