@@ -67,6 +67,14 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (remote)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
@@ -75,20 +83,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered; on a cluster an unset setting is an error, because a machine-local
     folder would not survive the loss of an executor.
     """
+    sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
         root = tempfile.mkdtemp(prefix="meterflow-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's default parallelism (total executor cores in most setups)."""
+    sc = _context(spark)
+    if sc is not None:
+        return max(1, sc.defaultParallelism)
+    return max(1, int(spark.conf.get("spark.default.parallelism", str(os.cpu_count() or 1))))
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
