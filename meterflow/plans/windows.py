@@ -189,3 +189,16 @@ lv AS (SELECT household_key, min(CASE WHEN rn * 2 >= c THEN avg_power END) AS le
        FROM r GROUP BY 1)
 SELECT s.household_key, window_start_ms, peak_power, level FROM s JOIN lv USING (household_key)
 WHERE lv.c >= 5 AND level > 0 AND peak_power >= 3 * level"""
+
+CONSOLE_DEBUG_LINES_SQL = f"""WITH {_PARSED}, {_KEYED}, g AS (
+  SELECT household_key, window_start_ms,
+         max_by({{'date': date, 'ts_ms': ts_ms, 'energy': energy, 'power': power,
+                  'people': number_of_people, 'sqm': square_meters, 'user_id': user_id}}, seq) AS l,
+         CAST(sum(power) // count(*) AS BIGINT) AS avg_power
+  FROM keyed GROUP BY 1, 2)
+SELECT household_key, window_start_ms,
+       'date=' || coalesce(l.date, 'null') || ', timestamp=' || l.ts_ms || ', avg_power=' || avg_power
+       || ', energy=' || l.energy || ', power=' || l.power || ', numberOfPeople=' || l.people
+       || ', squareMeters=' || CASE WHEN isnan(l.sqm) THEN 'NaN' ELSE CAST(l.sqm AS VARCHAR) END
+       || ', userId=' || coalesce(l.user_id, 'null') || ', homeType=null' AS text
+FROM g"""

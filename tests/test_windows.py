@@ -17,6 +17,7 @@ CASES = [
     (PW.sorted_results, PW.SORTED_RESULTS_SQL),
     (PW.top_peak_windows, PW.TOP_PEAK_WINDOWS_SQL),
     (PW.window_assign, PW.WINDOW_ASSIGN_SQL),
+    (PW.console_debug_lines, PW.CONSOLE_DEBUG_LINES_SQL),
 ]
 
 
