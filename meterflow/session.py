@@ -75,6 +75,11 @@ def _context(spark: SparkSession):
         return None
 
 
+# Checkpoint folders of local sessions that name none, by application; each is removed
+# when this Python process ends.
+_local_roots: dict[str, tempfile.TemporaryDirectory] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
@@ -88,11 +93,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and sc is not None:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.conf.get("spark.master", "").startswith("local"):
+        if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-        root = tempfile.mkdtemp(prefix="meterflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        if sc.applicationId not in _local_roots:
+            _local_roots[sc.applicationId] = tempfile.TemporaryDirectory(
+                prefix="meterflow-checkpoints-", ignore_cleanup_errors=True)
+        root = _local_roots[sc.applicationId].name
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -28,8 +27,6 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", 8, app_name="meterflow-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meterflow-test-"))
     yield session
 
 
