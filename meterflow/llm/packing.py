@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.common import fresh_key, pinned
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+PUNCTUATION = ".,;:!?*$&%#|()"
 WASTE = 0.02
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "class int, worker int, nth long")
@@ -29,8 +30,10 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class WordIds(dict):
     """Token ids of blank-separated pieces of text, as little-endian 32-bit bytes.
 
-    The vocabularies used here never join characters across ASCII blanks, so a text's ids
-    are those of its pieces in order; each distinct piece is tokenised once.
+    The vocabularies used here never join characters across ASCII blanks, nor a letter or
+    digit to the punctuation behind it, so a text's ids are those of its parts in order.
+    Each distinct part is tokenised once; of the remembered parts, those not met again while
+    ``CACHED_WORDS`` new ones came are forgotten.
     """
 
     def __init__(self, path: str):
@@ -38,16 +41,29 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        self.earlier: dict[bytes, bytes] = {}
+
+    def __missing__(self, part: bytes) -> bytes:
+        packed = self.earlier.get(part)
+        if packed is None:
+            text = part.decode()
+            stem = text.rstrip(PUNCTUATION)
+            if stem and len(stem) < len(text) and stem.lower()[-1].isalnum():
+                packed = self[stem.encode()] + self[text[len(stem):].encode()]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= CACHED_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self[part] = packed
         return packed
 
     def ids(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        data = (text or "").encode()
+        # letters may be lower-cased first, except in the names of special tokens
+        data = data if b"<|" in data else data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 _word_ids: dict[str, WordIds] = {}
