@@ -25,7 +25,7 @@ from meterflow.llm.components import connected_components
 from meterflow.llm.hashing import shingle_set
 
 BANDS, BAND_BYTES = 24, 6
-BLOCK = 512
+BLOCK = 256
 #: An estimate lies this far below the true similarity once in over a million pairs.
 SLACK = 0.15
 _random = np.random.default_rng(11)
@@ -79,50 +79,64 @@ def _confirm(percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
-                if 100 * len(x) < percent * len(y):
-                    keep.append(False)
-                    continue
-                at = np.searchsorted(y, x)
-                shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                shared, union = _shared_part(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64))
+                keep.append(100 * shared >= percent * union)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _likely_pairs(least: float):
-    """Pairs of different groups within a cell of a bucket, by estimated similarity. Rows
-    come sorted by bucket and cell; a cell has at most two blocks of members."""
-    def pairs(cell: pa.Table) -> pa.RecordBatch:
-        ids, groups = cell["id"].to_numpy(), cell["component"].to_numpy()
-        block, (low, high) = cell["block"].to_numpy(), (cell["low"][0].as_py(), cell["high"][0].as_py())
-        signed = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        found = []
-        right = np.flatnonzero(block == high)
-        for i in np.flatnonzero(block == low):
-            other = right[(groups[right] != groups[i]) & ((ids[right] > ids[i]) if low == high else True)]
-            if len(other):
-                likely = estimated_similarity((signed[other] == signed[i]).sum(axis=1)) >= least
-                found.append((np.full(likely.sum(), ids[i]), ids[other[likely]]))
-        a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 2
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+def _shared_part(x: np.ndarray, y: np.ndarray) -> tuple[int, int]:
+    """Sizes of two sorted sets' intersection and union."""
+    x, y = (x, y) if len(x) <= len(y) else (y, x)
+    shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return shared, len(x) + len(y) - shared
+
+
+def _links_in_cell(cell: pa.Table, percent: int) -> pa.RecordBatch:
+    """Links that join the groups within a cell: confirmed pairs of members that neither
+    their groups nor earlier pairs of the cell connect. A cell holds two blocks of a
+    bucket's members at most, so there are fewer links than ``2 * BLOCK``."""
+    ids, block = cell["id"].to_numpy(), cell["block"].to_numpy()
+    low, high, band = (cell[n][0].as_py() for n in ("low", "high", "band"))
+    signed = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(len(ids), BANDS, BAND_BYTES)
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in cell["shingles"]]
+    group = np.unique(cell["component"].to_numpy(), return_inverse=True)[1]
+    links = []
+    right = np.flatnonzero(block == high)
+    for i in np.flatnonzero(block == low):
+        other = right[(group[right] != group[i]) & ((ids[right] > ids[i]) | (low != high))]
+        same = signed[other] == signed[i]
+        likely = estimated_similarity(same.sum(axis=(1, 2))) >= percent / 100 - SLACK
+        likely &= ~same[:, :band].all(axis=2).any(axis=1)  # else an earlier band has compared them
+        for j in other[likely]:
+            if group[i] != group[j]:
+                shared, union = _shared_part(sets[i], sets[j])
+                if 100 * shared >= percent * union:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def _links_between_groups(percent: int):
+    """Apply :func:`_links_in_cell` to rows sorted by cell, one cell in memory at a time."""
+    names = ("bucket", "low", "high")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key = np.stack([batch.column(n).to_numpy() for n in ("bucket", "low", "high")])
+            key = np.stack([batch.column(n).to_numpy() for n in names])
             cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 part = batch.slice(start, end - start)
-                if held and any(held[0].column(n)[0] != part.column(n)[0] for n in ("bucket", "low", "high")):
-                    yield pairs(pa.Table.from_batches(held))
+                if held and any(held[0].column(n)[0] != part.column(n)[0] for n in names):
+                    yield _links_in_cell(pa.Table.from_batches(held), percent)
                     held = []
                 held.append(part)
         if held:
-            yield pairs(pa.Table.from_batches(held))
+            yield _links_in_cell(pa.Table.from_batches(held), percent)
     return run
 
 
@@ -145,7 +159,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
 
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + i * BAND_BYTES, BAND_BYTES))
                       for i in range(BANDS)])
-    in_bucket = distinct.select("id", F.explode(bands).alias("bucket"))
+    in_bucket = distinct.select("id", F.posexplode(bands).alias("band", "bucket"))
     shared = in_bucket.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
     shared = shared.where("hub < last").select(fresh_key("bucket").alias("bucket"), "hub")
     members = pinned(in_bucket.join(shared, "bucket"))
@@ -153,16 +167,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = pinned(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
         _sets(width), "id long, shingles binary"))
-    signed = distinct.select("id", "signature")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a"))
-        b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b"))
-        return pairs.join(a, "a").join(b, "b").mapInArrow(_confirm(percent), "a long, b long")
-
-    least = percent / 100 - SLACK
     spokes = members.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = pinned(confirmed(spokes))
+    a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a"))
+    b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b"))
+    links = pinned(spokes.join(a, "a").join(b, "b").mapInArrow(_confirm(percent), "a long, b long"))
     groups = connected_components(links, "a", "b")
 
     grouped = members.drop("hub").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -172,13 +181,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     mixed = mixed.select(fresh_key("bucket").alias("bucket"),
                          F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = (grouped.join(mixed, "bucket").join(signed, "id").withColumn("block", block)
+    cells = (grouped.join(mixed, "bucket").join(distinct.select("id", "signature"), "id").join(sets, "id")
+             .withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
              .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high"))
-    likely = cells.select("bucket", "low", "high", "block", "id", "component", "signature").mapInArrow(
-        _likely_pairs(least), "a long, b long").distinct()
-    more = pinned(confirmed(likely))
+    more = pinned(cells.select("bucket", "low", "high", "band", "block", "id", "component", "signature", "shingles")
+                  .mapInArrow(_links_between_groups(percent), "a long, b long").distinct())
     if not more.isEmpty():
         groups = connected_components(
             more.select("a", "b").unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))),
