@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import near_dedup, packing, sharding
+from meterflow.llm import line_dedup, near_dedup, packing, sharding
 from meterflow.llm.common import read_corpus_table
 
 SHARDS = 24
@@ -34,3 +34,9 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles share 85 % of their union."""
     return near_dedup.near_duplicates(read_corpus_table(spark, tables_dir, "documents"), percent=85)
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages of 50 words or more that repeat earlier ones."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_passages(docs)
