@@ -46,3 +46,18 @@ def id_hash(column: str = "doc_id") -> F.Column:
     """CRC-32 of an id's decimal text: decides which rows a model may learn from. A null
     id counts as the empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: F.Column,
+                    per_class: int, max_bytes: int = 50_000) -> DataFrame:
+    """A bounded sample for fitting a classifier: ``text`` and ``label`` of at most
+    ``per_class`` documents of each label (0, 1), the first by a hash of their id, among those
+    that ``learn_from`` allows and whose text has 1 to ``max_bytes`` bytes."""
+    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = known.where(learn_from).withColumn("_order", F.xxhash64("doc_id"))
+    # a few more than needed, as some may have no text or one that is too long
+    chosen = [known.where(F.col("label") == c).orderBy("_order", "doc_id").limit(per_class * 2) for c in (0, 1)]
+    rows = docs.where(F.octet_length("text").between(1, max_bytes)).select("doc_id", "text")
+    found = rows.join(chosen[0].unionByName(chosen[1]), "doc_id")
+    return found.where("label = 0").orderBy("_order", "doc_id").limit(per_class).unionByName(
+        found.where("label = 1").orderBy("_order", "doc_id").limit(per_class)).select("doc_id", "text", "label")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import line_dedup, near_dedup, packing, sharding
-from meterflow.llm.common import read_corpus_table
+from meterflow.llm import line_dedup, near_dedup, packing, quality, sharding, toxicity
+from meterflow.llm.common import id_hash, read_corpus_table
 
 SHARDS = 24
 
@@ -40,3 +40,26 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages of 50 words or more that repeat earlier ones."""
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_passages(docs)
+
+
+def _judged(scored: DataFrame, held_out: F.Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from two thirds of the
+    labelled ones; ``held_out`` marks the third that the model has not seen."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    held_out = id_hash() % 3 == 1
+    model = quality.fit_quality(docs, read_corpus_table(spark, tables_dir, "labels"), ~held_out)
+    return _judged(quality.score_quality(docs, model), held_out)
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labelled
+    ones; ``held_out`` marks the fifth that the model has not seen."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    held_out = id_hash() % 5 == 0
+    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, tables_dir, "labels"), ~held_out)
+    return _judged(toxicity.score_toxicity(docs, model), held_out)
