@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import line_dedup, near_dedup, packing, quality, sharding, toxicity
+from meterflow.llm import decontamination, line_dedup, near_dedup, packing, quality, sharding, toxicity
 from meterflow.llm.common import id_hash, read_corpus_table
 
 SHARDS = 24
@@ -63,3 +63,9 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_hash() % 5 == 0
     model = toxicity.fit_toxicity(docs, read_corpus_table(spark, tables_dir, "labels"), ~held_out)
     return _judged(toxicity.score_toxicity(docs, model), held_out)
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item's question and answer, with the item."""
+    return decontamination.contaminated(read_corpus_table(spark, tables_dir, "documents"),
+                                        read_corpus_table(spark, tables_dir, "benchmark"))
