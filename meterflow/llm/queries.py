@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, line_dedup, near_dedup, packing, quality, sharding, toxicity
+from meterflow.llm import decontamination, embedding_dedup, line_dedup, near_dedup, packing, pii, quality, sharding, toxicity
 from meterflow.llm.common import id_hash, read_corpus_table
 
 SHARDS = 24
@@ -69,3 +69,13 @@ def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item's question and answer, with the item."""
     return decontamination.contaminated(read_corpus_table(spark, tables_dir, "documents"),
                                         read_corpus_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine reaches 0.9, whatever their labels."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return pii.find_personal_data(read_corpus_table(spark, tables_dir, "documents"))
