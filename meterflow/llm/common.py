@@ -61,3 +61,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     found = rows.join(chosen[0].unionByName(chosen[1]), "doc_id")
     return found.where("label = 0").orderBy("_order", "doc_id").limit(per_class).unionByName(
         found.where("label = 1").orderBy("_order", "doc_id").limit(per_class)).select("doc_id", "text", "label")
+
+
+def label_share(labels: DataFrame, label: str, learn_from: F.Column) -> float:
+    """Share of label 1 among all labels (0, 1) that ``learn_from`` allows, never 0 or 1."""
+    return labels.where(learn_from & F.col(label).isin(0, 1)).agg(
+        (F.coalesce(F.sum(label), F.lit(0)) + 0.5) / (F.count(F.lit(1)) + 1)).first()[0]

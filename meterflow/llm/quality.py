@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import labelled_sample
+from meterflow.llm.common import label_share, labelled_sample
 from meterflow.llm.logistic import fit_logistic, sigmoid
 
 #: Labelled documents of each class to learn from at most; one half makes the dictionaries.
@@ -67,15 +67,20 @@ class QualityModel:
         self.good, self.bad, self.centre, self.spread, self.weights = good, bad, centre, spread, weights
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int]) -> QualityModel:
+    def fit(cls, texts: list[str], labels: list[int], good_share: float | None = None) -> QualityModel:
+        """``good_share``: how common label 1 is where the model will be used, if not as common
+        as in the sample."""
         of = {c: [t for t, x in zip(texts, labels) if x == c] for c in (0, 1)}
         good, bad = (build_dictionary(of[c][::2]) for c in (1, 0))
         signal = CompressionSignal(good, bad)
         rest = [(signal(t), c) for c in (0, 1) for t in of[c][1::2]]
         signals = np.array([f for f, _ in rest], dtype=float).reshape(-1, 6)
         centre, spread = (signals.mean(axis=0), signals.std(axis=0) + 1e-6) if rest else (np.zeros(6), np.ones(6))
-        return cls(good, bad, centre, spread,
-                   fit_logistic((signals - centre) / spread, np.array([c for _, c in rest])))
+        weights = fit_logistic((signals - centre) / spread, np.array([c for _, c in rest]))
+        if good_share:
+            share = (sum(c for _, c in rest) + 0.5) / (len(rest) + 1)
+            weights[-1] += np.log(good_share / (1 - good_share)) - np.log(share / (1 - share))
+        return cls(good, bad, centre, spread, weights)
 
     def scores(self, texts: Iterator[str | None]) -> np.ndarray:
         """One probability per text; texts without bytes get that of the constant alone."""
@@ -88,7 +93,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: F.Column) -> Qua
     """Learn from ``labels`` (doc_id, quality) of the documents that ``learn_from`` allows."""
     sample = labelled_sample(docs, labels, "quality", learn_from, PER_CLASS).toPandas()
     sample = sample.sort_values("doc_id")
-    return QualityModel.fit(sample["text"].tolist(), sample["label"].tolist())
+    return QualityModel.fit(sample["text"].tolist(), sample["label"].tolist(),
+                            label_share(labels, "quality", learn_from))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -102,3 +108,15 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                                              names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+
+
+def drop_bad_text(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The documents whose score reaches ``least``, with all their columns. A document without
+    text is judged like an average one."""
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(t.as_py() for t in batch.column(text)) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import labelled_sample
+from meterflow.llm.common import label_share, labelled_sample
 from meterflow.llm.logistic import sigmoid
 
 #: Labelled documents of each class to learn from at most.
@@ -132,9 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: F.Column) -> To
     sample = labelled_sample(docs, labels, "toxic", learn_from, PER_CLASS).mapInArrow(
         run, "doc_id long, label int, slots array<int>").toArrow().sort_by("doc_id")
     features = [np.asarray(s.values, dtype=np.int32) for s in sample["slots"]]
-    share = labels.where(learn_from & F.col("toxic").isin(0, 1)).agg(
-        (F.sum("toxic") + 0.5) / (F.count(F.lit(1)) + 1)).first()[0]
-    return ToxicityModel.fit(features, sample["label"].to_numpy(), share)
+    return ToxicityModel.fit(features, sample["label"].to_numpy(), label_share(labels, "toxic", learn_from))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
