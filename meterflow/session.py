@@ -114,9 +114,34 @@ def default_parallelism(spark: SparkSession) -> int:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/meterflow-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A fresh folder below the checkpoint root for one run of a job.
+
+    It is removed when the application ends; :func:`remove_run_dir` removes it earlier.
+    """
+    path = f"{checkpoint_root(spark)}/meterflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+    if (found := _file_system(spark, path)) is not None:
+        fs, folder = found
+        fs.mkdirs(folder)
+        fs.deleteOnExit(folder)
+        _run_dirs.add(path)
     return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_run_dir` made in this process, and no other."""
+    if path in _run_dirs:
+        fs, folder = _file_system(spark, path)
+        fs.delete(folder, True)
+        _run_dirs.discard(path)
+
+
+_run_dirs: set[str] = set()
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The cluster's own file system for a path, which need not be local to this machine."""
+    sc = _context(spark)
+    if sc is None:
+        return None
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(sc._jsc.hadoopConfiguration()), folder
