@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, embedding_dedup, line_dedup, near_dedup, packing, pii, quality, sharding, toxicity
+from meterflow.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, pii, quality, sharding, toxicity
 from meterflow.llm.common import id_hash, read_corpus_table
 
 SHARDS = 24
@@ -79,3 +79,10 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     return pii.find_personal_data(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def score_text_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a language model of nine tenths of them;
+    ``held_out`` marks the others."""
+    return lm_scoring.score_texts(read_corpus_table(spark, tables_dir, "documents"), id_hash() % 10 == 0,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
