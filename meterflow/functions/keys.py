@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The live jobs' window: 4 minutes, in milliseconds.
 WINDOW_MS = 240_000
+# First and last millisecond that a timestamp can stand for: years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 # Placeholder key of readings without a user id.
 UNKNOWN_KEY = "unknown"
 # Name of the dimension file that sits among the export files and is never an export.
@@ -20,14 +22,23 @@ def household_key(user_id: Column | str = "user_id") -> Column:
 
 
 def window_start_ms(ts_ms: Column | str = "ts_ms", size_ms: int = WINDOW_MS) -> Column:
-    """Start of the epoch-aligned tumbling window holding ``ts_ms`` (rounds down)."""
+    """Start of the epoch-aligned tumbling window holding ``ts_ms`` (rounds down); null
+    when the start lies below the 64-bit range."""
     ts = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    return ts - F.pmod(ts, F.lit(size_ms).cast("long"))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size_ms).cast("long")))
+
+
+def window_end_ms(start_ms: Column | str = "window_start_ms", size_ms: int = WINDOW_MS) -> Column:
+    """End of the window that starts at ``start_ms``; null beyond the 64-bit range."""
+    start = F.col(start_ms) if isinstance(start_ms, str) else start_ms
+    return F.try_add(start, F.lit(size_ms).cast("long"))
 
 
 def millis_to_timestamp(ts_ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp (millisecond precision)."""
-    return F.timestamp_millis(F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms)
+    """Epoch milliseconds as a timestamp (millisecond precision); null outside the years
+    1 to 9999, which timestamps cover."""
+    ts = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
+    return F.when(ts.between(FIRST_MS, LAST_MS), F.timestamp_millis(ts))
 
 
 def timestamp_to_millis(ts: Column | str) -> Column:

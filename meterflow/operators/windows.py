@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.keys import WINDOW_MS, household_key, window_start_ms
+from meterflow.functions.keys import WINDOW_MS, household_key, window_end_ms, window_start_ms
 
 
 def with_window_keys(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -57,7 +57,7 @@ def window_peak(readings: DataFrame, size_ms: int = WINDOW_MS, order_col: str =
     agg = keyed.groupBy("household_key", "window_start_ms").agg(peak.alias("_p"))
     return agg.select(
         "household_key", "window_start_ms",
-        (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        window_end_ms("window_start_ms", size_ms).alias("window_end_ms"),
         F.col("_p.date").alias("date"),
         F.col("_p.user_id").alias("user_id"),
         F.col("_p.ts_ms").alias("ts_ms"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.keys import WINDOW_MS, household_key, window_start_ms
+from meterflow.functions.keys import WINDOW_MS, household_key, window_end_ms, window_start_ms
 from meterflow.operators.ordered import BUCKET, prefix_max, prefix_max_many
 from meterflow.plans.common import PARSED_MESSAGES_SQL, parsed_messages
 
@@ -26,7 +26,7 @@ def mark_late(readings: DataFrame, by: list[str] | None = None, size_ms: int = W
         "window_start_ms": window_start_ms("ts_ms", size_ms),
     })
     marked = prefix_max(keyed, "ts_ms", "seq", by, inclusive=False, out="watermark_ms")
-    late = F.coalesce(F.col("window_start_ms") + size_ms <= F.col("watermark_ms"), F.lit(False))
+    late = F.coalesce(window_end_ms("window_start_ms", size_ms) <= F.col("watermark_ms"), F.lit(False))
     return marked.withColumn("late", late).drop(BUCKET)
 
 
@@ -108,7 +108,7 @@ def subtask_watermarks(readings: DataFrame, parallelism: int = 8,
     watermark = F.array_min(F.filter(F.array(*[F.col(f"_wm{r}") for r in range(parallelism)]),
                                      lambda x: x.isNotNull()))
     marked = marked.withColumn("watermark_ms", watermark)
-    late = F.coalesce(F.col("window_start_ms") + size_ms <= F.col("watermark_ms"), F.lit(False))
+    late = F.coalesce(window_end_ms("window_start_ms", size_ms) <= F.col("watermark_ms"), F.lit(False))
     return marked.withColumn("late", late).drop(
         BUCKET, *[f"_ts{r}" for r in range(parallelism)], *[f"_wm{r}" for r in range(parallelism)])
 

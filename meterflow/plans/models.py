@@ -52,28 +52,35 @@ def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
                                 "cluster": (F.array_position(dists, best) - 1).cast("int")})
 
 
-def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7,
-                       max_rounds: int = 100) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means under squared Euclidean distance, run to a fixed point: every centroid
     is the mean of its members and every point sits with a nearest centroid.
 
     MLlib's k-means (k-means|| start) gives the first centroids; Lloyd rounds then
-    continue on the DataFrame until the centroids stop moving. Each round gathers
-    only the k centroids.
+    continue on the DataFrame until no point changes its cluster. A cluster that loses all
+    points restarts at the point farthest from its centre. Each round gathers only the k
+    centroids and that point.
     """
     vectors = points.select("user_id", "profile", array_to_vector("profile").alias("features"))
     model = KMeans(k=k, seed=seed, tol=0.0, maxIter=300).fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(points, centers)
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         rows = (assigned.groupBy("cluster")
                 .agg(F.array(*[F.avg(F.col("profile")[h]) for h in range(HOURS)]).alias("c"))
                 .collect())
         new_centers = [list(c) for c in centers]
         for r in rows:
             new_centers[r["cluster"]] = [float(v) for v in r["c"]]
-        if new_centers == centers:
-            break
+        empty = set(range(len(centers))) - {r["cluster"] for r in rows}
+        if empty:
+            far = assigned.where("distance > 0").orderBy(F.desc("distance"), "user_id").select("profile").first()
+            if far:
+                new_centers[min(empty)] = list(far["profile"])
+        before = F.col("cluster").alias("before")
+        assigned_now = _assign(assigned.select("user_id", "profile", before), new_centers)
+        moved = not assigned_now.where(F.col("cluster") != F.col("before")).isEmpty()
         centers = new_centers
         assigned = _assign(points, centers)
     return assigned.select("user_id", "cluster", "distance")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.formatting import (format_average_line, format_debug_text,
                                             format_peak_line)
-from meterflow.functions.keys import WINDOW_MS, millis_to_timestamp, window_start_ms
+from meterflow.functions.keys import millis_to_timestamp, window_end_ms, window_start_ms
 from meterflow.operators import windows as W
 from meterflow.operators.ordered import number_rows
 from meterflow.operators.quantiles import lower_quantiles
@@ -20,12 +20,13 @@ def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each message's event time and the 4-minute tumbling window holding it."""
+    """Each message's event time and the 4-minute tumbling window holding it; null for
+    times that no timestamp can stand for."""
     r = parsed_messages(spark, tables_dir, with_home_type=False, keep=("seq",))
     start = window_start_ms("ts_ms")
     return r.select("seq", millis_to_timestamp("ts_ms").alias("event_time"),
                     millis_to_timestamp(start).alias("window_start"),
-                    millis_to_timestamp(start + WINDOW_MS).alias("window_end"))
+                    millis_to_timestamp(window_end_ms(start)).alias("window_end"))
 
 
 def window_average(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Command-line entry points of the live jobs.
 
     python -m meterflow.streaming.apps average --source DIR --output DIR \
-        [--window "4 minutes"] [--delay "0 seconds"] [--console-rows 20] [--once]
+        [--window "4 minutes"] [--delay "0 seconds"] [--console] [--trigger "10 seconds"] [--once]
 
 The source is a folder of message files (seq, topic, arrived_at, value) or, with
 ``--brokers``, the nine household feeds of a broker. Results go to ``<output>/results``
@@ -31,7 +31,8 @@ def duration_ms(text: str) -> int:
 def start_live_job(spark: SparkSession, kind: str, source: str, output: str,
                    window: str = "4 minutes", delay: str = "0 seconds",
                    checkpoint: str | None = None, brokers: str | None = None,
-                   console_rows: int = 0, once: bool = False, quarantine: bool = False):
+                   console: bool = False, once: bool = False, quarantine: bool = False,
+                   interval: str = "10 seconds"):
     """Start the live ``average`` or ``peak`` job; returns the started queries."""
     apply_settings(spark)
 
@@ -41,11 +42,11 @@ def start_live_job(spark: SparkSession, kind: str, source: str, output: str,
     size = duration_ms(window)
     build = jobs.average_stream if kind == "average" else jobs.peak_stream
     line = jobs.AVERAGE_LINE if kind == "average" else jobs.PEAK_LINE
-    trigger = {"availableNow": True} if once else {"processingTime": "10 seconds"}
+    trigger = {"availableNow": True} if once else {"processingTime": interval}
     ckpt = checkpoint or f"{output}/checkpoint"
     out = jobs.JobOutput(f"{output}/results", f"{ckpt}/results", f"{output}/lines")
     queries = [jobs.start_windowed_job(build(messages(), size, delay), out, line=line,
-                                       console_rows=console_rows, trigger=trigger)]
+                                       console=console, trigger=trigger)]
     if quarantine:
         queries.append(jobs.start_table_job(jobs.quarantine_stream(messages(), kind == "peak"),
                                             f"{output}/quarantine", f"{ckpt}/quarantine", trigger))
@@ -61,14 +62,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint")
     parser.add_argument("--window", default="4 minutes")
     parser.add_argument("--delay", default="0 seconds")
-    parser.add_argument("--console-rows", type=int, default=20)
+    parser.add_argument("--console", action="store_true", help="also print every result")
+    parser.add_argument("--trigger", default="10 seconds", help="time between two micro-batches")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
     parser.add_argument("--quarantine", action="store_true", help="also write bad lines")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"meterflow-{args.kind}").getOrCreate()
     queries = start_live_job(spark, args.kind, args.source, args.output, args.window, args.delay,
-                             args.checkpoint, args.brokers, args.console_rows, args.once,
-                             args.quarantine)
+                             args.checkpoint, args.brokers, args.console, args.once,
+                             args.quarantine, args.trigger)
+    # whichever ends first is noticed, and its failure ends the program
+    while any(q.isActive for q in queries):
+        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
     for q in queries:
         q.awaitTermination()
 
