@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import label_share, labelled_sample
+from meterflow.llm.common import label_share, labelled_sample, pinned
 from meterflow.llm.logistic import sigmoid
 
 #: Labelled documents of each class to learn from at most.
@@ -54,6 +54,15 @@ def ngram_slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(slots), np.concatenate(owners)
 
 
+def log_count_ratios(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Per slot, the naive Bayes logarithm of its share in toxic over that in other texts; 0
+    if it is too rare or too common to tell."""
+    size = len(toxic)
+    ratio = np.log((toxic + 1) / (toxic.sum() + size)) - np.log((clean + 1) / (clean.sum() + size))
+    ratio[(toxic + clean < 5) | (abs(ratio) < 0.5)] = 0
+    return ratio
+
+
 class ToxicityModel:
     """Probability that a text is toxic; ``fit`` learns it from labelled texts."""
 
@@ -62,9 +71,9 @@ class ToxicityModel:
         self._known: dict[bytes, float] = {}
 
     @classmethod
-    def fit(cls, features: list[np.ndarray], labels: np.ndarray, toxic_share: float | None = None,
-            rounds: int = 60, penalty: float = 0.3) -> ToxicityModel:
-        """``features``: the slots of each text; ``toxic_share``: how common label 1 is where
+    def fit(cls, features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray,
+            toxic_share: float | None = None, rounds: int = 60, penalty: float = 0.3) -> ToxicityModel:
+        """``features``: the slots of each text whose ``ratio`` is not 0; ``toxic_share``: how common label 1 is where
         the model will be used, if the sample shows it more often. With one class the score is
         constant."""
         labels = np.asarray(labels, dtype=float)
@@ -73,15 +82,8 @@ class ToxicityModel:
         size = 1 << SLOT_BITS
         if not 0 < labels.sum() < len(labels):
             return cls(np.zeros(size, dtype=np.float32), constant)
-        lengths = np.array([len(f) for f in features])
-        slots = np.concatenate(features).astype(np.int64)
-        text = np.repeat(np.arange(len(features)), lengths)
-        toxic = np.bincount(slots, labels[text], size)
-        clean = np.bincount(slots, 1 - labels[text], size)
-        ratio = np.log((toxic + 1) / (toxic.sum() + size)) - np.log((clean + 1) / (clean.sum() + size))
-        ratio[(toxic + clean < 5) | (abs(ratio) < 0.5)] = 0  # too rare or too common to tell
-        useful = ratio[slots] != 0
-        slots, text = slots[useful], text[useful]
+        slots = np.concatenate(features)
+        text = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
         value = ratio[slots]
         weights, speed = np.zeros(size), np.zeros(size)
         second = np.full(size, 1e-8)
@@ -129,10 +131,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: F.Column) -> To
                 [batch["doc_id"], batch["label"], pa.array(slots, pa.list_(pa.int32()))],
                 names=["doc_id", "label", "slots"])
 
-    sample = labelled_sample(docs, labels, "toxic", learn_from, PER_CLASS).mapInArrow(
-        run, "doc_id long, label int, slots array<int>").toArrow().sort_by("doc_id")
-    features = [np.asarray(s.values, dtype=np.int32) for s in sample["slots"]]
-    return ToxicityModel.fit(features, sample["label"].to_numpy(), label_share(labels, "toxic", learn_from))
+    sample = pinned(labelled_sample(docs, labels, "toxic", learn_from, PER_CLASS).mapInArrow(
+        run, "doc_id long, label int, slots array<int>"))
+    counts = sample.select("label", F.explode("slots").alias("slot")).groupBy("slot").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toArrow()
+    toxic, clean = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
+    toxic[counts["slot"].to_numpy()] = counts["toxic"].to_numpy()
+    clean[counts["slot"].to_numpy()] = counts["clean"].to_numpy()
+    ratio = log_count_ratios(toxic, clean)
+    telling = ratio != 0
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = [s[telling[s]] for s in (np.asarray(t.values, dtype=np.int32) for t in batch["slots"])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["label"], pa.array(slots, pa.list_(pa.int32()))],
+                names=["doc_id", "label", "slots"])
+
+    # only the slots that tell classes apart reach the driver
+    chosen = sample.mapInArrow(choose, sample.schema).toArrow().sort_by("doc_id")
+    features = [np.asarray(s.values, dtype=np.int32) for s in chosen["slots"]]
+    return ToxicityModel.fit(features, chosen["label"].to_numpy(), ratio, label_share(labels, "toxic", learn_from))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
