@@ -9,20 +9,21 @@ from __future__ import annotations
 import numpy as np
 
 WINDOW, STRIDE = 32, 24
+LEAD = WINDOW - STRIDE
 _FUTURE = np.triu(np.ones((WINDOW, WINDOW), dtype=bool), 1)
 _DISTANCE = np.abs(np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)))
 
 
 def windows(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over a sequence: inputs, what follows each, and which positions
-    count. Every symbol but the first is predicted once, after the first window from at least
-    ``WINDOW - STRIDE`` symbols."""
-    inputs, targets = symbols[:-1], symbols[1:]
-    starts = np.arange(0, max(1, len(inputs) - WINDOW + STRIDE), STRIDE)
-    at = starts[:, None] + np.arange(WINDOW)
-    counted = (at < len(inputs)) & ((at >= starts[:, None] + WINDOW - STRIDE) | (starts[:, None] == 0))
-    at = np.minimum(at, len(inputs) - 1)
-    return inputs[at], targets[at], counted
+    count. Every symbol but the first is predicted once, among the last ``STRIDE`` positions of
+    a window, so from at least ``LEAD`` symbols before it; ends of texts stand before the first."""
+    padded = np.concatenate([np.zeros(LEAD, symbols.dtype), symbols])
+    last = len(padded) - 2
+    at = np.arange(0, len(symbols) - 1, STRIDE)[:, None] + np.arange(WINDOW)
+    counted = (at <= last) & (np.arange(WINDOW) >= LEAD)
+    at = np.minimum(at, last)
+    return padded[at], padded[at + 1], counted
 
 
 class Attention:
@@ -45,13 +46,24 @@ class Attention:
 
     def log_likelihood(self, x: np.ndarray, y: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
         """Natural logarithms of the probability of each next class, and of the next class
-        being ``group`` or a later one."""
-        _, logits = self._forward(x)
-        chosen = np.take_along_axis(logits, y[:, :, None].astype(np.int64), axis=2)[:, :, 0]
-        top = logits.max(axis=2)
-        np.exp(np.subtract(logits, top[:, :, None], out=logits), out=logits)
-        total = logits.sum(axis=2)
-        return chosen - top - np.log(total), np.log(logits[:, :, group:].sum(axis=2) / total)
+        being ``group`` or a later one, at the last ``STRIDE`` positions. The same as
+        ``_forward``, with the exponentials of query-key products taken once per pair of classes."""
+        n = len(self.own)
+        products = self.query @ self.key.T
+        pairs = np.exp(np.maximum(products - products.max(axis=1, keepdims=True), -40)).ravel()
+        near = np.where(_FUTURE, 0, np.exp(self.bias - self.bias.max())[_DISTANCE])[LEAD:]
+        sums = np.stack([np.ones(n), np.arange(n) >= group], axis=1).astype(np.float32)
+        symbols = x.astype(np.int64)
+        weights = pairs.take(symbols[:, LEAD:, None] * n + symbols[:, None, :])
+        weights *= near
+        weights /= weights.sum(axis=2, keepdims=True)
+        logits = np.matmul(weights, self.value[symbols])
+        logits += self.own[symbols[:, LEAD:]]
+        logits = logits.reshape(-1, n)
+        chosen = logits[np.arange(len(logits)), y[:, LEAD:].ravel()]
+        # a bounded number of training steps keeps log-odds far from overflow
+        total, later = (np.exp(logits, out=logits) @ sums).T
+        return (chosen - np.log(total)).reshape(-1, STRIDE), np.log(later / total).reshape(-1, STRIDE)
 
     def fit(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray, steps: int = 800, batch: int = 64,
             rate: float = 0.02, seed: int = 3) -> None:

@@ -10,16 +10,18 @@ word-count score is returned beside it.
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.attention import Attention, windows
+from meterflow.llm.attention import LEAD, Attention, windows
 from meterflow.llm.common import fresh_key, pinned
 from meterflow.llm.packing import word_ids
 
@@ -34,7 +36,8 @@ SINGLE, CLUSTERS = 20, (14, 7, 6)
 CLASSES = 1 + SINGLE + sum(CLUSTERS)
 FIRST_SUBWORD, FIRST_LAST = CLASSES - sum(CLUSTERS[1:]), CLASSES - CLUSTERS[2]
 SUBWORDS = 1 << 17
-WINDOWS = 256
+#: Windows that are gathered before they are scored, and scored at once.
+WINDOWS, BLOCK = 256, 32
 SMOOTHING = 0.1
 
 
@@ -51,13 +54,20 @@ class Units:
         self.tokenizer, self.common = tokenizer, {w: SUBWORDS + i for i, w in enumerate(common)}
         self.size = SUBWORDS + len(common)
 
-    def of(self, word: bytes) -> np.ndarray:
-        if word in self.common:
-            return np.array([self.common[word]])
-        units = np.frombuffer(word_ids(self.tokenizer).ids(word.decode()), np.uint32).astype(np.int64) * 2
-        units[-1:] += 1
-        # a word of characters that the tokenizer leaves out still is one
-        return units if len(units) else np.array([SUBWORDS - 1])
+    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The units of all words in order, and where each word's units end."""
+        ids, packed, whole = word_ids(self.tokenizer), [], []
+        for word in words:
+            unit = self.common.get(word)
+            subwords = b"" if unit is not None else ids[word]
+            # a word of characters that the tokenizer leaves out still is one
+            packed.append(subwords or struct.pack("<I", SUBWORDS - 1 if unit is None else unit))
+            whole.append(not subwords)
+        raw = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        ends = np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)
+        units, last = raw * 2, ends - 1
+        units[last] = np.where(np.array(whole, dtype=bool), raw[last], units[last] + 1)
+        return units, ends
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -87,9 +97,8 @@ def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, seen = Units(tokenizer, []), np.zeros(SUBWORDS, dtype=np.int64)
         for batch in batches:
-            units = [split.of(w.encode()) for w in batch.column(0).to_pylist()]
-            if units:
-                np.add.at(seen, np.concatenate(units), np.repeat(batch.column(1).to_numpy(), [len(u) for u in units]))
+            units, ends = split.of([w.encode() for w in batch.column(0).to_pylist()])
+            np.add.at(seen, units, np.repeat(batch.column(1).to_numpy(), np.diff(ends, prepend=0)))
         some = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["unit", "n"])
 
@@ -126,6 +135,28 @@ def group_units(texts: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
     return classes
 
 
+def commonest(counts: DataFrame) -> pd.DataFrame:
+    """The ``COMMON_WORDS`` words that occur most. Counts per step of frequency give a bound
+    first, so that only words near the top are sorted."""
+    steps = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(
+        F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect()
+    least, words = 0, 0
+    for row in sorted(steps, reverse=True):
+        if words < COMMON_WORDS:
+            least, words = row["least"], words + row["words"]
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+
+
+def sample_texts(training: DataFrame) -> list[str]:
+    """Texts to fit the attention model on: of at most ``FIT_DOCUMENTS`` documents, the first by
+    a hash of their id. A bound on the hash keeps all but about twice as many from being sorted."""
+    fit = training.where(F.octet_length("text").between(1, FIT_BYTES))
+    share = min(1.0, 2 * FIT_DOCUMENTS / max(1, fit.count()))
+    order = F.xxhash64("doc_id")
+    return [r["text"] for r in fit.where(order <= min((1 << 63) - 1, int(share * 2 ** 64) - (1 << 63))).orderBy(
+        order, "doc_id", "text").limit(FIT_DOCUMENTS).select("text").collect()]
+
+
 class TextModel:
     """log10 probability of whole texts. ``fit`` takes sample texts and the counts of units."""
 
@@ -136,7 +167,7 @@ class TextModel:
 
     @classmethod
     def fit(cls, texts: list[str], counts: np.ndarray, units: Units) -> TextModel:
-        split = [np.concatenate([units.of(w) for w in words]) for t in texts if (words := words_of(t))]
+        split = [units.of(words)[0] for t in texts if (words := words_of(t))]
         classes = group_units(split, counts)
         n = counts + SMOOTHING
         within = np.log10(n / np.bincount(classes, n, CLASSES)[classes])
@@ -153,11 +184,13 @@ class TextModel:
         if len(self._known) > COUNTED_WORDS:
             self._known.clear()
             self._logs.clear()
-        for word in words:
-            if word not in self._known:
-                units = self.units.of(word)
-                self._known[word] = self.classes[units].tobytes()
-                self._logs[word] = float(self.within[units].sum())
+        new = [w for w in words if w not in self._known]
+        if new:
+            units, ends = self.units.of(new)
+            starts = np.concatenate([[0], ends[:-1]])
+            classes = self.classes[units].tobytes()
+            self._known.update(zip(new, [classes[a:b] for a, b in zip(starts.tolist(), ends.tolist())]))
+            self._logs.update(zip(new, np.add.reduceat(self.within[units], starts).tolist()))
 
     def scores(self, texts: list[list[bytes]], others: list[list[bytes]]) -> tuple[
             np.ndarray, list[np.ndarray], list[np.ndarray]]:
@@ -178,9 +211,9 @@ class TextModel:
             held += len(waiting[-1][2][0])
             if held >= WINDOWS or i == len(texts) - 1:
                 x, y, counted = (np.concatenate(p) for p in zip(*[w for _, _, w in waiting]))
-                parts = [self.attention.log_likelihood(x[at:at + WINDOWS], y[at:at + WINDOWS], FIRST_SUBWORD)
-                         for at in range(0, len(x), WINDOWS)]
-                logs, group = (np.concatenate(p)[counted] / np.log(10) for p in zip(*parts))
+                parts = [self.attention.log_likelihood(x[at:at + BLOCK], y[at:at + BLOCK], FIRST_SUBWORD)
+                         for at in range(0, len(x), BLOCK)]
+                logs, group = (np.concatenate(p)[counted[:, LEAD:]] / np.log(10) for p in zip(*parts))
                 at, first = 0, i + 1 - len(waiting)
                 for text, (symbols, inner, _) in enumerate(waiting, first):
                     own, before = symbols[1:], symbols[:-1]
@@ -222,7 +255,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFram
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total = words + texts
     scale = total + SMOOTHING * (distinct + (texts > 0) + 1)
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = commonest(counts)
     units = Units(tokenizer, [w.encode() for w in common["word"]])
     known = dict(zip(units.common, np.log10((common["n"] + SMOOTHING) / scale).tolist()))
     others = counts
@@ -230,8 +263,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFram
         least, last = int(common["n"].iloc[-1]), common["word"].iloc[-1]
         others = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last)))
     unit_counts = np.concatenate([count_subwords(others, tokenizer), common["n"].to_numpy(float)])
-    sample = training.where(F.octet_length("text").between(1, FIT_BYTES)).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "text").limit(FIT_DOCUMENTS).select("text").toPandas()["text"].tolist()
+    sample = sample_texts(training)
     model = TextModel.fit(sample, unit_counts, units)
     shared = spark.sparkContext.broadcast((known, model))
     end = float(np.log10((texts + SMOOTHING) / scale))
