@@ -1,99 +1,158 @@
-"""A small causal self-attention model over classes of subwords, in numpy.
+"""A small causal self-attention language model, in numpy.
 
-Position t predicts the class that follows from its own class and from a weighted sum over the
-classes up to t. The weights are a softmax of query-key products plus a bias per distance.
+Position t predicts the symbol that follows from its own embedding and from a weighted sum over
+the embeddings up to t. The weights are a softmax of query-key products plus a bias per
+distance. Symbols are numbered from the commonest to the rarest and dealt to classes of
+neighbours. The same state predicts first the class of the next symbol and then the symbol
+within it, so a prediction takes far fewer products than there are symbols.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WINDOW, STRIDE = 32, 24
 LEAD = WINDOW - STRIDE
-_FUTURE = np.triu(np.ones((WINDOW, WINDOW), dtype=bool), 1)
-_DISTANCE = np.abs(np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)))
+_DISTANCE = np.arange(LEAD, WINDOW)[:, None] - np.arange(WINDOW)
+_FUTURE = _DISTANCE < 0
+_DISTANCE = np.abs(_DISTANCE)
 
 
 def windows(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over a sequence: inputs, what follows each, and which positions
-    count. Every symbol but the first is predicted once, among the last ``STRIDE`` positions of
-    a window, so from at least ``LEAD`` symbols before it; ends of texts stand before the first."""
-    padded = np.concatenate([np.zeros(LEAD, symbols.dtype), symbols])
+    """Overlapping windows over a sequence: inputs, and for their last ``STRIDE`` positions what
+    follows each and whether it counts. Every symbol but the first is predicted once, from at
+    least ``LEAD`` symbols before it; before the first, its own kind is repeated."""
+    padded = np.concatenate([np.repeat(symbols[:1], LEAD), symbols])
     last = len(padded) - 2
     at = np.arange(0, len(symbols) - 1, STRIDE)[:, None] + np.arange(WINDOW)
-    counted = (at <= last) & (np.arange(WINDOW) >= LEAD)
+    counted = at[:, LEAD:] <= last
     at = np.minimum(at, last)
-    return padded[at], padded[at + 1], counted
+    return padded[at], padded[at[:, LEAD:] + 1], counted
+
+
+def _times(x: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """``x @ by`` for stacked ``x``, as a single product."""
+    return (x.reshape(-1, x.shape[2]) @ by).reshape(*x.shape[:2], -1)
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(axis=-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=-1, keepdims=True)
+    return x
+
+
+def _log_share(logits: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the softmax at one place of each row; changes ``logits``."""
+    logits -= logits.max(axis=1, keepdims=True)
+    chosen = logits[np.arange(len(of)), of]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 class Attention:
-    """Parameters per class: query, key, value (as changes of the next class's log-odds) and
-    own effect on the next class; and a bias per distance."""
+    """``counts``: how often each symbol occurs, falling. Before any step, the model gives every
+    symbol its share of these counts, whatever precedes it."""
 
-    def __init__(self, classes: int, width: int = 12, seed: int = 3):
-        rng = np.random.default_rng(seed)
-        self.query, self.key = (rng.normal(0, 0.3, (classes, width)).astype(np.float32) for _ in range(2))
-        self.value, self.own = (np.zeros((classes, classes), dtype=np.float32) for _ in range(2))
-        self.bias = np.zeros(WINDOW, dtype=np.float32)
-
-    def _forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores = (self.query @ self.key.T)[x[:, :, None], x[:, None, :]] + self.bias[_DISTANCE]
-        scores[:, _FUTURE] = -np.inf
-        weights = np.exp(scores - scores.max(axis=2, keepdims=True))
-        weights /= weights.sum(axis=2, keepdims=True)
-        logits = np.matmul(weights, self.value[x]) + self.own[x]
-        return weights, logits
-
-    def log_likelihood(self, x: np.ndarray, y: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
-        """Natural logarithms of the probability of each next class, and of the next class
-        being ``group`` or a later one, at the last ``STRIDE`` positions. The same as
-        ``_forward``, with the exponentials of query-key products taken once per pair of classes."""
-        n = len(self.own)
-        products = self.query @ self.key.T
-        pairs = np.exp(np.maximum(products - products.max(axis=1, keepdims=True), -40)).ravel()
-        near = np.where(_FUTURE, 0, np.exp(self.bias - self.bias.max())[_DISTANCE])[LEAD:]
-        sums = np.stack([np.ones(n), np.arange(n) >= group], axis=1).astype(np.float32)
-        symbols = x.astype(np.int64)
-        weights = pairs.take(symbols[:, LEAD:, None] * n + symbols[:, None, :])
-        weights *= near
-        weights /= weights.sum(axis=2, keepdims=True)
-        logits = np.matmul(weights, self.value[symbols])
-        logits += self.own[symbols[:, LEAD:]]
-        logits = logits.reshape(-1, n)
-        chosen = logits[np.arange(len(logits)), y[:, LEAD:].ravel()]
-        # a bounded number of training steps keeps log-odds far from overflow
-        total, later = (np.exp(logits, out=logits) @ sums).T
-        return (chosen - np.log(total)).reshape(-1, STRIDE), np.log(later / total).reshape(-1, STRIDE)
-
-    def fit(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray, steps: int = 800, batch: int = 64,
-            rate: float = 0.02, seed: int = 3) -> None:
-        """Adam on random batches of windows."""
+    #: Parameters that steps change.
+    LEARNED = ("embedding", "symbols", "classes", "query", "key", "value", "own", "distance")
+
+    def __init__(self, counts: np.ndarray, width: int = 16, seed: int = 3):
         rng = np.random.default_rng(seed)
-        names = ("query", "key", "value", "own", "bias")
-        first, second = ({n: np.zeros_like(getattr(self, n)) for n in names} for _ in range(2))
-        for step in range(1, steps + 1):
-            rows = rng.integers(0, len(x), batch)
-            for name, slope in self._slopes(x[rows], y[rows], counted[rows]).items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope ** 2 - second[name])
-                change = first[name] / (1 - 0.9 ** step) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-6)
-                getattr(self, name)[...] -= rate * (1 - step / (steps + 1)) * change
-
-    def _slopes(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
-        weights, logits = self._forward(x)
-        error = np.exp(logits - logits.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, y[:, :, None].astype(np.int64), np.take_along_axis(
-            error, y[:, :, None].astype(np.int64), axis=2) - 1, axis=2)
-        error *= counted[:, :, None] / max(1, counted.sum())
-        flat, n = x.ravel(), len(self.own)
-        own, value = np.zeros_like(self.own), np.zeros_like(self.value)
-        np.add.at(own, flat, error.reshape(-1, n))
-        np.add.at(value, flat, np.matmul(weights.transpose(0, 2, 1), error).reshape(-1, n))
-        inner = np.matmul(error, self.value[x].transpose(0, 2, 1))
-        scores = weights * (inner - (weights * inner).sum(axis=2, keepdims=True))
-        query, key = np.zeros_like(self.query), np.zeros_like(self.key)
-        np.add.at(query, flat, np.matmul(scores, self.key[x]).reshape(-1, self.key.shape[1]))
-        np.add.at(key, flat, np.matmul(scores.transpose(0, 2, 1), self.query[x]).reshape(-1, self.key.shape[1]))
-        bias = np.bincount(_DISTANCE.ravel(), scores.sum(axis=0).ravel(), WINDOW).astype(np.float32)
-        return {"query": query, "key": key, "value": value, "own": own, "bias": bias}
+        share = counts / counts.sum()
+        # sizes of 1 / sqrt(share) take the fewest products per prediction
+        steps = np.floor(np.cumsum(np.sqrt(share))).astype(np.int64)
+        self.of = np.cumsum(np.diff(steps, prepend=steps[0]) > 0).astype(np.uint16)
+        self.edges = np.searchsorted(self.of, np.arange(int(self.of[-1]) + 2))
+        whole = np.add.reduceat(share, self.edges[:-1])
+        self.class_log = np.log(whole).astype(np.float32)
+        self.symbol_log = np.log(share / whole[self.of]).astype(np.float32)
+        self.embedding = rng.normal(0, 0.5, (len(counts), width)).astype(np.float32)
+        self.symbols = np.zeros((len(counts), width), dtype=np.float32)
+        self.classes = np.zeros((len(whole), width), dtype=np.float32)
+        self.query, self.key, self.value = (rng.normal(0, 0.25, (width, width)).astype(np.float32) for _ in range(3))
+        self.own = np.eye(width, dtype=np.float32)
+        self.distance = np.zeros(WINDOW, dtype=np.float32)
+
+    def _states(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        seen = self.embedding[x]
+        query, key, value = _times(seen[:, LEAD:], self.query), _times(seen, self.key), _times(seen, self.value)
+        weights = query @ key.transpose(0, 2, 1)
+        weights += np.where(_FUTURE, np.float32(-1e9), self.distance[_DISTANCE])
+        weights = _softmax(weights)
+        return seen, query, key, value, weights, np.tanh(_times(seen[:, LEAD:], self.own) + weights @ value)
+
+    def _by_class(self, y: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """For each class with several symbols: these, and the positions that one of them follows."""
+        of = self.of[y]
+        order = np.argsort(of, kind="stable")
+        ends = np.cumsum(np.bincount(of, minlength=len(self.classes)))
+        for c in np.flatnonzero((np.diff(ends, prepend=0) > 0) & (np.diff(self.edges) > 1)):
+            yield slice(self.edges[c], self.edges[c + 1]), order[ends[c - 1] if c else 0:ends[c]]
+
+    def log_likelihood(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each symbol that counts, in order."""
+        state, y = self._states(x)[-1][counted], y[counted]
+        logs = _log_share(state @ self.classes.T + self.class_log, self.of[y])
+        for own, at in self._by_class(y):
+            logs[at] += _log_share(state[at] @ self.symbols[own].T + self.symbol_log[own], y[at] - own.start)
+        return logs
+
+    def copy(self) -> Attention:
+        """A model that can take steps of its own."""
+        other = object.__new__(Attention)
+        other.__dict__ = self.__dict__ | {name: getattr(self, name).copy() for name in self.LEARNED}
+        return other
+
+    def parameters(self) -> np.ndarray:
+        """All that steps change, in one row; the embeddings come first."""
+        return np.concatenate([getattr(self, name).ravel() for name in self.LEARNED])
+
+    def change(self, by: np.ndarray) -> None:
+        """Add to all ``parameters``."""
+        ends = np.cumsum([getattr(self, name).size for name in self.LEARNED])
+        for name, part in zip(self.LEARNED, np.split(by, ends[:-1])):
+            getattr(self, name)[...] += part.reshape(getattr(self, name).shape)
+
+    def begin(self) -> None:
+        """Before the first of a row of steps."""
+        self.squares = {name: np.ones_like(getattr(self, name)) for name in self.LEARNED}
+
+    def _change(self, name: str, rows: slice | np.ndarray, slope: np.ndarray, rate: float) -> None:
+        squares = self.squares[name][rows] + slope ** 2
+        self.squares[name][rows] = squares
+        getattr(self, name)[rows] -= rate * slope / np.sqrt(squares)
+
+    def step(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray, rate: float = 0.2) -> None:
+        """One step of Adagrad on the windows."""
+        seen, query, key, value, weights, states = self._states(x)
+        state, y = states[counted], y[counted]
+        error = _softmax(state @ self.classes.T + self.class_log)
+        error[np.arange(len(y)), self.of[y]] -= 1
+        back = error @ self.classes
+        self._change("classes", slice(None), error.T @ state, rate)
+        for own, at in self._by_class(y):
+            here = state[at]
+            error = _softmax(here @ self.symbols[own].T + self.symbol_log[own])
+            error[np.arange(len(at)), y[at] - own.start] -= 1
+            back[at] += error @ self.symbols[own]
+            self._change("symbols", own, error.T @ here, rate)
+        slope = np.zeros_like(states)
+        slope[counted] = back * (1 - state ** 2)
+        inner = slope @ value.transpose(0, 2, 1)
+        inner -= (weights * inner).sum(axis=2, keepdims=True)
+        inner *= weights
+        to_query, to_key, to_value = inner @ key, inner.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ slope
+        to_seen = _times(to_key, self.key.T) + _times(to_value, self.value.T)
+        to_seen[:, LEAD:] += _times(to_query, self.query.T) + _times(slope, self.own.T)
+        width = seen.shape[2]
+        late, seen = seen[:, LEAD:].reshape(-1, width), seen.reshape(-1, width)
+        for name, read, to in (("query", late, to_query), ("key", seen, to_key), ("value", seen, to_value), ("own", late, slope)):
+            self._change(name, slice(None), read.T @ to.reshape(-1, width), rate)
+        self._change("distance", slice(None), np.bincount(
+            _DISTANCE.ravel(), inner.sum(axis=0).ravel(), WINDOW).astype(np.float32), rate)
+        order = np.argsort(x, axis=None, kind="stable")
+        symbols = x.ravel()[order]
+        first = np.flatnonzero(np.diff(symbols, prepend=-1))
+        self._change("embedding", symbols[first], np.add.reduceat(to_seen.reshape(-1, width)[order], first), rate)

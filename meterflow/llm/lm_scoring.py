@@ -1,16 +1,14 @@
 """Probability of texts under a language model of subwords.
 
-A word's subwords, each marked if it ends the word, are units; the subwords of a common word
-are one unit together. Units are grouped into classes: the commonest have their own, the others
-are clustered by the texts they occur in. A causal self-attention model predicts the next
-class, and counts over the whole corpus give a unit's probability within its class. For words
-that are not common, the mean of this and of the word's own share in the corpus counts. A plain
-word-count score is returned beside it.
+A causal self-attention model predicts every subword of a text, and its end, from the subwords
+before it. It learns from a sample of the training texts: every task takes steps on its own
+texts, and the changes are averaged. Counts over the whole corpus give each subword's share without context,
+from which the model starts, and how often it ends a word. A plain word-count score is returned
+beside it.
 """
 
 from __future__ import annotations
 
-import struct
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,23 +19,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.attention import LEAD, Attention, windows
+from meterflow.llm.attention import Attention, windows
 from meterflow.llm.common import fresh_key, pinned
 from meterflow.llm.packing import word_ids
 
 #: Documents that the attention model learns from at most, and their size in bytes at most.
 FIT_DOCUMENTS, FIT_BYTES = 1500, 50_000
-#: Commonest words: each is one unit, and every task holds their counts.
+#: Commonest words, whose counts every task holds.
 COMMON_WORDS = 1 << 16
 COUNTED_WORDS = 500_000
-#: Classes of the commonest words, one each, and of clusters of other words, of subwords within
-#: a word and of subwords that end one; class 0 stands for both ends of a text.
-SINGLE, CLUSTERS = 20, (14, 7, 6)
-CLASSES = 1 + SINGLE + sum(CLUSTERS)
-FIRST_SUBWORD, FIRST_LAST = CLASSES - sum(CLUSTERS[1:]), CLASSES - CLUSTERS[2]
-SUBWORDS = 1 << 17
-#: Windows that are gathered before they are scored, and scored at once.
-WINDOWS, BLOCK = 256, 32
+#: Windows that are learned from in one step or scored at once, and those that are gathered and
+#: shuffled before.
+BATCH, GATHERED = 256, 1 << 16
+#: Steps that a task takes at least; with few texts it goes over them again.
+LEAST_STEPS = 400
+#: The texts are dealt to so many rounds; each starts from the average of the one before.
+ROUNDS = 2
+#: Numbers in one row of a task's changes.
+PIECE = 1 << 16
 SMOOTHING = 0.1
 
 
@@ -46,28 +45,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-class Units:
-    """Splits words into units: numbers from ``SUBWORDS`` for common words, and twice the token
-    id, plus one for the last, for the subwords of others."""
-
-    def __init__(self, tokenizer: str, common: list[bytes]):
-        self.tokenizer, self.common = tokenizer, {w: SUBWORDS + i for i, w in enumerate(common)}
-        self.size = SUBWORDS + len(common)
-
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The units of all words in order, and where each word's units end."""
-        ids, packed, whole = word_ids(self.tokenizer), [], []
-        for word in words:
-            unit = self.common.get(word)
-            subwords = b"" if unit is not None else ids[word]
-            # a word of characters that the tokenizer leaves out still is one
-            packed.append(subwords or struct.pack("<I", SUBWORDS - 1 if unit is None else unit))
-            whole.append(not subwords)
-        raw = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
-        ends = np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)
-        units, last = raw * 2, ends - 1
-        units[last] = np.where(np.array(whole, dtype=bool), raw[last], units[last] + 1)
-        return units, ends
+def _split(tokenizer: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The subword ids of all words in order, and where each word's ids end."""
+    ids = word_ids(tokenizer)
+    # a word of characters that the tokenizer leaves out still is one
+    unknown = np.uint32(ids.tokenizer.get_vocab_size()).tobytes()
+    packed = [ids[word] or unknown for word in words]
+    return np.frombuffer(b"".join(packed), "<u4").astype(np.int64), np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -91,48 +75,24 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each subword unit occurs in words, from the counts of these. The vocabulary
-    bounds the result."""
+    """How often each subword occurs within and at the end of words, from the counts of these.
+    The vocabulary bounds the result. Its last two rows are for unknown words and ends of texts."""
+    size = word_ids(tokenizer).tokenizer.get_vocab_size() + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, seen = Units(tokenizer, []), np.zeros(SUBWORDS, dtype=np.int64)
+        seen = np.zeros(2 * size, dtype=np.int64)
         for batch in batches:
-            units, ends = split.of([w.encode() for w in batch.column(0).to_pylist()])
-            np.add.at(seen, units, np.repeat(batch.column(1).to_numpy(), np.diff(ends, prepend=0)))
+            ids, ends = _split(tokenizer, [w.encode() for w in batch.column(0).to_pylist()])
+            places = ids * 2
+            places[ends - 1] += 1
+            np.add.at(seen, places, np.repeat(batch.column(1).to_numpy(), np.diff(ends, prepend=0)))
         some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["unit", "n"])
-
-    found = words.select("word", "n").mapInArrow(run, "unit long, n long").groupBy("unit").agg(F.sum("n")).collect()
-    counts = np.zeros(SUBWORDS)
-    counts[[u for u, _ in found]] = [n for _, n in found]
-    return counts
-
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["place", "n"])
 
-def group_units(texts: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
-    """A class for every unit. Clusters are of units whose texts share the same common words."""
-    units = np.arange(len(counts))
-    common = np.arange(SUBWORDS, min(SUBWORDS + 200, len(counts)))
-    company = np.zeros((len(counts), max(1, len(common))), dtype=np.float32)
-    for text in texts:
-        own = np.unique(text)
-        company[own] += np.r_[np.isin(common, own), [False] * (not len(common))]
-    classes, first = np.zeros(len(counts), dtype=np.uint8), 1 + SINGLE
-    groups = (units >= SUBWORDS, (units < SUBWORDS) & (units % 2 == 0), (units < SUBWORDS) & (units % 2 == 1))
-    for group, clusters in zip(groups, CLUSTERS):
-        classes[group] = first + clusters - 1  # also those that the texts do not hold
-        met = np.flatnonzero(group & (company.sum(axis=1) > 0))
-        if len(met):
-            x = company[met] / np.linalg.norm(company[met], axis=1)[:, None]
-            centres = x[np.random.default_rng(1).integers(0, len(x), clusters)]
-            for _ in range(15):
-                nearest = (x @ centres.T).argmax(axis=1)
-                for c in np.unique(nearest):
-                    centres[c] = x[nearest == c].mean(axis=0)
-                centres /= np.linalg.norm(centres, axis=1)[:, None] + 1e-9
-            classes[met] = first + nearest
-        first += clusters
-    classes[common[:SINGLE]] = 1 + np.arange(len(common[:SINGLE]))
-    return classes
+    found = words.select("word", "n").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n")).collect()
+    counts = np.zeros(2 * size)
+    counts[[p for p, _ in found]] = [n for _, n in found]
+    return counts.reshape(-1, 2)
 
 
 def commonest(counts: DataFrame) -> pd.DataFrame:
@@ -147,85 +107,124 @@ def commonest(counts: DataFrame) -> pd.DataFrame:
     return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
 
 
-def sample_texts(training: DataFrame) -> list[str]:
-    """Texts to fit the attention model on: of at most ``FIT_DOCUMENTS`` documents, the first by
-    a hash of their id. A bound on the hash keeps all but about twice as many from being sorted."""
-    fit = training.where(F.octet_length("text").between(1, FIT_BYTES))
-    share = min(1.0, 2 * FIT_DOCUMENTS / max(1, fit.count()))
-    order = F.xxhash64("doc_id")
-    return [r["text"] for r in fit.where(order <= min((1 << 63) - 1, int(share * 2 ** 64) - (1 << 63))).orderBy(
-        order, "doc_id", "text").limit(FIT_DOCUMENTS).select("text").collect()]
-
+class Subwords:
+    """Turns texts into subwords, numbered from the commonest to the rarest."""
 
-class TextModel:
-    """log10 probability of whole texts. ``fit`` takes sample texts and the counts of units."""
-
-    def __init__(self, units: Units, classes: np.ndarray, within: np.ndarray, attention: Attention):
-        self.units, self.classes, self.within, self.attention = units, classes, within, attention
+    def __init__(self, tokenizer: str, counts: np.ndarray, texts: int):
+        self.tokenizer = tokenizer
+        total = counts.sum(axis=1) + SMOOTHING
+        total[-1] += texts
+        order = np.argsort(-total, kind="stable")
+        self.counts, self.number = total[order], np.argsort(order).astype(np.uint32)
+        self.ending = np.log10((counts + SMOOTHING) / (counts.sum(axis=1, keepdims=True) + 2 * SMOOTHING))
         self._known: dict[bytes, bytes] = {}
-        self._logs: dict[bytes, float] = {}
-
-    @classmethod
-    def fit(cls, texts: list[str], counts: np.ndarray, units: Units) -> TextModel:
-        split = [units.of(words)[0] for t in texts if (words := words_of(t))]
-        classes = group_units(split, counts)
-        n = counts + SMOOTHING
-        within = np.log10(n / np.bincount(classes, n, CLASSES)[classes])
-        attention = Attention(CLASSES)
-        if split:
-            parts = [windows(np.concatenate([[0], classes[u], [0]]).astype(np.uint8)) for u in split]
-            attention.fit(*(np.concatenate(p) for p in zip(*parts)))
-        return cls(units, classes, within, attention)
+        self._endings: dict[bytes, float] = {}
 
     def __getstate__(self):
-        return self.__dict__ | {"_known": {}, "_logs": {}}
+        return self.__dict__ | {"_known": {}, "_endings": {}}
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self._known) > COUNTED_WORDS:
-            self._known.clear()
-            self._logs.clear()
-        new = [w for w in words if w not in self._known]
+    def of(self, words: list[bytes]) -> tuple[np.ndarray, float]:
+        """The subwords of a text between two ends of texts, and the log10 probability that
+        words end where they do, given the subwords."""
+        new = list(set(words) - self._known.keys())
         if new:
-            units, ends = self.units.of(new)
-            starts = np.concatenate([[0], ends[:-1]])
-            classes = self.classes[units].tobytes()
-            self._known.update(zip(new, [classes[a:b] for a, b in zip(starts.tolist(), ends.tolist())]))
-            self._logs.update(zip(new, np.add.reduceat(self.within[units], starts).tolist()))
-
-    def scores(self, texts: list[list[bytes]], others: list[list[bytes]]) -> tuple[
-            np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        """log10 probabilities of texts, given as words, with their end.
-
-        ``others`` has each text's words that are not common. These are left out of the sum;
-        per text, the second result has the probability of each, and the third the probability
-        that a word which is not common stands there."""
-        totals, rare, groups = np.zeros(len(texts)), [], []
-        waiting, held = [], 0
-        for i, words in enumerate(texts):
-            if not self._known.keys() >= (distinct := set(words)):
-                self._learn(distinct)
-            inner = np.array([self._logs[w] for w in others[i]])
-            totals[i] = sum(map(self._logs.__getitem__, words)) - inner.sum()
-            symbols = np.frombuffer(b"\0" + b"".join(map(self._known.__getitem__, words)) + b"\0", np.uint8)
-            waiting.append((symbols, inner, windows(symbols)))
-            held += len(waiting[-1][2][0])
-            if held >= WINDOWS or i == len(texts) - 1:
-                x, y, counted = (np.concatenate(p) for p in zip(*[w for _, _, w in waiting]))
-                parts = [self.attention.log_likelihood(x[at:at + BLOCK], y[at:at + BLOCK], FIRST_SUBWORD)
-                         for at in range(0, len(x), BLOCK)]
-                logs, group = (np.concatenate(p)[counted[:, LEAD:]] / np.log(10) for p in zip(*parts))
-                at, first = 0, i + 1 - len(waiting)
-                for text, (symbols, inner, _) in enumerate(waiting, first):
-                    own, before = symbols[1:], symbols[:-1]
-                    here = logs[at:at + len(own)]
-                    subword = own >= FIRST_SUBWORD
-                    begins = np.flatnonzero(subword & ~((before >= FIRST_SUBWORD) & (before < FIRST_LAST)))
-                    totals[text] += here[~subword].sum()
-                    rare.append(inner + np.add.reduceat(np.where(subword, here, 0), begins) if len(begins) else inner)
-                    groups.append(group[at:at + len(own)][begins])
-                    at += len(own)
-                waiting, held = [], 0
-        return totals, rare, groups
+            if len(self._known) > COUNTED_WORDS:
+                self._known.clear()
+                self._endings.clear()
+                new = list(set(words))
+            ids, ends = _split(self.tokenizer, new)
+            starts, last = np.concatenate([[0], ends[:-1]]), np.zeros(len(ids), dtype=np.int64)
+            last[ends - 1] = 1
+            numbers = self.number[ids].tobytes()
+            self._known.update(zip(new, [numbers[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())]))
+            self._endings.update(zip(new, np.add.reduceat(self.ending[ids, last], starts).tolist()))
+        end = self.number[-1:].tobytes()
+        packed = end + b"".join(map(self._known.__getitem__, words)) + end
+        return np.frombuffer(packed, np.uint32), sum(map(self._endings.__getitem__, words))
+
+
+def _learn(model: Attention, texts: Iterator[np.ndarray]) -> np.ndarray:
+    """Let the model take steps on all texts. Returns how often it has seen each subword."""
+    rng, seen, steps = np.random.default_rng(3), np.zeros(len(model.embedding)), 0
+    waiting, held = [], 0
+
+    def learn() -> None:
+        nonlocal steps
+        x, y, counted = (np.concatenate(p) for p in zip(*waiting))
+        seen[:] += np.bincount(y[counted], minlength=len(seen))
+        again = True
+        while again:
+            order = rng.permutation(len(x))
+            for at in range(0, len(x), BATCH):
+                rows = order[at:at + BATCH]
+                model.step(x[rows], y[rows], counted[rows])
+                steps += 1
+            again = steps < LEAST_STEPS
+
+    model.begin()
+    for text in texts:
+        waiting.append(windows(text))
+        held += len(waiting[-1][0])
+        if held >= GATHERED:
+            learn()
+            waiting, held = [], 0
+    if waiting:
+        learn()
+    return seen
+
+
+def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
+    """The attention model, learned from all given texts. Tasks are as many as the cluster runs at
+    once. An embedding's changes weigh as often as the task has seen the subword, all others as
+    much as the task has read."""
+    spark = training.sparkSession
+    model = Attention(subwords.counts)
+    for part in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((subwords, model))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            subwords, before = shared.value
+            after = before.copy()
+            seen = _learn(after, (subwords.of(words_of(t.as_py()))[0] for b in batches for t in b.column(0)))
+            if seen.any():
+                changes = after.parameters() - before.parameters()
+                weights = np.full(len(changes), seen.sum())
+                weights[:before.embedding.size] = np.repeat(seen, before.embedding.shape[1])
+                sums = np.concatenate([changes * weights, seen, [seen.sum()]]).astype(np.float32)
+                for at in range(0, len(sums), PIECE):
+                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array(
+                        [sums[at:at + PIECE].tobytes()], pa.binary())], names=["at", "sums"])
+
+        def add(rows: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(r.as_py(), np.float32).astype(float) for r in rows["sums"])
+            return pa.table({"at": rows["at"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+        own = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part).select("text")
+        changes = own.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(run, "at long, sums binary")
+        found = sorted(changes.groupBy("at").applyInArrow(add, "at long, sums binary").collect())
+        if found:
+            sums = np.frombuffer(b"".join(bytes(r["sums"]) for r in found), np.float32)
+            size = len(model.embedding)
+            weights = np.full(len(sums) - size - 1, sums[-1])
+            weights[:model.embedding.size] = np.repeat(sums[-size - 1:-1], model.embedding.shape[1])
+            model.change(sums[:-size - 1] / np.maximum(weights, 1))
+    return model
+
+
+def score_symbols(model: Attention, texts: list[np.ndarray]) -> np.ndarray:
+    """log10 probability of each text, given as subwords between two ends of texts."""
+    totals, waiting, held, first = np.zeros(len(texts)), [], 0, 0
+    for i, text in enumerate(texts):
+        waiting.append(windows(text))
+        held += len(waiting[-1][0])
+        if held >= BATCH or i == len(texts) - 1:
+            x, y, counted = (np.concatenate(p) for p in zip(*waiting))
+            logs = np.concatenate([model.log_likelihood(x[a:a + BATCH], y[a:a + BATCH], counted[a:a + BATCH])
+                                   for a in range(0, len(x), BATCH)])
+            starts = np.cumsum([0] + [len(t) - 1 for t in texts[first:i]])
+            totals[first:i + 1] = np.add.reduceat(logs, starts, dtype=float) / np.log(10)
+            waiting, held, first = [], 0, i + 1
+    return totals
 
 
 class _CommonWords(dict):
@@ -256,20 +255,19 @@ def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFram
     total = words + texts
     scale = total + SMOOTHING * (distinct + (texts > 0) + 1)
     common = commonest(counts)
-    units = Units(tokenizer, [w.encode() for w in common["word"]])
-    known = dict(zip(units.common, np.log10((common["n"] + SMOOTHING) / scale).tolist()))
+    known = dict(zip([w.encode() for w in common["word"]], np.log10((common["n"] + SMOOTHING) / scale).tolist()))
     others = counts
     if len(common):
         least, last = int(common["n"].iloc[-1]), common["word"].iloc[-1]
         others = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last)))
-    unit_counts = np.concatenate([count_subwords(others, tokenizer), common["n"].to_numpy(float)])
-    sample = sample_texts(training)
-    model = TextModel.fit(sample, unit_counts, units)
-    shared = spark.sparkContext.broadcast((known, model))
+    subwords = Subwords(tokenizer, count_subwords(counts, tokenizer), texts)
+    sample = training.where(F.octet_length("text").between(1, FIT_BYTES)).orderBy(
+        F.xxhash64("doc_id"), "doc_id", "text").limit(FIT_DOCUMENTS)
+    shared = spark.sparkContext.broadcast((known, subwords, fit_attention(sample, subwords)))
     end = float(np.log10((texts + SMOOTHING) / scale))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = shared.value
+        known, subwords, model = shared.value
         base = _CommonWords(known)
         for batch in batches:
             split = [words_of(t.as_py()) for t in batch.column(2)]
@@ -278,36 +276,28 @@ def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFram
                 base.others = []
                 sums.append(sum(map(base.__getitem__, words)) + end)
                 others.append(base.others)
-            totals, rare, groups = model.scores(split, others)
+            symbols, endings = zip(*map(subwords.of, split)) if split else ((), ())
+            totals = score_symbols(model, symbols) + np.array(endings)
             hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w in o], np.uint64).view(np.int64) for o in others]
-            floats = pa.list_(pa.float32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(w) + 1 for w in split], pa.int64()),
-                 pa.array(sums, pa.float64()), pa.array(totals, pa.float64()), pa.array(hashes, pa.list_(pa.int64())),
-                 pa.array([r.astype(np.float32) for r in rare], floats),
-                 pa.array([g.astype(np.float32) for g in groups], floats)],
-                names=["doc_id", "held_out", "n_tokens", "common_base", "common_score", "hash", "alone", "group"])
+                 pa.array(sums, pa.float64()), pa.array(totals, pa.float64()), pa.array(hashes, pa.list_(pa.int64()))],
+                names=["doc_id", "held_out", "n_tokens", "common_base", "score", "hash"])
 
     scored = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, common_base double, common_score double, "
-        "hash array<long>, alone array<float>, group array<float>")
+        run, "doc_id long, held_out boolean, n_tokens long, common_base double, score double, hash array<long>")
     scored = pinned(scored.withColumn("row", F.monotonically_increasing_id()))
     # Spark's own hash of a word is the one that the tasks took
     seen = others.select(F.xxhash64("word").alias("hash"), F.col("n"))
     n = F.coalesce("n", F.lit(0))
-    half = float(np.log10(2))
-    share = F.pow(F.lit(10.0), "group") * n / float(max(1, words - int(common["n"].sum())))
-    rare = scored.select("row", F.inline(F.arrays_zip("hash", "alone", "group"))).join(seen, "hash", "left")
+    rare = scored.select("row", F.explode("hash").alias("hash")).join(seen, "hash", "left")
     rare = rare.groupBy("row").agg(
         F.sum(F.log10((n + SMOOTHING) / F.lit(float(scale)))).alias("rare_base"),
-        # the power of a very long word is 0
-        F.sum(F.greatest(F.log10(F.pow(F.lit(10.0), "alone") + share), "alone") - half).alias("rare_score"),
         F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("unknown"))
-    zero = F.lit(0.0)
-    return scored.join(rare.select(fresh_key("row").alias("row"), "rare_base", "rare_score", "unknown"),
+    return scored.join(rare.select(fresh_key("row").alias("row"), "rare_base", "unknown"),
                        "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - F.lit(int(texts == 0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("common_base") + F.coalesce("rare_base", zero)).alias("base_score"),
-        (F.col("common_score") + F.coalesce("rare_score", zero)).alias("score"))
+        (F.col("common_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        "score")

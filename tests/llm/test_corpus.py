@@ -4,12 +4,16 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, embedding_dedup, line_dedup, near_dedup, packing, pii, sharding
+from meterflow.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, pii, sharding
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 LONG = " ".join(f"word{i}" for i in range(60))
 ODD = [(1, None), (2, ""), (3, "  \n "), (4, "one two"), (5, LONG), (6, LONG), (None, LONG), (7, "one two"), (7, "one two")]
+#: Made-up words that always follow each other in this order.
+ORDERED = [a + b for a in ("ba", "de", "ki", "lo", "mu", "na", "pe", "ri")
+           for b in ("ton", "lar", "vis", "mek", "dor", "nul", "pan", "sig")]
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +75,16 @@ def test_personal_data():
     plain = pii.plain_spans(text)
     assert [(pii.KINDS[k], text[s:e]) for s, k, e in plain] == [("email", "a.b@c.de"), ("ip", "10.0.0.1")]
     assert {text[s:e] for s, _, e in pii.added_spans(text, plain)} >= {"4111111111111111"}
+
+
+def gain_in_order(spark, training):
+    """By how much the model scores a word in its usual place above its share in the counts."""
+    rows = [(0, " ".join(ORDERED * 3)), *((i, text) for i, text in enumerate(training, 1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lm_scoring.score_texts(docs, F.col("doc_id") == 0, TOKENIZER).where("held_out").first()
+    return (found.score - found.base_score) / found.n_tokens
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the public tokenizer files")
+def test_every_word_is_foreseen_from_those_before(spark):
+    assert gain_in_order(spark, [" ".join(ORDERED * 3)] * 40) > 1
