@@ -1,8 +1,8 @@
 """Probability of texts under a language model of subwords.
 
 A causal self-attention model predicts every subword of a text, and its end, from the subwords
-before it. It learns from a sample of the training texts: every task takes steps on its own
-texts, and the changes are averaged. Counts over the whole corpus give each subword's share without context,
+before it. It learns from all training texts: every task takes steps on its own texts, and the
+changes are averaged. Counts over the whole corpus give each subword's share without context,
 from which the model starts, and how often it ends a word. A plain word-count score is returned
 beside it.
 """
@@ -23,8 +23,6 @@ from meterflow.llm.attention import Attention, windows
 from meterflow.llm.common import fresh_key, pinned
 from meterflow.llm.packing import word_ids
 
-#: Documents that the attention model learns from at most, and their size in bytes at most.
-FIT_DOCUMENTS, FIT_BYTES = 1500, 50_000
 #: Commonest words, whose counts every task holds.
 COMMON_WORDS = 1 << 16
 COUNTED_WORDS = 500_000
@@ -174,7 +172,7 @@ def _learn(model: Attention, texts: Iterator[np.ndarray]) -> np.ndarray:
 
 
 def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
-    """The attention model, learned from all given texts. Tasks are as many as the cluster runs at
+    """The attention model, learned from every text. Tasks are as many as the cluster runs at
     once. An embedding's changes weigh as often as the task has seen the subword, all others as
     much as the task has read."""
     spark = training.sparkSession
@@ -261,9 +259,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFram
         least, last = int(common["n"].iloc[-1]), common["word"].iloc[-1]
         others = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last)))
     subwords = Subwords(tokenizer, count_subwords(counts, tokenizer), texts)
-    sample = training.where(F.octet_length("text").between(1, FIT_BYTES)).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "text").limit(FIT_DOCUMENTS)
-    shared = spark.sparkContext.broadcast((known, subwords, fit_attention(sample, subwords)))
+    shared = spark.sparkContext.broadcast((known, subwords, fit_attention(training, subwords)))
     end = float(np.log10((texts + SMOOTHING) / scale))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,3 +88,8 @@ def gain_in_order(spark, training):
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the public tokenizer files")
 def test_every_word_is_foreseen_from_those_before(spark):
     assert gain_in_order(spark, [" ".join(ORDERED * 3)] * 40) > 1
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the public tokenizer files")
+def test_long_texts_are_learned_from(spark):
+    assert gain_in_order(spark, [" ".join(ORDERED * 150)]) > 1
