@@ -37,6 +37,10 @@ PROPOSALS = {
     "phone abroad": re.compile(r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[\x20.-]?[0-9]{3,4}){2}(?!\w)"),
     "phone": re.compile(r"(?<![\w.+-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]{1,2}[0-9]{2,5}){1,4}(?!\w)"),
 }
+#: What every text with a span of the e-mail pattern holds.
+AT = re.compile(r"@|\bat\b", re.I)
+#: Words that stand before "at" and a site's name, rather than being the name in an address.
+NO_NAME = re.compile(r"(?:look|see|shop|meet|read|visit|found|hosted|available|online|us|is|are|more|now|out|here) ", re.I)
 CONTEXT = (
     re.compile(r"phone|tel|call|fax|mobile|cell|whatsapp|dial", re.I),
     re.compile(r"card|visa|credit|debit|account|payment", re.I),
@@ -84,8 +88,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 def proposed_spans(text: str) -> Iterator[tuple[int, int, int]]:
     """Spans that may hold personal data in other forms; they may overlap."""
-    lowered = text.lower() if "at" in text or "AT" in text else ""
-    if any(x in lowered for x in (" dot ", "(at)", "[at]", "(dot)", "[dot]")):
+    if AT.search(text):
         yield from ((m.start(), 0, m.end()) for m in PROPOSALS["email"].finditer(text))
     if re.search("[0-9]", text):
         for name, pattern in PROPOSALS.items():
@@ -102,7 +105,8 @@ def span_features(text: str, start: int, kind: int, end: int) -> np.ndarray:
     return np.array([kind, len(span), len(digits), len(groups), max(groups), min(groups), groups[-1],
                      luhn(digits), digits[:1] in ("3", "4", "5", "6"), "(" in span, span.count("."),
                      span.count("-"), span.count(":"), span.count("/"), span.count(" "),
-                     len(set(groups)), digits[:2] in ("19", "20"), *[bool(c.search(before)) for c in CONTEXT]],
+                     len(set(groups)), digits[:2] in ("19", "20"), bool(NO_NAME.match(span)),
+                     *[bool(c.search(before)) for c in CONTEXT]],
                     dtype=float)
 
 
@@ -119,8 +123,12 @@ def _made_up_spans(rng: np.random.Generator) -> tuple[str, int, int, int, int]:
     cue = pick("phone ", "call me on ", "card ", "mail ", "contact ", "server ", "", "", "", "and ")
     trap = pick("order ", "version ", "invoice no. ", "pages ", "ISBN ", "total $", "build ", "date ", "")
     if kind == 0:
-        at, dot = (pick(" at ", "(at)", " [at] ", " (at) "), pick(" dot ", "(dot)", "[dot]", ".")) if real else (" at ", ". ")
-        span = f"{name}{at}{host}{dot}{pick('com', 'org', 'net', 'de')}" if real else f"look{at}{host}{dot}Then"
+        end = pick("com", "org", "net", "de")
+        if real:
+            span = name + pick(" at ", "(at)", " [at] ", " (at) ", " @ ") + host + pick(" dot ", "(dot)", "[dot]", ".") + end
+        else:
+            word = pick("look", "see", "shop", "read", "found", "hosted", "available", "online", "us", "more")
+            span = word + pick(" at ", " at ", " @ ") + host + pick(". Then", f".{end}")
     elif kind == 1:
         span = (":".join(format(int(x), "x") for x in rng.integers(4096, 65536, 8)) if rng.integers(2) else
                 pick("[.]", "(.)").join(map(str, rng.integers(1, 256, 4)))) if real else ":".join(number(2, 2, 2))

@@ -77,6 +77,17 @@ def test_personal_data():
     assert {text[s:e] for s, _, e in pii.added_spans(text, plain)} >= {"4111111111111111"}
 
 
+@pytest.mark.parametrize("after", ["", " and a dot there"])
+def test_written_out_addresses(after):
+    def found(text):
+        return {text[s:e] for s, _, e in pii.added_spans(text, pii.plain_spans(text))}
+
+    # made up for the test
+    assert found("mail anna at example.com" + after) == {"anna at example.com"}
+    assert found("contact anna @ example.com" + after) == {"anna @ example.com"}
+    assert found("then look at example.com" + after) == set()
+
+
 def gain_in_order(spark, training):
     """By how much the model scores a word in its usual place above its share in the counts."""
     rows = [(0, " ".join(ORDERED * 3)), *((i, text) for i, text in enumerate(training, 1))]
