@@ -31,7 +31,7 @@ def _blocks(text: str) -> list[bytes]:
 
 def build_dictionary(texts: list[str]) -> bytes:
     """A dictionary of what the texts have in common; too few texts serve as they are."""
-    blocks = [b for t in texts for b in _blocks(t)[:20]]
+    blocks = [b for t in texts for b in _blocks(t)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except (zstandard.ZstdError, ValueError):

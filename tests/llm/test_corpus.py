@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, pii, sharding
+from meterflow.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, pii, quality, sharding
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -88,6 +88,12 @@ def test_written_out_addresses(after):
     assert found("then look at example.com" + after) == set()
 
 
+def test_dictionary_holds_what_comes_late_in_a_text():
+    # made-up junk at the end of long texts
+    texts = [" ".join(f"{i * 7919 % 10007}" for i in range(k, k + 3000)) + " buy cheap pills now" * 100 for k in range(0, 90000, 3000)]
+    assert b"cheap pills" in quality.build_dictionary(texts)
+
+
 def gain_in_order(spark, training):
     """By how much the model scores a word in its usual place above its share in the counts."""
     rows = [(0, " ".join(ORDERED * 3)), *((i, text) for i, text in enumerate(training, 1))]
