@@ -46,8 +46,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = decontamination.contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # ids may be null, and a join never matches these
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = decontamination.contaminated(keyed.select(F.col("_row").alias("doc_id"), "text"),
+                                         read_corpus_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

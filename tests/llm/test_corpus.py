@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterflow.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, pii, quality, sharding
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -62,6 +63,15 @@ def test_benchmark_item_in_document(spark, odd):
     assert found == {(5, 9), (6, 9), (None, 9)}
 
 
+def test_benchmark_documents_without_id_go(spark, tmp_path):
+    spark.createDataFrame([(9, " ".join(LONG.split()[10:40]))], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, LONG), (None, "one two"), (5, LONG), (6, "one two"), (None, None)],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_documents(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in left} == {(None, "one two"), (6, "one two"), (None, None)}
+
+
 def test_linked_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0]), (5, None), (6, [0.0, 0.0]),
             (7, [float("nan"), 1.0])]
