@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, pii, quality, sharding, toxicity
-from meterflow.llm.common import id_hash, read_corpus_table
+from meterflow.llm import (decontamination, embedding_dedup, line_dedup, lm_scoring, mixing, near_dedup, packing, pii,
+                           quality, ranked_search, sharding, toxicity, vector_codes)
+from meterflow.llm.common import id_hash, pinned, read_corpus_table
 
 SHARDS = 24
 
@@ -86,3 +88,27 @@ def score_text_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``held_out`` marks the others."""
     return lm_scoring.score_texts(read_corpus_table(spark, tables_dir, "documents"), id_hash() % 10 == 0,
                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix takes of every document, with sources weighing 1, 2 and 3 in turn and
+    none read more than three times."""
+    return mixing.mix_sources(read_corpus_table(spark, tables_dir, "documents"), mixing.word_count())
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An eight-byte code for every embedding, with its error, the error of all embeddings with
+    its label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = pinned(codes.withColumns({"_known": F.col("label").isNotNull(), "label": F.coalesce("label", F.lit(0))}))
+    # the totals' side is tiny or, with very many labels, splits evenly
+    totals = codes.groupBy("_known", "label").agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, ["_known", "label"]).select("vec_id", "code", "error", "label_error",
+                                                          F.lit(digest).alias("codebooks_sha256"))
+
+
+def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_corpus_table(spark, tables_dir, "documents"),
+                                          read_corpus_table(spark, tables_dir, "benchmark"))
