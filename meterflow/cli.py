@@ -5,7 +5,7 @@
 
 ``run`` evaluates one query over a folder of stored tables and writes its result as
 Parquet (or CSV with ``--format csv``), replacing earlier output. Queries are found by
-name among the public functions of ``meterflow.plans`` and ``meterflow.streaming.runs``
+name among the public functions of ``meterflow.plans`` and ``meterflow.streaming``
 that take ``(spark, tables_dir)``.
 """
 
@@ -18,7 +18,7 @@ import inspect
 PLAN_MODULES = ["meterflow.plans.windows", "meterflow.plans.feeds", "meterflow.plans.lateness",
                 "meterflow.plans.exports", "meterflow.plans.prepare", "meterflow.plans.results",
                 "meterflow.plans.devices", "meterflow.plans.transport", "meterflow.plans.models",
-                "meterflow.streaming.runs"]
+                "meterflow.streaming.runs", "meterflow.streaming.scenarios"]
 
 
 def named_queries() -> dict:

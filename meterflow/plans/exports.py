@@ -86,8 +86,14 @@ def export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of accepted exports whose date is null or not an ISO 8601 date-time."""
-    e = accepted_exports(spark, tables_dir)
-    return e.where(parse_iso_datetime("date").isNull())
+    prepare(spark)
+    return with_bad_date(read_exports(spark, tables_dir))
+
+
+def with_bad_date(exports: DataFrame) -> DataFrame:
+    """The raw export rows of accepted files whose date cannot be read, with ``user_id``."""
+    bad = exports.where(accepted_export("file_name") & parse_iso_datetime("date").isNull())
+    return bad.withColumn("user_id", user_id_from_file("file_name"))
 
 
 def export_window_average(spark: SparkSession, tables_dir: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.plans import devices, exports, lateness, prepare, results
 from meterflow.schemas import MERGED_COLUMNS
 from meterflow.sinks.feeds import FileTransport
+from meterflow.sources.files import read_raw_exports
 from meterflow.sources.tables import read_sd_lines
 from meterflow.sinks.files import (merge_keyed, write_household_csv, write_lines,
                                    write_partitioned_table)
@@ -26,18 +27,28 @@ def write_day_extract(spark: SparkSession, tables_dir: str, out: str) -> None:
 
 def run_prepare_chain(spark: SparkSession, tables_dir: str, out: str) -> None:
     """The whole preparation: day, merged and 20-minute folders; the 20-minute files
-    sit in one folder per household label, each with one header line."""
-    write_household_csv(prepare.day_extract(spark, tables_dir), f"{out}/day")
+    sit in one folder per household label, each with one header line. Rows set aside for a
+    bad date go to ``<out>/_quarantine``."""
+    write_day_extract(spark, tables_dir, out)
     write_household_csv(prepare.household_merge(spark, tables_dir), f"{out}/merged")
     chain = prepare.prepare_chain(spark, tables_dir).where(F.col("label").isNotNull())
     write_household_csv(chain.select("label", *MERGED_COLUMNS), f"{out}/twenty_minutes",
                         key="label", folder_key="label_dir")
 
 
-def write_export_ingest(spark: SparkSession, tables_dir: str, out: str) -> None:
+def write_folder_preparation(spark: SparkSession, folder: str, out: str) -> None:
+    """Prepare a folder of CSV exports: one merged CSV folder per household, and the rows
+    set aside for a bad date in ``<out>/quarantine``. A rerun replaces both."""
+    write_household_csv(prepare.prepare_export_folder(spark, folder), f"{out}/merged")
+    exports.with_bad_date(read_raw_exports(spark, folder)).write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def write_export_ingest(spark: SparkSession, tables_dir: str, out: str, quarantine: str | None = None) -> None:
     """Typed readings of every export day in a table partitioned by day; days present
-    in the input replace their earlier partitions."""
+    in the input replace their earlier partitions. The rows set aside for a bad date go to
+    ``quarantine``, by default ``_quarantine`` inside the table's folder."""
     write_partitioned_table(exports.export_ingest(spark, tables_dir), out, "day")
+    exports.export_quarantine(spark, tables_dir).write.mode("overwrite").parquet(quarantine or f"{out}/_quarantine")
 
 
 def publish_replay(spark: SparkSession, tables_dir: str, feeds: str) -> None:
@@ -54,7 +65,7 @@ def publish_device_lines(spark: SparkSession, tables_dir: str, feeds: str, repor
     sent = joined.where("sent").select(F.col("device_id").alias("topic"),
                                        F.struct("file_name", "line_no").alias("_order"),
                                        F.col("line").alias("value"))
-    FileTransport(feeds).publish(sent, order_col="_order")
+    FileTransport(feeds).publish(sent, "_order")
     joined.where(~F.col("sent")).select("device_id", "file_name", "line_no", "bytes") \
         .write.mode("overwrite").parquet(report)
 

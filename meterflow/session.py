@@ -119,7 +119,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     It is removed when the application ends; :func:`remove_run_dir` removes it earlier.
     """
     path = f"{checkpoint_root(spark)}/meterflow-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if (found := _file_system(spark, path)) is not None:
+    if (found := file_system(spark, path)) is not None:
         fs, folder = found
         fs.mkdirs(folder)
         fs.deleteOnExit(folder)
@@ -130,7 +130,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder that :func:`new_run_dir` made in this process, and no other."""
     if path in _run_dirs:
-        fs, folder = _file_system(spark, path)
+        fs, folder = file_system(spark, path)
         fs.delete(folder, True)
         _run_dirs.discard(path)
 
@@ -138,7 +138,7 @@ def remove_run_dir(spark: SparkSession, path: str) -> None:
 _run_dirs: set[str] = set()
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The cluster's own file system for a path, which need not be local to this machine."""
     sc = _context(spark)
     if sc is None:

@@ -1,12 +1,14 @@
 """Command-line entry points of the live jobs.
 
-    python -m meterflow.streaming.apps average --source DIR --output DIR \
-        [--window "4 minutes"] [--delay "0 seconds"] [--console] [--trigger "10 seconds"] [--once]
-
-The source is a folder of message files (seq, topic, arrived_at, value) or, with
-``--brokers``, the nine household feeds of a broker. Results go to ``<output>/results``
-(Parquet), ``<output>/lines`` (the text lines) and, with ``--quarantine``, the bad
-lines to ``<output>/quarantine``; the checkpoint defaults to ``<output>/checkpoint``.
+    python -m meterflow.streaming.apps live --source DIR --output DIR \
+        [--window "4 minutes"] [--delay "0 seconds"] [--console] [--trigger "601 seconds"] [--once]
+
+``live`` computes averages and peaks and keeps the bad lines, in one query; its tables are
+read with :func:`meterflow.streaming.live.live_tables`. ``average`` and ``peak`` compute one
+of the two, into ``<output>/results`` (Parquet) and ``<output>/lines`` (text), with
+``--quarantine`` also ``<output>/quarantine``. The source is a folder of message files (seq,
+topic, arrived_at, value) or, for ``live``, with ``--brokers`` the nine household feeds of a
+broker. The checkpoint defaults to ``<output>/checkpoint``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from meterflow.session import apply_settings
-from meterflow.streaming import jobs
+from meterflow.streaming import jobs, live
 from meterflow.streaming.sources import broker_message_stream, message_file_stream
 
 _UNITS_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}
@@ -32,14 +34,22 @@ def start_live_job(spark: SparkSession, kind: str, source: str, output: str,
                    window: str = "4 minutes", delay: str = "0 seconds",
                    checkpoint: str | None = None, brokers: str | None = None,
                    console: bool = False, once: bool = False, quarantine: bool = False,
-                   interval: str = "10 seconds"):
-    """Start the live ``average`` or ``peak`` job; returns the started queries."""
+                   interval: str = live.DEFAULT_INTERVAL):
+    """Start the ``live`` job, or the ``average`` or ``peak`` job alone; returns the started queries."""
     apply_settings(spark)
+    size = duration_ms(window)
+    if kind == "live":
+        order = live.FEED_ORDER if brokers else live.LOG_ORDER
+        stream = broker_message_stream(spark, brokers) if brokers else message_file_stream(spark, source)
+        return [live.start_live_results(
+            stream, live.live_tables(spark, output, order), checkpoint or f"{output}/checkpoint", order, size, delay,
+            console, {"availableNow": True} if once else {"processingTime": interval})]
+    if brokers:
+        raise ValueError("feeds of a broker are read by the live job")
 
     def messages():
-        return broker_message_stream(spark, brokers) if brokers else message_file_stream(spark, source)
+        return message_file_stream(spark, source)
 
-    size = duration_ms(window)
     build = jobs.average_stream if kind == "average" else jobs.peak_stream
     line = jobs.AVERAGE_LINE if kind == "average" else jobs.PEAK_LINE
     trigger = {"availableNow": True} if once else {"processingTime": interval}
@@ -55,7 +65,7 @@ def start_live_job(spark: SparkSession, kind: str, source: str, output: str,
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("kind", choices=["average", "peak"])
+    parser.add_argument("kind", choices=["live", "average", "peak"])
     parser.add_argument("--source", help="folder of message files")
     parser.add_argument("--brokers", help="broker bootstrap servers instead of a folder")
     parser.add_argument("--output", required=True)
@@ -63,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--window", default="4 minutes")
     parser.add_argument("--delay", default="0 seconds")
     parser.add_argument("--console", action="store_true", help="also print every result")
-    parser.add_argument("--trigger", default="10 seconds", help="time between two micro-batches")
+    parser.add_argument("--trigger", default=live.DEFAULT_INTERVAL, help="time between two micro-batches")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
     parser.add_argument("--quarantine", action="store_true", help="also write bad lines")
     args = parser.parse_args(argv)

@@ -9,7 +9,7 @@ from meterflow.plans import devices, exports, feeds, outputs, prepare
 from meterflow.schemas import MERGED_COLUMNS, READING_COLUMNS
 from meterflow.sinks.feeds import FileTransport
 from meterflow.sources import files
-from meterflow.streaming.jobs import print_row
+from meterflow.streaming.jobs import print_rows
 from meterflow.streaming.apps import duration_ms, start_live_job
 from tests.conftest import data_dir, rows_of
 
@@ -120,9 +120,9 @@ def test_live_job_entry_point(spark, capsys):
     assert results.count() == lines.count() > 0
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert rows_of(quarantine) == rows_of(feeds.parse_error_quarantine(spark, d).where("failed_at != 11"))
-    # the executors print; here only what one row looks like
-    print_row(results.limit(1).selectExpr("concat(household_key, ' made up')").first())
-    assert capsys.readouterr().out.endswith(" made up\n")
+    # the executors print; here only what a few blocks look like
+    print_rows([(f"made up {i}",) for i in range(5)], block=2)
+    assert capsys.readouterr().out.endswith("".join(f"made up {i}\n" for i in range(5)))
 
 
 def test_text_file_readers(spark):
