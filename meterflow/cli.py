@@ -18,7 +18,7 @@ import inspect
 PLAN_MODULES = ["meterflow.plans.windows", "meterflow.plans.feeds", "meterflow.plans.lateness",
                 "meterflow.plans.exports", "meterflow.plans.prepare", "meterflow.plans.results",
                 "meterflow.plans.devices", "meterflow.plans.transport", "meterflow.plans.models",
-                "meterflow.streaming.runs", "meterflow.streaming.scenarios"]
+                "meterflow.plans.reconcile", "meterflow.streaming.runs", "meterflow.streaming.scenarios"]
 
 
 def named_queries() -> dict:

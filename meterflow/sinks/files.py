@@ -26,7 +26,7 @@ def write_household_csv(df: DataFrame, folder: str, key: str = "user_id",
      .sortWithinPartitions(folder_key, order_col)
      .write.mode(mode).partitionBy(folder_key)
      .option("header", "true").option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSS")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(folder))
 
 

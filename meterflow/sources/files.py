@@ -49,7 +49,7 @@ def _empty_as_null(df: DataFrame) -> DataFrame:
 
 def read_household_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Prepared per-household CSV files with a header line, typed by ``schema``."""
-    return (spark.read.schema(schema).option("header", "true")
+    return (spark.read.schema(schema).options(**WHOLE_TEXT)
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSS]")
             .option("pathGlobFilter", CSV_GLOB).csv(folder))
 

@@ -8,6 +8,7 @@ import pytest
 from meterflow.plans import outputs, prepare
 from meterflow.sources import files
 from meterflow.schemas import MERGED_COLUMNS
+from tests.conftest import rows_of
 
 HEADER = ["whatever", "it", "says", "a", "b", "c", "d", "e"]
 #: Made-up household ids that are awkward in a file name.
@@ -15,6 +16,10 @@ IDS = ["u 1+x", "50%25 [b]", "zähler", " led"]
 NOTE = 'said "no", twice,\nthen left '
 
 
+WRITTEN = ("user_id string, date timestamp, ts_ms long, energy long, power long, power1 long, power2 long, power3 long, "
+           "number_of_people long, info_extra string, square_meters double, home_type string")
+
+
 @pytest.fixture
 def folder(tmp_path):
     rows = [["2019-12-24 00:00:01.000", 1577145601000, 5, 10, 3, 3, 4, NOTE], ["24/12/2019 00:03", 1, 1, 1, 1, 1, 1, ""],
@@ -50,8 +55,8 @@ def test_folder_preparation_writes_households_and_quarantine(spark, folder, tmp_
         outputs.write_folder_preparation(spark, folder, out)
     assert len([f for f in os.listdir(f"{out}/merged") if f.startswith("household=")]) == len(IDS)
     merged = prepare.prepare_export_folder(spark, folder).select(*MERGED_COLUMNS)
-    back = spark.read.options(**files.WHOLE_TEXT).option("recursiveFileLookup", "true").csv(f"{out}/merged")
-    assert back.count() == merged.count()
+    back = files.read_household_csv(spark, f"{out}/merged", spark.createDataFrame([], f"label string, {WRITTEN}").schema)
+    assert rows_of(back.drop("label").select(*MERGED_COLUMNS)) == rows_of(merged)
     aside = spark.read.parquet(f"{out}/quarantine")
     assert sorted((r.user_id, r.date) for r in aside.collect() if r.date) == sorted((u, "24/12/2019 00:03") for u in IDS)
     assert aside.count() == 2 * len(IDS)
