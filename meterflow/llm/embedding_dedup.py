@@ -3,7 +3,8 @@
 Distinct vectors are dealt into blocks of bounded size, and each block gets a cover tree: nested
 levels of nodes whose radii halve. Two blocks are compared level by level. A pair of nodes is
 dropped when its centres lie further apart than both covering radii and the threshold allow, and
-counted as a whole when every pair of its points must lie within the threshold.
+counted as a whole when every pair of its points must lie within the threshold. The first level,
+where nearly all pairs are dropped, is compared by one matrix product.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 from meterflow.llm.common import fresh_key, pinned
 from meterflow.llm.components import connected_components
 
-BLOCK = 2048
+BLOCK = 8192
 RADII = (1.0, 0.5, 0.25, 0.125)
 CHUNK = 1 << 17
+ROWS = 1024
 MARGIN = 1e-7
+#: Rounding error of a product in single precision, with room to spare.
+SINGLE_MARGIN = 1e-4
 
 
 class CoverTree:
@@ -37,7 +41,9 @@ class CoverTree:
             runs, begins, at = [], [], 0
             for a, b in zip(starts, [*starts[1:], len(points)]):
                 members = order[a:b]
-                near = 2 - 2 * (points[members] @ points[members].T) <= radius ** 2
+                near = np.empty((len(members), len(members)), dtype=bool)
+                for i in range(0, len(members), ROWS):
+                    near[i:i + ROWS] = points[members[i:i + ROWS]] @ points[members].T >= 1 - radius ** 2 / 2
                 np.fill_diagonal(near, True)
                 left = np.ones(len(members), dtype=bool)
                 centre = 0
@@ -79,11 +85,28 @@ class CoverTree:
         return begin[nodes], np.diff([*begin, len(self.starts[level + 1])])[nodes]
 
 
+def _open_pairs(a: CoverTree, b: CoverTree, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of first-level nodes that may hold points within ``reach`` of each other.
+
+    Centres u and v with radii r and s are too far apart if |u - v| > t + s, where t = reach + r.
+    As both have length 1, that is u.v + t * s + t**2 / 2 + s**2 / 2 < 1: a product of longer vectors."""
+    def side(tree: CoverTree) -> tuple[np.ndarray, np.ndarray]:
+        return tree.points[tree.starts[1]], tree.radii[1][:, None]
+
+    (u, r), (v, s) = side(a), side(b)
+    t, one = r + reach, np.ones(1)
+    left = np.hstack([u, t, t ** 2 / 2, np.broadcast_to(one, t.shape)]).astype(np.float32)
+    right = np.hstack([v, s, np.broadcast_to(one, s.shape), s ** 2 / 2]).astype(np.float32).T
+    for start in range(0, len(left), ROWS):
+        x, y = np.nonzero(left[start:start + ROWS] @ right >= 1 - SINGLE_MARGIN)
+        yield x + start, y
+
+
 def linked_pairs(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Node pairs all of whose points are linked: (level, nodes of a, nodes of b). Together they
     hold every pair of points with at least that cosine once, and no other."""
     reach = np.sqrt(2 - 2 * cosine)
-    waiting = [(0, np.array([0]), np.array([0]))]
+    waiting = [(1, x, y) for x, y in _open_pairs(a, b, reach)]
     while waiting:
         level, x, y = waiting.pop()
         if len(x) > CHUNK:
