@@ -21,7 +21,8 @@ from meterflow.llm.common import fresh_key, pinned
 from meterflow.llm.components import connected_components
 
 BLOCK = 8192
-RADII = (1.0, 0.5, 0.25, 0.125)
+#: Tight enough that a node holds near copies only; chance neighbours would widen nodes until all are near each other.
+RADII = (0.5, 0.25, 0.125)
 CHUNK = 1 << 17
 ROWS = 1024
 MARGIN = 1e-7
