@@ -40,7 +40,7 @@ def _times(x: np.ndarray, by: np.ndarray) -> np.ndarray:
 def _softmax(x: np.ndarray) -> np.ndarray:
     x -= x.max(axis=-1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    x /= _times(x, np.ones((x.shape[-1], 1), x.dtype)) if x.ndim == 3 else x @ np.ones((x.shape[-1], 1), x.dtype)
     return x
 
 

@@ -1,10 +1,9 @@
 """Probability of texts under a language model of subwords.
 
-A causal self-attention model predicts every subword of a text, and its end, from the subwords
-before it. It learns from all training texts: every task takes steps on its own texts, and the
-changes are averaged. Counts over the whole corpus give each subword's share without context,
-from which the model starts, and how often it ends a word. A plain word-count score is returned
-beside it.
+A causal self-attention model predicts every subword of a text, whether it ends its word, and the
+text's end, from the subwords before it. It learns from all training texts: every task takes steps
+on its own texts, and the changes are averaged. Counts over the whole corpus give each subword's
+share without context, from which the model starts. A plain word-count score is returned beside it.
 """
 
 from __future__ import annotations
@@ -28,11 +27,14 @@ COMMON_WORDS = 1 << 16
 COUNTED_WORDS = 500_000
 #: Windows that are learned from in one step or scored at once, and those that are gathered and
 #: shuffled before.
-BATCH, GATHERED = 256, 1 << 16
+BATCH, GATHERED = 512, 1 << 16
 #: Steps that a task takes at least; with few texts it goes over them again.
-LEAST_STEPS = 400
+LEAST_STEPS = 200
 #: The texts are dealt to so many rounds; each starts from the average of the one before.
 ROUNDS = 2
+#: Texts that one task learns from in a round. It does not depend on the cluster, so neither does
+#: the model, and the loss of an executor repeats little work.
+TASK_TEXTS = 5000
 #: Numbers in one row of a task's changes.
 PIECE = 1 << 16
 SMOOTHING = 0.1
@@ -73,24 +75,30 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each subword occurs within and at the end of words, from the counts of these.
-    The vocabulary bounds the result. Its last two rows are for unknown words and ends of texts."""
-    size = word_ids(tokenizer).tokenizer.get_vocab_size() + 2
+    """How often each subword occurs within a word and at its end (two numbers each), from the
+    counts of words. The vocabulary bounds the result. The last two pairs are for unknown words
+    and ends of texts."""
+    size = 2 * (word_ids(tokenizer).tokenizer.get_vocab_size() + 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(2 * size, dtype=np.int64)
+        seen = np.zeros(size, dtype=np.int64)
         for batch in batches:
             ids, ends = _split(tokenizer, [w.encode() for w in batch.column(0).to_pylist()])
-            places = ids * 2
-            places[ends - 1] += 1
-            np.add.at(seen, places, np.repeat(batch.column(1).to_numpy(), np.diff(ends, prepend=0)))
+            np.add.at(seen, _with_ends(ids, ends), np.repeat(batch.column(1).to_numpy(), np.diff(ends, prepend=0)))
         some = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["place", "n"])
 
     found = words.select("word", "n").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n")).collect()
-    counts = np.zeros(2 * size)
+    counts = np.zeros(size)
     counts[[p for p, _ in found]] = [n for _, n in found]
-    return counts.reshape(-1, 2)
+    return counts
+
+
+def _with_ends(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Subword ids as symbols that also say whether the word ends there."""
+    symbols = ids * 2
+    symbols[ends - 1] += 1
+    return symbols
 
 
 def commonest(counts: DataFrame) -> pd.DataFrame:
@@ -106,39 +114,31 @@ def commonest(counts: DataFrame) -> pd.DataFrame:
 
 
 class Subwords:
-    """Turns texts into subwords, numbered from the commonest to the rarest."""
+    """Turns texts into symbols (see :func:`_with_ends`), numbered from the commonest to the rarest."""
 
     def __init__(self, tokenizer: str, counts: np.ndarray, texts: int):
         self.tokenizer = tokenizer
-        total = counts.sum(axis=1) + SMOOTHING
+        total = counts + SMOOTHING
         total[-1] += texts
         order = np.argsort(-total, kind="stable")
         self.counts, self.number = total[order], np.argsort(order).astype(np.uint32)
-        self.ending = np.log10((counts + SMOOTHING) / (counts.sum(axis=1, keepdims=True) + 2 * SMOOTHING))
         self._known: dict[bytes, bytes] = {}
-        self._endings: dict[bytes, float] = {}
 
     def __getstate__(self):
-        return self.__dict__ | {"_known": {}, "_endings": {}}
-
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, float]:
-        """The subwords of a text between two ends of texts, and the log10 probability that
-        words end where they do, given the subwords."""
-        new = list(set(words) - self._known.keys())
+        return self.__dict__ | {"_known": {}}
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """The symbols of a text between two ends of texts."""
+        known = self._known
+        if len(known) > COUNTED_WORDS:
+            known.clear()
+        new = [word for word in set(words) if word not in known]
         if new:
-            if len(self._known) > COUNTED_WORDS:
-                self._known.clear()
-                self._endings.clear()
-                new = list(set(words))
             ids, ends = _split(self.tokenizer, new)
-            starts, last = np.concatenate([[0], ends[:-1]]), np.zeros(len(ids), dtype=np.int64)
-            last[ends - 1] = 1
-            numbers = self.number[ids].tobytes()
-            self._known.update(zip(new, [numbers[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())]))
-            self._endings.update(zip(new, np.add.reduceat(self.ending[ids, last], starts).tolist()))
+            numbers = self.number[_with_ends(ids, ends)].tobytes()
+            known.update(zip(new, [numbers[4 * a:4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]))
         end = self.number[-1:].tobytes()
-        packed = end + b"".join(map(self._known.__getitem__, words)) + end
-        return np.frombuffer(packed, np.uint32), sum(map(self._endings.__getitem__, words))
+        return np.frombuffer(end + b"".join(map(known.__getitem__, words)) + end, np.uint32)
 
 
 def _learn(model: Attention, texts: Iterator[np.ndarray]) -> np.ndarray:
@@ -172,10 +172,10 @@ def _learn(model: Attention, texts: Iterator[np.ndarray]) -> np.ndarray:
 
 
 def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
-    """The attention model, learned from every text. Tasks are as many as the cluster runs at
-    once. An embedding's changes weigh as often as the task has seen the subword, all others as
-    much as the task has read."""
+    """The attention model, learned from every text. An embedding's changes weigh as often as the
+    task has seen the subword, all others as much as the task has read."""
     spark = training.sparkSession
+    tasks = training.count() // (ROUNDS * TASK_TEXTS) + 1
     model = Attention(subwords.counts)
     for part in range(ROUNDS):
         shared = spark.sparkContext.broadcast((subwords, model))
@@ -183,13 +183,15 @@ def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             subwords, before = shared.value
             after = before.copy()
-            seen = _learn(after, (subwords.of(words_of(t.as_py()))[0] for b in batches for t in b.column(0)))
+            seen = _learn(after, (subwords.of(words_of(t.as_py())) for b in batches for t in b.column(0)))
             if seen.any():
                 changes = after.parameters() - before.parameters()
                 weights = np.full(len(changes), seen.sum())
                 weights[:before.embedding.size] = np.repeat(seen, before.embedding.shape[1])
                 sums = np.concatenate([changes * weights, seen, [seen.sum()]]).astype(np.float32)
                 for at in range(0, len(sums), PIECE):
+                    if not sums[at:at + PIECE].any():  # subwords that no text here holds
+                        continue
                     yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array(
                         [sums[at:at + PIECE].tobytes()], pa.binary())], names=["at", "sums"])
 
@@ -197,12 +199,15 @@ def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
             total = sum(np.frombuffer(r.as_py(), np.float32).astype(float) for r in rows["sums"])
             return pa.table({"at": rows["at"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-        own = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part).select("text")
-        changes = own.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(run, "at long, sums binary")
-        found = sorted(changes.groupBy("at").applyInArrow(add, "at long, sums binary").collect())
+        own = training.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("order"))
+        own = own.where(F.pmod("order", F.lit(ROUNDS)) == part).repartition(tasks, F.col("order"))
+        changes = own.sortWithinPartitions("order").select("text").mapInArrow(run, "at long, sums binary")
+        found = changes.groupBy("at").applyInArrow(add, "at long, sums binary").collect()
         if found:
-            sums = np.frombuffer(b"".join(bytes(r["sums"]) for r in found), np.float32)
             size = len(model.embedding)
+            sums = np.zeros(len(model.parameters()) + size + 1, dtype=np.float32)
+            for at, piece in found:
+                sums[at:at + PIECE] = np.frombuffer(piece, np.float32)
             weights = np.full(len(sums) - size - 1, sums[-1])
             weights[:model.embedding.size] = np.repeat(sums[-size - 1:-1], model.embedding.shape[1])
             model.change(sums[:-size - 1] / np.maximum(weights, 1))
@@ -272,8 +277,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFram
                 base.others = []
                 sums.append(sum(map(base.__getitem__, words)) + end)
                 others.append(base.others)
-            symbols, endings = zip(*map(subwords.of, split)) if split else ((), ())
-            totals = score_symbols(model, symbols) + np.array(endings)
+            totals = score_symbols(model, list(map(subwords.of, split)))
             hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w in o], np.uint64).view(np.int64) for o in others]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(w) + 1 for w in split], pa.int64()),
