@@ -30,6 +30,15 @@ def default_buckets(df: DataFrame) -> int:
     return max(16, parts)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the cluster's checkpoint folder, for plans that read
+    it more than once: an expensive scan or parse below it then runs once."""
+    from meterflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
                       cuts_from: DataFrame | None = None) -> DataFrame:
     """Add ``_bucket``: a range bucket of ``order_col`` that never decreases with it.
@@ -101,30 +110,29 @@ def prefix_sum(df: DataFrame, value_col: str, order_col: str, by: list[str] | No
 
 def prefix_scan(df: DataFrame, outputs: dict[str, tuple[str, str]], order_col: str,
                 by: list[str] | None = None, inclusive: bool = False,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, is_stored: bool = False) -> DataFrame:
     """Running maxima or sums over the rows before each row (``inclusive``: up to and
     including it) in ``order_col`` order within each ``by`` key. ``outputs`` maps an
     output column to ``("max" | "sum", value column)``.
 
     When ``df`` already has a ``_bucket`` column from :func:`with_range_bucket` on the
     same order (for example cut on a raw column before an expensive parse), it is used
-    as is and kept.
+    as is and kept. The rows are read twice, for the bucket totals and for the scan, so
+    they are :func:`stored` first; ``is_stored`` says that they already are.
     """
     by = list(by or [])
     keep_bucket = BUCKET in df.columns
     b = df if keep_bucket else with_range_bucket(df, order_col, buckets)
+    b = b if is_stored else stored(b)
     names = list(outputs)
     agg = {"max": F.max, "sum": F.sum}
-    # one hash exchange on (key, bucket) feeds the bucket totals, the join and the
-    # window, so the input is read and its expressions evaluated once
-    shuffled = b.repartition(*by, BUCKET)
-    per_bucket = shuffled.groupBy(*by, BUCKET).agg(
+    per_bucket = b.groupBy(*by, BUCKET).agg(
         *[agg[outputs[o][0]](outputs[o][1]).alias(f"_btot{i}") for i, o in enumerate(names)])
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         *by, BUCKET,
         *[agg[outputs[o][0]](f"_btot{i}").over(before).alias(f"_carry{i}") for i, o in enumerate(names)])
-    joined = shuffled.join(carried, on=[*by, BUCKET], how="left")
+    joined = b.join(carried, on=[*by, BUCKET], how="left")
     end = 0 if inclusive else -1
     inside = (Window.partitionBy(*by, BUCKET).orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, end))
@@ -166,15 +174,12 @@ def number_rows(df: DataFrame, order_cols: list[str], out: str = "position",
     no task holds more than one range. Rows equal in every column of ``by`` and the
     order are numbered in any order among themselves.
     """
-    from meterflow.session import checkpoint_root
-
     by = list(by or [])
-    checkpoint_root(df.sparkSession)
     n = partitions or default_buckets(df)
     ranged = (df.repartitionByRange(n, *by, *order_cols)
               .sortWithinPartitions(*by, *order_cols)
               .withColumn("_nr_mid", F.monotonically_increasing_id()))
-    pinned = ranged.checkpoint(eager=True)
+    pinned = stored(ranged)
     pid = F.shiftright(F.col("_nr_mid"), 33)
     local = pinned.withColumns({"_nr_pid": pid, "_nr_idx": F.col("_nr_mid") - F.shiftleft(pid, 33)})
     counts = local.groupBy("_nr_pid", *by).agg(F.count(F.lit(1)).alias("_nr_rows"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.ordered import prefix_sum, with_value_bucket
+from meterflow.operators.ordered import prefix_scan, stored, with_value_bucket
 
 
 def lower_quantiles(df: DataFrame, by: list[str], value_col: str,
@@ -22,10 +22,10 @@ def lower_quantiles(df: DataFrame, by: list[str], value_col: str,
     """One row per group with one column per name in ``percents`` (name -> percent,
     0 < percent <= 100), plus ``_count``, the number of non-null values."""
     values = df.where(F.col(value_col).isNotNull())
-    counted = values.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    counted = stored(values.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c")))
     totals = counted.groupBy(*by).agg(F.sum("_c").alias("_total"))
-    cum = prefix_sum(with_value_bucket(counted, value_col), "_c", value_col, by,
-                     inclusive=True, out="_cum")
+    cum = prefix_scan(with_value_bucket(counted, value_col), {"_cum": ("sum", "_c")}, value_col, by,
+                      inclusive=True, is_stored=True)
     cum = cum.join(totals, by)
     aggs = [F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * pct, F.col(value_col))).alias(name)
             for name, pct in percents.items()]

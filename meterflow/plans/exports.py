@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.keys import (WINDOW_MS, accepted_export, parse_iso_datetime,
                                       user_id_from_file, utc_day, utc_hour, window_start_ms)
-from meterflow.operators.ordered import previous_value, with_range_bucket
+from meterflow.operators.ordered import prefix_max, with_range_bucket
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import prepare
 from meterflow.schemas import EXPORTS
@@ -131,6 +131,13 @@ def _time_buckets(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFr
     return with_range_bucket(df, "ts_ms", cuts_from=read_exports(spark, tables_dir).select("ts_ms"))
 
 
+def _with_previous(spark: SparkSession, tables_dir: str, per_ts: DataFrame, value: str) -> DataFrame:
+    """Add ``_previous``: time and ``value`` of the household's latest earlier row. The largest
+    earlier (time, value) pair is just that, so no join is needed."""
+    pairs = per_ts.withColumn("_pair", F.struct("ts_ms", value))
+    return prefix_max(_time_buckets(spark, tables_dir, pairs), "_pair", "ts_ms", ["user_id"], out="_previous")
+
+
 def energy_counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points where a household's cumulative energy counter goes down.
 
@@ -143,13 +150,10 @@ def energy_counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ts_ms").isNotNull() & F.col("energy").isNotNull())
     per_ts = e.groupBy("user_id", "ts_ms").agg(F.min("energy").alias("energy"),
                                                F.max("energy").alias("_top"))
-    with_prev = previous_value(_time_buckets(spark, tables_dir, per_ts), "ts_ms", ["user_id"],
-                               out="prev_ts_ms")
-    prev = per_ts.select("user_id", F.col("ts_ms").alias("prev_ts_ms"),
-                         F.col("_top").alias("prev_energy"))
-    joined = with_prev.join(prev, ["user_id", "prev_ts_ms"])
-    return joined.where(F.col("energy") < F.col("prev_energy")).select(
-        "user_id", "ts_ms", "energy", "prev_ts_ms", "prev_energy")
+    steps = _with_previous(spark, tables_dir, per_ts, "_top")
+    return steps.where(F.col("energy") < F.col("_previous._top")).select(
+        "user_id", "ts_ms", "energy", F.col("_previous.ts_ms").alias("prev_ts_ms"),
+        F.col("_previous._top").alias("prev_energy"))
 
 
 def daily_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,10 +171,7 @@ def daily_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ts_ms").isNotNull() & F.col("energy").isNotNull())
     per_ts = e.groupBy("user_id", "ts_ms").agg(
         F.min("energy").alias("_lo"), F.max("energy").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    with_prev = previous_value(_time_buckets(spark, tables_dir, per_ts), "ts_ms", ["user_id"],
-                               out="_prev_ts")
-    prev = per_ts.select("user_id", F.col("ts_ms").alias("_prev_ts"), F.col("_hi").alias("_prev_hi"))
-    steps = with_prev.join(prev, ["user_id", "_prev_ts"], "left")
+    steps = _with_previous(spark, tables_dir, per_ts, "_hi").withColumn("_prev_hi", F.col("_previous._hi"))
     rise = F.when(F.col("_lo") >= F.col("_prev_hi"), F.col("_lo") - F.col("_prev_hi")).otherwise(0)
     used = F.coalesce(rise, F.lit(0)) + (F.col("_hi") - F.col("_lo"))
     return steps.groupBy("user_id", utc_day("ts_ms").alias("day")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import household_key, utc_day, window_start_ms
-from meterflow.operators.ordered import number_rows, previous_value, prefix_max, with_range_bucket
+from meterflow.operators.ordered import number_rows, prefix_max, previous_value, stored, with_range_bucket
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import (PARSED_MESSAGES_SQL, id_and_power_parsed, normalised_home_type,
                                     parsed_messages, prepare, timestamp_parsed)
@@ -134,9 +134,9 @@ def frequent_households(spark: SparkSession, tables_dir: str, share: float = 0.0
     so the result is exact at the cost of one small aggregate.
     """
     r = parsed_messages(spark, tables_dir, with_home_type=False)
-    pairs = r.groupBy("topic", household_key("user_id").alias("household_key")).agg(
-        F.count(F.lit(1)).alias("messages"))
-    totals = r.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    pairs = stored(r.groupBy("topic", household_key("user_id").alias("household_key")).agg(
+        F.count(F.lit(1)).alias("messages")))
+    totals = pairs.groupBy("topic").agg(F.sum("messages").alias("_total"))
     return (pairs.join(totals, "topic")
             .where(F.col("messages") >= F.col("_total") * share)
             .select("topic", "household_key", "messages"))

@@ -42,15 +42,14 @@ def watermark_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("seq", "topic", "ts_ms", prev.alias("prev_max_ts_ms"), status.alias("status"))
 
 
-def _late_marked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = parsed_messages(spark, tables_dir, with_home_type=False, keep=("seq", "topic", "value"),
-                        seq_buckets=True)
-    return mark_late(r)
+def _late_marked(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    r = parsed_messages(spark, tables_dir, with_home_type=False, keep=keep, seq_buckets=True)
+    return mark_late(r.select(*keep, "ts_ms", "power", "user_id", BUCKET))
 
 
 def late_row_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message that arrives after its window closed, kept instead of dropped."""
-    m = _late_marked(spark, tables_dir)
+    m = _late_marked(spark, tables_dir, ("seq", "topic", "value"))
     return m.where("late").select("seq", "topic", "household_key", "ts_ms", "window_start_ms",
                                   "watermark_ms", "value")
 

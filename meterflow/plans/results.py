@@ -88,12 +88,11 @@ def window_results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def average_peak_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Household windows with both an average and a peak: is the average <= the peak?"""
-    merged = window_results_upsert(spark, tables_dir)
-    avg = merged.where(F.col("kind") == "average").select(
-        "user_id", "window_start_ms", F.col("value").alias("avg_power"))
-    peak = merged.where(F.col("kind") == "peak").select(
-        "user_id", "window_start_ms", F.col("value").alias("peak_power"))
-    both = avg.join(peak, ["user_id", "window_start_ms"])
+    def value(kind: str) -> F.Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("value"))).alias(f"{'avg' if kind == 'average' else kind}_power")
+
+    pairs = window_results_upsert(spark, tables_dir).groupBy("user_id", "window_start_ms").agg(value("average"), value("peak"))
+    both = pairs.where(F.col("avg_power").isNotNull() & F.col("peak_power").isNotNull())
     return both.withColumn("consistent", F.col("avg_power") <= F.col("peak_power"))
 
 

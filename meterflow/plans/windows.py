@@ -9,7 +9,7 @@ from meterflow.functions.formatting import (format_average_line, format_debug_te
                                             format_peak_line)
 from meterflow.functions.keys import millis_to_timestamp, window_end_ms, window_start_ms
 from meterflow.operators import windows as W
-from meterflow.operators.ordered import number_rows
+from meterflow.operators.ordered import number_rows, stored
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import PARSED_MESSAGES_SQL, parsed_messages
 
@@ -113,7 +113,8 @@ def power_spike_windows(spark: SparkSession, tables_dir: str, factor: int = 3,
                         min_windows: int = 5) -> DataFrame:
     """Household windows whose peak is at least ``factor`` times the household's
     typical (lower median) window average."""
-    summary = window_power_summary(spark, tables_dir)
+    summary = stored(window_power_summary(spark, tables_dir).select(
+        "household_key", "window_start_ms", "avg_power", "peak_power"))
     levels = lower_quantiles(summary, ["household_key"], "avg_power", {"level": 50})
     levels = levels.where((F.col("_count") >= min_windows) & (F.col("level") > 0))
     return (summary.join(levels.select("household_key", "level"), "household_key")
