@@ -5,6 +5,8 @@ scores 1. Every passage of every document is a query, and all items above a thre
 retrieved. As in block-max WAND, the largest weight of each term, over the index and over
 blocks of items, bounds what a passage can reach, so most passages and blocks need no scoring.
 Retrieved items count when both their question and their answer (the last sentence) occur.
+Items are indexed by length, so that passages are as long as the items sought in them, and a
+term's rarity is that among all items.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.hashing import shingle_hashes, word_hashes
+from meterflow.llm.common import pinned
+from meterflow.llm.hashing import shingle_hashes
+# punctuation of the text around may stick to an item's words, so terms are compared without it
+from meterflow.llm.ranked_search import term_hashes
 
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 4
@@ -27,12 +32,33 @@ BOUNDS = 1 << 19
 INDEX_ITEMS, INDEX_BYTES = 20_000, 8 << 20
 
 
+class Rarity:
+    """How many items there are, their mean length, and in how many each term occurs."""
+
+    def __init__(self, items: int, mean: float, terms: np.ndarray, holders: np.ndarray):
+        order = np.argsort(terms)
+        self.items, self.mean, self.terms, self.holders = items, mean, terms[order], holders[order]
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        holders = self.holders[np.searchsorted(self.terms, terms)]
+        return np.log1p((self.items - holders + 0.5) / (holders + 0.5))
+
+
+def by_length(items: list[tuple[int, str]]) -> list[list[tuple[int, str]]]:
+    """Items grouped so that the longest of a group has at most twice the words of the shortest."""
+    groups: dict[int, list] = {}
+    for item, text in items:
+        if words := len(term_hashes(text)):
+            groups.setdefault(words.bit_length(), []).append((item, text))
+    return list(groups.values())
+
+
 class ItemIndex:
     """Inverted index over items; each posting is a term's share of its item's full score."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        texts = [(i, text, word_hashes(text)) for i, text in items]
-        texts = sorted(((i, t, w) for i, t, w in texts if len(w)), key=lambda x: (len(x[2]), x[0]))
+    def __init__(self, items: list[tuple[int, str]], rarity: Rarity):
+        texts = [(i, text, term_hashes(text)) for i, text in items]
+        texts = sorted(((i, t, w) for i, t, w in texts if len(w)), key=lambda x: (len(x[2]), str(x[0])))
         self.ids = [i for i, _, _ in texts]
         self.parts = [self._parts(t) for _, t, _ in texts]
         self.reach = max((len(w) for _, _, w in texts), default=0)
@@ -44,9 +70,8 @@ class ItemIndex:
             return
         count = np.concatenate([c for _, c in found])
         length = np.array([len(w) for _, _, w in texts])
-        df = np.bincount(term)
-        weight = np.log1p((len(texts) - df + 0.5) / (df + 0.5))[term] * count * (K1 + 1) / (
-            count + K1 * (1 - B + B * length[owner] / length.mean()))
+        weight = rarity.of(self.terms)[term] * count * (K1 + 1) / (
+            count + K1 * (1 - B + B * length[owner] / rarity.mean))
         weight = weight / np.bincount(owner, weight)[owner]
         order = np.lexsort((owner, term))
         self.owner, self.weight, term = owner[order], weight[order], term[order]
@@ -62,11 +87,11 @@ class ItemIndex:
 
     @staticmethod
     def _parts(text: str) -> list[np.ndarray]:
-        """The words of the question and of the answer (the last sentence, or the last eight
-        words where it is shorter); a single sentence is both."""
-        words = word_hashes(text)
-        last = len(word_hashes(re.split(r"(?<=[.!?])\s+", text.strip())[-1]))
-        return [words[:-last] if last < len(words) else words, words[-max(last, 8):]]
+        """The words of the question and of the answer (the last sentence); a single sentence is
+        both."""
+        words = term_hashes(text)
+        last = len(term_hashes(re.split(r"(?<=[.!?])\s+", text.strip())[-1])) or len(words)
+        return [words[:-last] if last < len(words) else words, words[-last:]]
 
     @staticmethod
     def _entries(start: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +134,7 @@ class ItemIndex:
 
 def overlap(part: np.ndarray, passage: np.ndarray, width: int = 5, loose: bool = False) -> float:
     """Share of a part's word shingles that occur in the passage; ``loose``: or of its words,
-    where that is more. Punctuation of the text around can stick to an item's last word, which
-    would break most shingles of a short answer."""
+    where that is more, as one changed word would break most shingles of a short answer."""
     width = min(width, len(part))
     if not width or len(passage) < width:
         return 0.0
@@ -124,36 +148,59 @@ def contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.6,
 
     One row per document and item found: doc_id, item_id, score, question_overlap and
     answer_overlap (shares of five-word shingles, or for answers of words, each at least
-    ``least_overlap``). Documents
-    without any item give no row, nor do null and empty texts on either side.
+    ``least_overlap``). Documents without any item give no row, nor do null and empty texts on
+    either side, nor empty tables. Repeated documents and items count each. Texts are read whole,
+    however long; other columns are not read.
     """
     spark = docs.sparkSession
     items = items.where(F.col("text").isNotNull()).select("item_id", "text")
     count, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = max(1, -(-count // (INDEX_ITEMS // 2)), -(-size // (INDEX_BYTES // 2)))
+    terms = pinned(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("int")).mapInArrow(
+        _item_terms, "part int, words long, term long"))
+    lengths = terms.where("term IS NULL").agg(F.count(F.lit(1)), F.avg("words")).first()
+    holders = terms.where("term IS NOT NULL").groupBy("term").agg(
+        F.count(F.lit(1)).alias("holders"), F.collect_set("part").alias("parts"))
     found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(ItemIndex(sorted(map(tuple, own.collect()), key=str)))
+        known = holders.where(F.array_contains("parts", part)).select("term", "holders").collect()
+        rarity = Rarity(lengths[0], lengths[1], np.array([t for t, _ in known], np.int64).view(np.uint64),
+                        np.array([n for _, n in known], np.int64))
+        groups = by_length(sorted(map(tuple, own.collect()), key=str))
+        indexes = spark.sparkContext.broadcast([ItemIndex(group, rarity) for group in groups])
         rows = docs.select("doc_id", "text").mapInArrow(
-            _search(index, least_score, least_overlap),
+            _search(indexes, least_score, least_overlap),
             "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
         found = rows if found is None else found.unionByName(rows)
     return found
 
 
-def _search(index, least_score: float, least_overlap: float):
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct terms, and one row without a term that has its number of words."""
+    for batch in batches:
+        for text, part in zip(batch.column(1), batch.column(2)):
+            words = term_hashes(text.as_py())
+            if len(words):
+                terms = [None, *np.unique(words).view(np.int64).tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part.as_py()] * len(terms), pa.int32()), pa.array([len(words)] * len(terms), pa.int64()),
+                     pa.array(terms, pa.int64())], names=["part", "words", "term"])
+
+
+def _search(indexes, least_score: float, least_overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = index.value
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                best = {}
-                for item, score, passage in own.retrieve(word_hashes(text.as_py()), least_score):
-                    question, answer = (overlap(p, passage, loose=i == 1) for i, p in enumerate(own.parts[item]))
-                    if min(question, answer) >= least_overlap:
-                        best[item] = max(best.get(item, (0, 0, 0)), (score, question, answer))
-                rows += [(doc_id, own.ids[i], *x) for i, x in best.items()]
+                words = term_hashes(text.as_py())
+                for own in indexes.value:
+                    best = {}
+                    for item, score, passage in own.retrieve(words, least_score):
+                        question, answer = (overlap(p, passage, loose=i == 1) for i, p in enumerate(own.parts[item]))
+                        if min(question, answer) >= least_overlap:
+                            best[item] = max(best.get(item, (0, 0, 0)), (score, question, answer))
+                    rows += [(doc_id, own.ids[i], *x) for i, x in best.items()]
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 3)],

@@ -44,14 +44,14 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete every run of whole lines, ``min_words`` words or longer, that occurs earlier in
     the corpus (order: doc_id, then position), in the same text or another.
 
-    Returns all columns, with ``text`` shortened and ``lines_dropped`` (int) added. Each
-    distinct line stays at least once. Shorter repeats, blank, empty and null texts are left
-    as they are. Rows equal in doc_id and text count as one document and are shortened alike;
-    null ids come first. An empty table stays empty.
+    Returns all columns, with ``text`` shortened and ``lines_dropped`` (int) added. The first copy
+    of a passage stays whole, also where a later one overlaps it. Shorter repeats, blank, empty and
+    null texts are left as they are. Rows equal in doc_id and text count as one document and are
+    shortened alike; null ids come first. Columns of any name pass through. The work grows in
+    proportion to a text's length. An empty table stays empty.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    lines = keyed.select("doc_id", F.col("_key").alias("key"),
-                         F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    lines = keyed.select("row.doc_id", "key", F.posexplode(F.split("row.text", "\n")).alias("line", "content"))
     lines = lines.select("doc_id", "key", "line", F.xxhash64("content").alias("hash"),
                          F.regexp_count("content", F.lit(BLANK_RUN_WORDS)).cast("long").alias("words"))
     lines = pinned(lines.where("words > 0").repartition("key").dropDuplicates(["key", "line"]))
@@ -62,21 +62,24 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     matched = pinned(windows.join(repeated, "fingerprint", "left_semi")
                      .withColumn("at", F.struct("doc_id", "key", "first_line"))
                      .select("content1", "content2", "at", "last_line"))
-    first = matched.groupBy("content1", "content2").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    first = first.where("first < last").select(fresh_key("content1").alias("content1"),
-                                               fresh_key("content2").alias("content2"), "first")
-    later = matched.join(first, ["content1", "content2"]).where("at > first")
-    drops = later.select(F.col("at.key").alias("_key"), F.explode(F.sequence("at.first_line", "last_line")).alias("l"))
-    drops = drops.groupBy("_key").agg(F.sort_array(F.collect_set("l")).alias("_drop"))
-    drops = drops.select(fresh_key("_key").alias("_key"), "_drop")
+    first = matched.groupBy("content1", "content2").agg(
+        F.min(F.struct("at", "last_line")).alias("first"), F.max("at").alias("last"))
+    first = first.where("first.at < last").select(fresh_key("content1").alias("content1"),
+                                                  fresh_key("content2").alias("content2"), "first")
+    later = matched.join(first, ["content1", "content2"]).where("at > first.at")
+    # a copy that overlaps the first one starts behind it
+    begin = F.when(F.col("at.key") == F.col("first.at.key"), F.greatest("at.first_line", F.col("first.last_line") + 1)).otherwise(
+        F.col("at.first_line"))
+    later = later.withColumn("begin", begin).where("begin <= last_line")
+    drops = later.select(F.col("at.key").alias("key"), F.explode(F.sequence("begin", "last_line")).alias("l"))
+    drops = drops.groupBy("key").agg(F.sort_array(F.collect_set("l")).alias("drop"))
+    drops = drops.select(fresh_key("key").alias("key"), "drop")
 
     # what stays lies between the dropped lines
     kept = F.expr("""array_join(flatten(zip_with(
-        concat(array(0), transform(_drop, d -> d + 1)),
-        concat(_drop, array(size(split(text, '\\n')))),
-        (a, b) -> slice(split(text, '\\n'), a + 1, b - a))), '\\n')""")
-    return (keyed.join(drops, "_key", "left")
-            .withColumns({"text": F.when(F.col("_drop").isNull(), F.col("text")).otherwise(kept),
-                          "lines_dropped": F.coalesce(F.size("_drop"), F.lit(0))})
-            .withColumn("lines_dropped", F.greatest("lines_dropped", F.lit(0)))
-            .select(*[c for c in docs.columns if c != "lines_dropped"], "lines_dropped"))
+        concat(array(0), transform(drop, d -> d + 1)), concat(drop, array(size(lines))),
+        (a, b) -> slice(lines, a + 1, b - a))), '\\n')""")
+    cut = keyed.join(drops, "key", "left").withColumn("lines", F.when(F.col("drop").isNotNull(), F.split("row.text", "\n")))
+    text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(kept)
+    return cut.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_dropped"],
+                      F.coalesce(F.array_size("drop"), F.lit(0)).alias("lines_dropped"))

@@ -61,8 +61,9 @@ class WordIds(dict):
 
     def ids(self, text: str | None) -> bytes:
         data = (text or "").encode()
-        # letters may be lower-cased first, except in the names of special tokens
-        data = data if b"<|" in data else data.lower()
+        # letters may be lower-cased first, except in the names of special tokens and before
+        # combining accents (bytes CC and CD), which join some small letters but not their capitals
+        data = data if any(mark in data for mark in (b"<|", b"\xcc", b"\xcd")) else data.lower()
         return b"".join(map(self.__getitem__, data.split()))
 
 

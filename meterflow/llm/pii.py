@@ -29,7 +29,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: another number that the strict patterns would take for a part of it.
 PROPOSALS = {
     "email": re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]|\bat\b|@) ?[A-Za-z0-9-]{1,63}"
-                        r"(?: ?(?:\(dot\)|\[dot\]|\bdot\b|\.) ?[A-Za-z0-9-]{2,63}){1,4}", re.I),
+                        r"(?:(?:\.| ?(?:\(dot\)|\[dot\]|\bdot\b) ?)[A-Za-z0-9-]{2,63}){1,4}", re.I),
     "ip": re.compile(r"(?<![\w:.])(?:[0-9a-f]{1,4}:{1,2}){2,7}[0-9a-f]{1,4}(?![\w:])"
                      r"|(?<![\w.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\))[0-9]{1,3}){3}(?!\w)", re.I),
     "card": re.compile(r"(?<![\w.+-])(?:[0-9][\x20./_-]{0,2}){11,18}[0-9](?!\w)"),
@@ -128,7 +128,7 @@ def _made_up_spans(rng: np.random.Generator) -> tuple[str, int, int, int, int]:
             span = name + pick(" at ", "(at)", " [at] ", " (at) ", " @ ") + host + pick(" dot ", "(dot)", "[dot]", ".") + end
         else:
             word = pick("look", "see", "shop", "read", "found", "hosted", "available", "online", "us", "more")
-            span = word + pick(" at ", " at ", " @ ") + host + pick(". Then", f".{end}")
+            span = word + pick(" at ", " at ", " @ ") + host + f".{end}"
     elif kind == 1:
         span = (":".join(format(int(x), "x") for x in rng.integers(4096, 65536, 8)) if rng.integers(2) else
                 pick("[.]", "(.)").join(map(str, rng.integers(1, 256, 4)))) if real else ":".join(number(2, 2, 2))
@@ -169,16 +169,20 @@ def span_model(examples: int = 3000, precision: float = 0.98) -> tuple[BoostedTr
 def added_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Proposed spans that the model accepts and that overlap neither a plain span nor a
     likelier or longer accepted one."""
+    taken = np.zeros(len(text), dtype=bool)
+    for start, _, end in plain:
+        taken[start:end] = True
     accepted = []
     for start, kind, end in proposed_spans(text):
-        if not any(s < end and start < e for s, _, e in plain):
+        if not taken[start:end].any():
             model, thresholds = span_model()
             likely = model.probability(span_features(text, start, kind, end))
             if likely >= thresholds[kind]:
                 accepted.append((-round(likely, 1), start - end, start, kind, end))
     chosen: list[tuple[int, int, int]] = []
     for _, _, start, kind, end in sorted(accepted):
-        if not any(s < end and start < e for s, _, e in chosen):
+        if not taken[start:end].any():
+            taken[start:end] = True
             chosen.append((start, kind, end))
     return chosen
 
@@ -192,7 +196,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, the number of plain spans of each kind (n_email, n_ip, n_card, n_phone),
     base_sha256 (of the plain spans), spans (all of them as kind:start:end in code points, by
-    start) and n_added. Null and empty texts have no spans.
+    start) and n_added. Null and empty texts have no spans; repeated rows each give one, and very
+    long texts are read whole, in time proportional to their length. No documents give no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
