@@ -15,7 +15,8 @@ import numpy as np
 
 WINDOW, STRIDE = 32, 24
 LEAD = WINDOW - STRIDE
-_DISTANCE = np.arange(LEAD, WINDOW)[:, None] - np.arange(WINDOW)
+# rows are the positions looked at, columns those that look
+_DISTANCE = np.arange(LEAD, WINDOW) - np.arange(WINDOW)[:, None]
 _FUTURE = _DISTANCE < 0
 _DISTANCE = np.abs(_DISTANCE)
 
@@ -38,17 +39,18 @@ def _times(x: np.ndarray, by: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
+    """Shares down the columns, which numpy adds up several at a time; changes ``x``."""
+    x -= x.max(axis=-2, keepdims=True)
     np.exp(x, out=x)
-    x /= _times(x, np.ones((x.shape[-1], 1), x.dtype)) if x.ndim == 3 else x @ np.ones((x.shape[-1], 1), x.dtype)
+    x *= 1 / x.sum(axis=-2, keepdims=True)
     return x
 
 
 def _log_share(logits: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the softmax at one place of each row; changes ``logits``."""
-    logits -= logits.max(axis=1, keepdims=True)
-    chosen = logits[np.arange(len(of)), of]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+    """Natural logarithm of the softmax at one place of each column; changes ``logits``."""
+    logits -= logits.max(axis=0)
+    chosen = logits[of, np.arange(len(of))]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
 
 class Attention:
@@ -56,7 +58,7 @@ class Attention:
     symbol its share of these counts, whatever precedes it."""
 
     #: Parameters that steps change.
-    LEARNED = ("embedding", "symbols", "classes", "query", "key", "value", "own", "distance")
+    LEARNED = ("embedding", "symbols", "classes", "mix", "distance")
 
     def __init__(self, counts: np.ndarray, width: int = 16, seed: int = 3):
         rng = np.random.default_rng(seed)
@@ -71,33 +73,45 @@ class Attention:
         self.embedding = rng.normal(0, 0.5, (len(counts), width)).astype(np.float32)
         self.symbols = np.zeros((len(counts), width), dtype=np.float32)
         self.classes = np.zeros((len(whole), width), dtype=np.float32)
-        self.query, self.key, self.value = (rng.normal(0, 0.25, (width, width)).astype(np.float32) for _ in range(3))
-        self.own = np.eye(width, dtype=np.float32)
+        # from an embedding to its query, key and value, and to its own part of the state
+        self.mix = np.hstack([*(rng.normal(0, 0.25, (width, width)) for _ in range(3)), np.eye(width)]).astype(np.float32)
         self.distance = np.zeros(WINDOW, dtype=np.float32)
 
     def _states(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         seen = self.embedding[x]
-        query, key, value = _times(seen[:, LEAD:], self.query), _times(seen, self.key), _times(seen, self.value)
-        weights = query @ key.transpose(0, 2, 1)
+        query, key, value, own = np.split(_times(seen, self.mix), 4, axis=2)
+        query = query[:, LEAD:]
+        weights = key @ query.transpose(0, 2, 1)
         weights += np.where(_FUTURE, np.float32(-1e9), self.distance[_DISTANCE])
         weights = _softmax(weights)
-        return seen, query, key, value, weights, np.tanh(_times(seen[:, LEAD:], self.own) + weights @ value)
-
-    def _by_class(self, y: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For each class with several symbols: these, and the positions that one of them follows."""
-        of = self.of[y]
+        read = weights.transpose(0, 2, 1) @ value
+        return seen, query, key, value, weights, read, np.tanh(own[:, LEAD:] + read)
+
+    def _by_class(self, states: np.ndarray, y: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places that count, ordered by the class of what follows: the places, these symbols,
+        their classes, and the states as columns."""
+        at = np.flatnonzero(counted)
+        of = self.of[y.ravel()[at]]
         order = np.argsort(of, kind="stable")
-        ends = np.cumsum(np.bincount(of, minlength=len(self.classes)))
-        for c in np.flatnonzero((np.diff(ends, prepend=0) > 0) & (np.diff(self.edges) > 1)):
-            yield slice(self.edges[c], self.edges[c + 1]), order[ends[c - 1] if c else 0:ends[c]]
+        at = at[order]
+        return at, y.ravel()[at], of[order], np.ascontiguousarray(states.reshape(-1, states.shape[2])[at].T)
+
+    def _classes_of(self, of: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For each class with several symbols that occurs in the ordered ``of``: its symbols, and
+        where it stands there."""
+        ends = np.searchsorted(of, np.arange(len(self.classes) + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.edges) > 1)):
+            yield slice(self.edges[c], self.edges[c + 1]), slice(ends[c], ends[c + 1])
 
     def log_likelihood(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each symbol that counts, in order."""
-        state, y = self._states(x)[-1][counted], y[counted]
-        logs = _log_share(state @ self.classes.T + self.class_log, self.of[y])
-        for own, at in self._by_class(y):
-            logs[at] += _log_share(state[at] @ self.symbols[own].T + self.symbol_log[own], y[at] - own.start)
-        return logs
+        at, y, of, state = self._by_class(self._states(x)[-1], y, counted)
+        logs = _log_share(self.classes @ state + self.class_log[:, None], of)
+        for own, here in self._classes_of(of):
+            logs[here] += _log_share(self.symbols[own] @ state[:, here] + self.symbol_log[own, None], y[here] - own.start)
+        placed = np.zeros(counted.size, dtype=np.float32)
+        placed[at] = logs
+        return placed[counted.ravel()]
 
     def copy(self) -> Attention:
         """A model that can take steps of its own."""
@@ -126,33 +140,33 @@ class Attention:
 
     def step(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray, rate: float = 0.2) -> None:
         """One step of Adagrad on the windows."""
-        seen, query, key, value, weights, states = self._states(x)
-        state, y = states[counted], y[counted]
-        error = _softmax(state @ self.classes.T + self.class_log)
-        error[np.arange(len(y)), self.of[y]] -= 1
-        back = error @ self.classes
-        self._change("classes", slice(None), error.T @ state, rate)
-        for own, at in self._by_class(y):
-            here = state[at]
-            error = _softmax(here @ self.symbols[own].T + self.symbol_log[own])
-            error[np.arange(len(at)), y[at] - own.start] -= 1
-            back[at] += error @ self.symbols[own]
-            self._change("symbols", own, error.T @ here, rate)
+        seen, query, key, value, weights, read, states = self._states(x)
+        at, y, of, state = self._by_class(states, y, counted)
+        error = _softmax(self.classes @ state + self.class_log[:, None])
+        error[of, np.arange(len(of))] -= 1
+        back = self.classes.T @ error
+        self._change("classes", slice(None), error @ state.T, rate)
+        for own, here in self._classes_of(of):
+            error = _softmax(self.symbols[own] @ state[:, here] + self.symbol_log[own, None])
+            error[y[here] - own.start, np.arange(error.shape[1])] -= 1
+            back[:, here] += self.symbols[own].T @ error
+            self._change("symbols", own, error @ state[:, here].T, rate)
+        back *= 1 - state ** 2
         slope = np.zeros_like(states)
-        slope[counted] = back * (1 - state ** 2)
-        inner = slope @ value.transpose(0, 2, 1)
-        inner -= (weights * inner).sum(axis=2, keepdims=True)
+        width = slope.shape[2]
+        slope.reshape(-1, width)[at] = back.T
+        inner = value @ slope.transpose(0, 2, 1)
+        inner -= _times(slope * read, np.ones((width, 1), np.float32)).transpose(0, 2, 1)
         inner *= weights
-        to_query, to_key, to_value = inner @ key, inner.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ slope
-        to_seen = _times(to_key, self.key.T) + _times(to_value, self.value.T)
-        to_seen[:, LEAD:] += _times(to_query, self.query.T) + _times(slope, self.own.T)
-        width = seen.shape[2]
-        late, seen = seen[:, LEAD:].reshape(-1, width), seen.reshape(-1, width)
-        for name, read, to in (("query", late, to_query), ("key", seen, to_key), ("value", seen, to_value), ("own", late, slope)):
-            self._change(name, slice(None), read.T @ to.reshape(-1, width), rate)
+        to_mix = np.zeros((*x.shape, 4 * width), dtype=np.float32)
+        to_query, to_key, to_value, to_own = np.split(to_mix, 4, axis=2)
+        to_query[:, LEAD:], to_own[:, LEAD:] = inner.transpose(0, 2, 1) @ key, slope
+        to_key[...], to_value[...] = inner @ query, weights @ slope
+        to_seen = _times(to_mix, self.mix.T)
+        self._change("mix", slice(None), seen.reshape(-1, width).T @ to_mix.reshape(-1, 4 * width), rate)
         self._change("distance", slice(None), np.bincount(
             _DISTANCE.ravel(), inner.sum(axis=0).ravel(), WINDOW).astype(np.float32), rate)
-        order = np.argsort(x, axis=None, kind="stable")
+        order = np.argsort(x, axis=None)
         symbols = x.ravel()[order]
         first = np.flatnonzero(np.diff(symbols, prepend=-1))
         self._change("embedding", symbols[first], np.add.reduceat(to_seen.reshape(-1, width)[order], first), rate)
