@@ -54,7 +54,7 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
     source = (cuts_from.select(F.col(cuts_from.columns[0]).cast("double").alias("_o"))
               if cuts_from is not None else df.select(F.col(order_col).cast("double").alias("_o")))
     cuts = source.where(F.col("_o").isNotNull()).approxQuantile("_o", probs, 1.0 / (4 * n))
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    splits = [float("-inf")] + sorted(set(cuts) or {0.0}) + [float("inf")]
     staged = df.withColumn("_o", F.col(order_col).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_o", outputCol=BUCKET, handleInvalid="keep")
     return bucketizer.transform(staged).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_o")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.keys import (WINDOW_MS, accepted_export, parse_iso_datetime,
                                       user_id_from_file, utc_day, utc_hour, window_start_ms)
-from meterflow.operators.ordered import prefix_max, with_range_bucket
+from meterflow.operators.ordered import prefix_max, stored, with_range_bucket
 from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import prepare
 from meterflow.schemas import EXPORTS
@@ -180,6 +180,38 @@ def daily_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("_lo") < F.col("_prev_hi"), 1)).alias("resets"))
 
 
+def meter_plausibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters that contradict themselves.
+
+    Per household: the rise of its energy counter and the energy that its power readings add up
+    to, over all neighbouring readings between which the counter does not fall. ``fleet_ratio``
+    compares their quotient with the median household's, so neither unit matters: far from 1, the
+    counter or the power is wrong. ``phase_gap`` is the mean difference between the total power
+    and the sum of the three phases.
+    """
+    e = distinct_accepted_exports(spark, tables_dir).where(
+        F.col("ts_ms").isNotNull() & F.col("energy").isNotNull() & F.col("power").isNotNull())
+    gap = F.abs(F.col("power") - F.col("power1") - F.col("power2") - F.col("power3"))
+    # equal readings are neighbours that add nothing
+    readings = e.groupBy("user_id", "ts_ms", "energy", "power").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(gap).alias("_gaps"), F.sum(gap).alias("_gap"))
+    ordered = _time_buckets(spark, tables_dir, readings.withColumn("_row", F.struct("ts_ms", "energy", "power")))
+    steps = prefix_max(ordered, "_row", "_row", ["user_id"], out="_previous")
+    rise = F.col("energy") - F.col("_previous.energy")
+    drawn = F.greatest("power", F.lit(0)) + F.greatest(F.col("_previous.power"), F.lit(0))
+    hours = (F.col("ts_ms") - F.col("_previous.ts_ms")) / F.lit(3_600_000)
+    meters = stored(steps.groupBy("user_id").agg(
+        F.sum("_n").alias("readings"),
+        F.coalesce(F.sum(F.when(rise >= 0, rise)), F.lit(0)).alias("counter_use"),
+        F.coalesce(F.sum(F.when(rise >= 0, drawn / 2 * hours)), F.lit(0.0)).alias("power_use"),
+        (F.sum("_gap") / F.nullif(F.sum("_gaps"), F.lit(0))).alias("phase_gap"))
+        .withColumn("_quotient", F.col("counter_use") / F.nullif("power_use", F.lit(0.0))))
+    median = lower_quantiles(meters.withColumn("_all", F.lit(1)), ["_all"], "_quotient", {"_median": 50})
+    return meters.join(F.broadcast(median), F.lit(True), "left").select(  # a single row
+        "user_id", "readings", "counter_use", "power_use",
+        (F.col("_quotient") / F.nullif("_median", F.lit(0.0))).alias("fleet_ratio"), "phase_gap")
+
+
 def export_clock_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file, the typical offset in minutes between its wall-clock date text
     and its epoch timestamp (files kept in local time show a whole-hour offset)."""
@@ -267,6 +299,22 @@ ENERGY_COUNTER_RESETS_SQL = f"""WITH {_DISTINCT}, o AS (
   FROM acc WHERE ts_ms IS NOT NULL AND energy IS NOT NULL)
 SELECT DISTINCT user_id, ts_ms, energy, prev_ts_ms, prev_energy FROM o WHERE energy < prev_energy"""
 
+METER_PLAUSIBILITY_SQL = f"""WITH {_DISTINCT}, o AS (
+  SELECT *, lag(ts_ms) OVER w AS before_ms, lag(energy) OVER w AS energy_before, lag(power) OVER w AS power_before
+  FROM acc WHERE ts_ms IS NOT NULL AND energy IS NOT NULL AND power IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, energy, power)),
+m AS (
+  SELECT user_id, count(*) AS readings,
+         CAST(coalesce(sum(energy - energy_before) FILTER (WHERE energy >= energy_before), 0) AS BIGINT) AS counter_use,
+         coalesce(sum((greatest(power, 0) + greatest(power_before, 0)) / 2.0 * (ts_ms - before_ms) / 3600000.0)
+                  FILTER (WHERE energy >= energy_before), 0)::DOUBLE AS power_use,
+         avg(abs(power - power1 - power2 - power3)) AS phase_gap
+  FROM o GROUP BY user_id)
+SELECT user_id, readings, counter_use, power_use,
+       counter_use / nullif(power_use, 0) / nullif((SELECT quantile_disc(counter_use / nullif(power_use, 0), 0.5) FROM m), 0)
+         AS fleet_ratio, phase_gap
+FROM m"""
+
 EXPORT_CLOCK_OFFSET_SQL = f"""WITH {_ACCEPTED}, d AS (
   SELECT file_name, user_id, epoch_us({ISO_DATE_SQL}) // 1000 - ts_ms AS diff FROM accepted
   WHERE ({ISO_DATE_SQL}) IS NOT NULL AND ts_ms IS NOT NULL),

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import WINDOW_MS, household_key, window_end_ms, window_start_ms
-from meterflow.operators.ordered import BUCKET, prefix_max, prefix_max_many
+from meterflow.operators.ordered import BUCKET, prefix_max, prefix_max_many, stored
+from meterflow.operators.quantiles import lower_quantiles
 from meterflow.plans.common import PARSED_MESSAGES_SQL, parsed_messages
 
+#: Watermark delays to choose from: none, and 1, 2, 5 and 10 minutes.
+DELAYS_MS = (0, 60_000, 120_000, 300_000, 600_000)
+
 
 def mark_late(readings: DataFrame, by: list[str] | None = None, size_ms: int = WINDOW_MS) -> DataFrame:
     """Add ``watermark_ms`` (highest ts_ms of earlier rows of the same ``by`` group, in
@@ -80,6 +84,57 @@ def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("_sum div _cnt").alias("batch_avg_power"))
 
 
+def compare_delays(marked: DataFrame, delays_ms: tuple[int, ...] = DELAYS_MS, size_ms: int = WINDOW_MS) -> DataFrame:
+    """What each watermark delay costs and gains over the rows of :func:`mark_late` (with
+    ``arrived_at`` and ``power``).
+
+    One row per delay: ``dropped_rows``; ``wrong_windows``, the household windows whose average is
+    missing or differs without the dropped rows; and ``wait_ms``, the lower median time from a
+    window's end to the arrival of the reading that closes it (null when none closes). A reading
+    can close windows only if it raises the watermark past a window's end, so about one row per
+    window and delay takes part in the search for the closing reading.
+    """
+    marked = stored(marked)
+    end = window_end_ms("window_start_ms", size_ms)
+    kept = [F.coalesce(F.try_add(end, F.lit(d).cast("long")) > F.col("watermark_ms"), F.lit(True)) for d in delays_ms]
+    per_window = stored(marked.groupBy("household_key", "window_start_ms").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("power").alias("_sum"),
+        *[F.count(F.when(k, 1)).alias(f"_n{i}") for i, k in enumerate(kept)],
+        *[F.sum(F.when(k, F.col("power"))).alias(f"_sum{i}") for i, k in enumerate(kept)]))
+    costs = per_window.select(F.inline(F.array(*[F.struct(
+        F.lit(d).cast("long").alias("delay_ms"), (F.col("_n") - F.col(f"_n{i}")).alias("_dropped"),
+        F.coalesce(F.expr(f"_sum{i} div nullif(_n{i}, 0) <> _sum div _n"), F.lit(True)).alias("_wrong"))
+        for i, d in enumerate(delays_ms)]))).groupBy("delay_ms").agg(
+        F.sum("_dropped").alias("dropped_rows"), F.count(F.when(F.col("_wrong"), 1)).alias("wrong_windows"))
+
+    # windows and closing readings in one falling order of time, counted in windows
+    delay = F.explode(F.array(*[F.lit(d).cast("long") for d in delays_ms])).alias("delay_ms")
+    passed = {c: window_start_ms(F.try_subtract(F.col(c), F.col("delay_ms")), size_ms) for c in ("ts_ms", "watermark_ms")}
+    raising = marked.where(F.col("watermark_ms").isNull() | (F.col("ts_ms") > F.col("watermark_ms")))
+    raising = raising.select("ts_ms", "watermark_ms", "arrived_at", delay).select(
+        "delay_ms", passed["ts_ms"].alias("_to"), passed["watermark_ms"].alias("_from"), "arrived_at")
+    raising = raising.where(F.col("_to").isNotNull() & (F.col("_from").isNull() | (F.col("_to") > F.col("_from"))))
+    order = F.expr(f"-2 * (_to div {size_ms})")
+    closing = raising.select("delay_ms", order.alias("_order"), F.lit(None).cast("long").alias("_end"),
+                             F.struct(order.alias("at"), F.unix_millis("arrived_at").alias("arrived")).alias("_closing"))
+    ends = per_window.select(end.alias("_end")).where(F.col("_end").isNotNull()).distinct().select("_end", delay)
+    ends = ends.select("delay_ms", F.expr(f"1 - 2 * (_end div {size_ms})").alias("_order"), "_end",
+                       F.lit(None).cast("struct<at: bigint, arrived: bigint>").alias("_closing"))
+    closed = prefix_max(closing.unionByName(ends), "_closing", "_order", ["delay_ms"], inclusive=True, out="_by")
+    waits = closed.where(F.col("_end").isNotNull()).select("delay_ms", (F.col("_by.arrived") - F.col("_end")).alias("_wait"))
+    medians = lower_quantiles(waits, ["delay_ms"], "_wait", {"wait_ms": 50})
+
+    every = marked.sparkSession.range(1).select(delay)
+    return every.join(costs, "delay_ms", "left").join(medians, "delay_ms", "left").select(
+        "delay_ms", F.coalesce("dropped_rows", F.lit(0)).alias("dropped_rows"),
+        F.coalesce("wrong_windows", F.lit(0)).alias("wrong_windows"), "wait_ms")
+
+
+def watermark_delay_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings dropped, averages made wrong and time to a result, for each watermark delay."""
+    marked = _late_marked(spark, tables_dir, ("seq", "arrived_at"))
+    return compare_delays(marked.select("household_key", "window_start_ms", "ts_ms", "watermark_ms", "power", "arrived_at"))
+
 
 def subtask_watermarks(readings: DataFrame, parallelism: int = 8,
                        size_ms: int = WINDOW_MS) -> DataFrame:
@@ -152,6 +207,22 @@ SELECT household_key, window_start_ms, count(*) FILTER (WHERE is_late) AS late_r
        CAST(sum(power) // count(*) AS BIGINT) AS batch_avg_power
 FROM late GROUP BY 1, 2 HAVING count(*) FILTER (WHERE is_late) > 0"""
 
+WATERMARK_DELAY_TRADEOFF_SQL = f"""WITH {_PARSED}, {_MARKED}, delays AS (
+  SELECT CAST(unnest([{", ".join(map(str, DELAYS_MS))}]) AS BIGINT) AS delay_ms),
+flagged AS (SELECT *, coalesce(window_start_ms + 240000 + delay_ms <= watermark_ms, false) AS dropped FROM marked, delays),
+per_window AS (
+  SELECT delay_ms, household_key, window_start_ms, count(*) FILTER (WHERE dropped) AS lost,
+         sum(power) // count(*) AS whole, sum(power) FILTER (WHERE NOT dropped) // count(*) FILTER (WHERE NOT dropped) AS part
+  FROM flagged GROUP BY ALL),
+costs AS (SELECT delay_ms, sum(lost) AS dropped_rows, count(*) FILTER (WHERE part IS DISTINCT FROM whole) AS wrong_windows
+          FROM per_window GROUP BY 1),
+ends AS (SELECT DISTINCT window_start_ms + 240000 AS window_end FROM marked),
+closed AS (SELECT delay_ms, window_end, arg_min(arrived_at, seq) AS closed_at
+           FROM ends, delays, marked WHERE ts_ms >= window_end + delay_ms GROUP BY 1, 2),
+waits AS (SELECT delay_ms, quantile_disc(epoch_ms(closed_at) - window_end, 0.5) AS wait_ms FROM closed GROUP BY 1)
+SELECT delay_ms, CAST(coalesce(dropped_rows, 0) AS BIGINT) AS dropped_rows, coalesce(wrong_windows, 0) AS wrong_windows, wait_ms
+FROM delays LEFT JOIN costs USING (delay_ms) LEFT JOIN waits USING (delay_ms)"""
+
 
 def _subtask_sql(parallelism: int = 8) -> str:
     readers = ", ".join(
