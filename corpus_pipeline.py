@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import decontamination, line_dedup, near_dedup, packing, quality
-from meterflow.llm.common import prepare_session, read_corpus_table
+from meterflow.llm.common import pinned, prepare_session, read_corpus_table
 from meterflow.session import new_run_dir
 
 
@@ -38,10 +38,19 @@ def keep_first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near duplicates of documents with a smaller id."""
+    """Drop near duplicates of documents with a smaller id. Of rows that share an id one stays;
+    rows without id all stay."""
     prepare_session(spark)
-    dropped = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = near_dedup.near_duplicates(docs).where(F.col("doc_id").isNotNull())
+    found = pinned(found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1 or not kept"))
+    left = docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return left
+    same = docs.select(F.struct(*docs.columns).alias("row")).join(repeated, F.col("row.doc_id") == F.col("doc_id"), "left_semi")
+    # the least text, so that a repeated run keeps the same row
+    return left.unionByName(same.groupBy("row.doc_id").agg(F.min_by("row", "row.text").alias("row")).select("row.*"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
