@@ -11,8 +11,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -120,12 +118,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
 def _fill_rest(capacity: int):
     """First-fit decreasing over the few pieces that do not fill a sequence of their class."""
 
-    def run(rest: pd.DataFrame) -> pd.DataFrame:
-        rest = rest.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
+    def run(rest: pa.Table) -> pa.Table:
+        rest = rest.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"),
+                             ("ids_crc32", "ascending")])
         room: list[int] = []
         first = {}  # per length, the first sequence that may still have room for it
         chosen = []
-        for length in rest["length"]:
+        for length in rest["length"].to_pylist():
             at = first.get(length, 0)
             while at < len(room) and room[at] < length:
                 at += 1
@@ -134,8 +133,7 @@ def _fill_rest(capacity: int):
             room[at] -= length
             first[length] = at
             chosen.append(at)
-        rest["sequence_id"] = np.array(chosen, dtype=np.int64)
-        return rest[["doc_id", "start", "length", "ids_crc32", "doc_tokens", "class", "nth", "sequence_id"]]
+        return rest.append_column("sequence_id", pa.array(chosen, pa.int64()))
 
     return run
 
@@ -161,7 +159,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2)
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "class", "nth"]
     whole = placed.where(full).select(*columns, (
         F.shiftleft(F.col("class").cast("long"), 44) + F.floor(F.col("nth") / F.col("class"))).alias("sequence_id"))
-    rest = placed.where(~full).select(*columns).groupBy().applyInPandas(
+    rest = placed.where(~full).select(*columns).groupBy().applyInArrow(
         _fill_rest(capacity), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
         "class int, nth long, sequence_id long")
     earlier = (Window.partitionBy("sequence_id").orderBy("class", "nth")

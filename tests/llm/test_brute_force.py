@@ -1,9 +1,14 @@
 """Corpus operators and pipeline stages against plain Python, on texts made up for the tests."""
 
+import os
 import random
+import struct
+import zlib
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meterflow.llm import near_dedup, quality, toxicity
@@ -95,3 +100,38 @@ def test_bad_texts_go(spark, tmp_path):
     kept = corpus_pipeline.keep_good_text(spark, docs, str(tmp_path))
     ids = [r.doc_id for r in kept.collect()]
     assert kept.columns == docs.columns and sum(i % 2 for i in ids) >= 0.95 * max(len(ids), 200)
+
+
+def test_first_passages_stay(spark):
+    passage = "\n".join(" ".join(f"w{i}_{j}" for j in range(20)) for i in range(3))
+    rows = [(1, "top\n" + passage, 0, "a"), (2, passage, 0, "b"), (3, "x\n" + passage + "\nyz", 0, "c"), (4, None, 7, None), (5, "", 8, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, lines_ string")
+    kept = corpus_pipeline.keep_first_passages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (3, "x\nyz", 4, "c"), *rows[3:]]
+    assert corpus_pipeline.keep_first_passages(spark, docs.limit(0), "").collect() == []
+
+
+def test_packed_pieces_hold_every_id(spark):
+    dice, big = random.Random(2), 2 ** 60 + 1
+    texts = {i: " ".join(dice.choices(GOOD, k=dice.choice([3, 700, 5000]))) for i in range(30)}
+    texts |= {big: "one two", big + 1: "", None: "Three, four"}
+    docs = spark.createDataFrame(list(texts.items()) + [(98, None), (98, None)], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        pieces[r.doc_id].append((r.start, r.length, r.ids_crc32, r.doc_tokens))
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert pieces.pop(98) == [(0, 1, zlib.crc32(struct.pack("<I", 2)), 1)] * 2
+    assert pieces.keys() == texts.keys()
+    for doc_id, found in pieces.items():
+        ids, at = tokenizer.encode(texts[doc_id], add_special_tokens=False).ids + [2], 0
+        for start, length, crc, total in sorted(found):
+            assert (start, total) == (at, len(ids))
+            assert crc == zlib.crc32(struct.pack(f"<{length}I", *ids[at:at + length]))
+            at += length
+        assert at == len(ids)
+    for parts in sequences.values():
+        ends = [0] + [offset + length for offset, length in sorted(parts)]
+        assert [offset for offset, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 4096
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), "").collect() == []
