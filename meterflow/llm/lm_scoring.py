@@ -8,12 +8,12 @@ share without context, from which the model starts. A plain word-count score is
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from meterflow.llm.packing import word_ids
 
 #: Commonest words, whose counts every task holds.
 COMMON_WORDS = 1 << 16
-COUNTED_WORDS = 500_000
+#: Bytes of words that a task gathers before it counts them.
+COUNTED_BYTES = 16 << 20
 #: Windows that are learned from in one step or scored at once, and those that are gathered and
 #: shuffled before.
 BATCH, GATHERED = 512, 1 << 16
@@ -40,105 +41,141 @@ PIECE = 1 << 16
 SMOOTHING = 0.1
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII blanks, with A-Z lower-cased."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
-
-
-def _split(tokenizer: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The subword ids of all words in order, and where each word's ids end."""
-    ids = word_ids(tokenizer)
-    # a word of characters that the tokenizer leaves out still is one
-    unknown = np.uint32(ids.tokenizer.get_vocab_size()).tobytes()
-    packed = [ids[word] or unknown for word in words]
-    return np.frombuffer(b"".join(packed), "<u4").astype(np.int64), np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII blanks of all texts in order, with A-Z lower-cased, and the text that
+    each stands in. Null texts have none."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    real = pc.greater(pc.binary_length(words), 0)  # blanks at either end leave an empty word
+    return words.filter(real), owner[real.to_numpy(zero_copy_only=False)]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``: how often each word occurs in the texts. Every task adds up its own
-    texts first, so common words cause few rows."""
+    """``word`` and ``n``: how often each word occurs in the texts. Every task adds up many texts
+    at a time first, so common words cause few rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()).cast(pa.string()),
-                                               pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
-        seen: Counter = Counter()
+            seen = pa.concat_arrays(waiting).value_counts()
+            return pa.RecordBatch.from_arrays([seen.field("values"), seen.field("counts")], names=["word", "n"])
+        waiting: list[pa.Array] = []
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(words_of(text.as_py()))
-            if len(seen) > COUNTED_WORDS:
+            waiting.append(split_words(batch.column(0))[0])
+            if sum(words.nbytes for words in waiting) > COUNTED_BYTES:
                 yield rows()
-                seen.clear()
-        yield rows()
+                waiting.clear()
+        if waiting:
+            yield rows()
 
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each subword occurs within a word and at its end (two numbers each), from the
-    counts of words. The vocabulary bounds the result. The last two pairs are for unknown words
-    and ends of texts."""
+def commonest(counts: DataFrame) -> pd.DataFrame:
+    """The ``COMMON_WORDS`` words that occur most. Counts per step of frequency give a bound
+    first, so that only words near the top are sorted."""
+    steps = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(
+        F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect()
+    least, words = 0, 0
+    for row in sorted(steps, reverse=True):
+        if words < COMMON_WORDS:
+            least, words = row["least"], words + row["words"]
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, known: dict[bytes, float]) -> DataFrame:
+    """Split every text once, for all that follows. Beside the other columns of ``docs`` (``text``
+    is the last), returns its number of words, the sum of ``known`` over them, Spark's hashes of
+    those that are not known, and its subwords: their ids, and a bit for each that ends a word."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    added = {"n_words": "long", "known_sum": "double", "hash": "array<long>", "ids": "binary", "ends": "binary"}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ids = shared.value, word_ids(tokenizer)
+        # a word of characters that the tokenizer leaves out still is one
+        unknown = np.uint32(ids.tokenizer.get_vocab_size()).tobytes()
+        kind = _id_type(tokenizer)
+        for batch in batches:
+            words, owner = split_words(batch.column(batch.num_columns - 1))
+            coded = words.dictionary_encode()
+            which, distinct = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary()).to_pylist()
+            packed = [ids[word] or unknown for word in distinct]
+            lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+            sizes = lengths[which]
+            ends = np.cumsum(sizes)
+            # where each subword of the texts stands among those of the distinct words
+            at = np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - sizes), sizes)
+            at += np.arange(len(at))
+            found = np.frombuffer(b"".join(packed), "<u4").astype(kind)[at]
+            last = np.zeros(len(found), dtype=bool)
+            last[ends - 1] = True
+            n_words = np.bincount(owner, minlength=len(batch))
+            cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_words)])].tolist()
+            logs = np.array([known.get(word, np.nan) for word in distinct], dtype=float)
+            rare = np.isnan(logs)
+            hashes = np.zeros(len(distinct), dtype=np.uint64)
+            hashes[rare] = [xxhash.xxh64_intdigest(distinct[i], 42) for i in np.flatnonzero(rare)]
+            others = rare[which]
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[others], minlength=len(batch)))])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(n_words, pa.int64()),
+                 pa.array(np.bincount(owner, np.where(rare, 0, logs)[which], len(batch)), pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)[which[others]])),
+                 pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                 pa.array([np.packbits(last[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                names=[*batch.schema.names[:-1], *added])
+
+    kept = [f"{name} {kind}" for name, kind in docs.dtypes[:-1]]
+    return docs.mapInArrow(run, ", ".join(kept + [f"{name} {kind}" for name, kind in added.items()]))
+
+
+def _id_type(tokenizer: str) -> type:
+    """The smallest kind of number that holds the tokenizer's ids and the one for unknown words."""
+    return np.uint16 if word_ids(tokenizer).tokenizer.get_vocab_size() < 1 << 16 else np.uint32
+
+
+def _symbols(ids: pa.Scalar, ends: pa.Scalar, kind: type) -> np.ndarray:
+    """A text's subwords as symbols that also say whether the word ends there."""
+    found = np.frombuffer(ids.as_buffer(), kind).astype(np.uint32) * 2
+    found += np.unpackbits(np.frombuffer(ends.as_buffer(), np.uint8), count=len(found))
+    return found
+
+
+def count_subwords(encoded: DataFrame, tokenizer: str) -> np.ndarray:
+    """How often each subword occurs within a word and at its end (two numbers each). The vocabulary
+    bounds the result. The last two pairs are for unknown words and ends of texts."""
     size = 2 * (word_ids(tokenizer).tokenizer.get_vocab_size() + 2)
+    kind = _id_type(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            ids, ends = _split(tokenizer, [w.encode() for w in batch.column(0).to_pylist()])
-            np.add.at(seen, _with_ends(ids, ends), np.repeat(batch.column(1).to_numpy(), np.diff(ends, prepend=0)))
+            if len(batch):
+                seen += np.bincount(np.concatenate([_symbols(i, e, kind) for i, e in zip(*batch.columns)]), minlength=size)
         some = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["place", "n"])
 
-    found = words.select("word", "n").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n")).collect()
+    found = encoded.select("ids", "ends").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n")).collect()
     counts = np.zeros(size)
     counts[[p for p, _ in found]] = [n for _, n in found]
     return counts
 
 
-def _with_ends(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Subword ids as symbols that also say whether the word ends there."""
-    symbols = ids * 2
-    symbols[ends - 1] += 1
-    return symbols
-
-
-def commonest(counts: DataFrame) -> pd.DataFrame:
-    """The ``COMMON_WORDS`` words that occur most. Counts per step of frequency give a bound
-    first, so that only words near the top are sorted."""
-    steps = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(
-        F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect()
-    least, words = 0, 0
-    for row in sorted(steps, reverse=True):
-        if words < COMMON_WORDS:
-            least, words = row["least"], words + row["words"]
-    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-
-
 class Subwords:
-    """Turns texts into symbols (see :func:`_with_ends`), numbered from the commonest to the rarest."""
+    """Numbers the symbols of texts (see :func:`_symbols`) from the commonest to the rarest."""
 
     def __init__(self, tokenizer: str, counts: np.ndarray, texts: int):
-        self.tokenizer = tokenizer
+        self.kind = _id_type(tokenizer)
         total = counts + SMOOTHING
         total[-1] += texts
         order = np.argsort(-total, kind="stable")
         self.counts, self.number = total[order], np.argsort(order).astype(np.uint32)
-        self._known: dict[bytes, bytes] = {}
-
-    def __getstate__(self):
-        return self.__dict__ | {"_known": {}}
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """The symbols of a text between two ends of texts."""
-        known = self._known
-        if len(known) > COUNTED_WORDS:
-            known.clear()
-        new = [word for word in set(words) if word not in known]
-        if new:
-            ids, ends = _split(self.tokenizer, new)
-            numbers = self.number[_with_ends(ids, ends)].tobytes()
-            known.update(zip(new, [numbers[4 * a:4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]))
-        end = self.number[-1:].tobytes()
-        return np.frombuffer(end + b"".join(map(known.__getitem__, words)) + end, np.uint32)
+    def of(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """The symbols of each text (``ids``, ``ends``) between two ends of texts."""
+        end = self.number[-1:]
+        for ids, ends in zip(batch.column("ids"), batch.column("ends")):
+            yield np.concatenate([end, self.number[_symbols(ids, ends, self.kind)], end])
 
 
 def _learn(model: Attention, texts: Iterator[np.ndarray]) -> np.ndarray:
@@ -172,8 +209,8 @@ def _learn(model: Attention, texts: Iterator[np.ndarray]) -> np.ndarray:
 
 
 def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
-    """The attention model, learned from every text. An embedding's changes weigh as often as the
-    task has seen the subword, all others as much as the task has read."""
+    """The attention model, learned from every encoded text, dealt by ``order``. An embedding's
+    changes weigh as often as the task has seen the subword, all others as much as the task has read."""
     spark = training.sparkSession
     tasks = training.count() // (ROUNDS * TASK_TEXTS) + 1
     model = Attention(subwords.counts)
@@ -183,7 +220,7 @@ def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             subwords, before = shared.value
             after = before.copy()
-            seen = _learn(after, (subwords.of(words_of(t.as_py())) for b in batches for t in b.column(0)))
+            seen = _learn(after, (text for batch in batches for text in subwords.of(batch)))
             if seen.any():
                 changes = after.parameters() - before.parameters()
                 weights = np.full(len(changes), seen.sum())
@@ -199,9 +236,8 @@ def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
             total = sum(np.frombuffer(r.as_py(), np.float32).astype(float) for r in rows["sums"])
             return pa.table({"at": rows["at"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-        own = training.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("order"))
-        own = own.where(F.pmod("order", F.lit(ROUNDS)) == part).repartition(tasks, F.col("order"))
-        changes = own.sortWithinPartitions("order").select("text").mapInArrow(run, "at long, sums binary")
+        own = training.select("ids", "ends", "order").where(F.pmod("order", F.lit(ROUNDS)) == part).repartition(tasks, F.col("order"))
+        changes = own.sortWithinPartitions("order").select("ids", "ends").mapInArrow(run, "at long, sums binary")
         found = changes.groupBy("at").applyInArrow(add, "at long, sums binary").collect()
         if found:
             size = len(model.embedding)
@@ -230,18 +266,6 @@ def score_symbols(model: Attention, texts: list[np.ndarray]) -> np.ndarray:
     return totals
 
 
-class _CommonWords(dict):
-    """log10 probabilities of common words; others count as 0 and are noted."""
-
-    def __init__(self, known: dict[bytes, float]):
-        super().__init__(known)
-        self.others: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> float:
-        self.others.append(word)
-        return 0.0
-
-
 def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFrame:
     """Score every text (``doc_id``, ``text``) with models of those that are not ``held_out``.
 
@@ -263,34 +287,26 @@ def score_texts(docs: DataFrame, held_out: F.Column, tokenizer: str) -> DataFram
     if len(common):
         least, last = int(common["n"].iloc[-1]), common["word"].iloc[-1]
         others = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last)))
-    subwords = Subwords(tokenizer, count_subwords(counts, tokenizer), texts)
-    shared = spark.sparkContext.broadcast((known, subwords, fit_attention(training, subwords)))
+    rows = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("order"), "text")
+    encoded = pinned(encode_texts(rows, tokenizer, known).withColumn("row", F.monotonically_increasing_id()))
+    training = encoded.where(~F.col("held_out"))
+    subwords = Subwords(tokenizer, count_subwords(training, tokenizer), texts)
+    shared = spark.sparkContext.broadcast((subwords, fit_attention(training, subwords)))
     end = float(np.log10((texts + SMOOTHING) / scale))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, subwords, model = shared.value
-        base = _CommonWords(known)
+        subwords, model = shared.value
         for batch in batches:
-            split = [words_of(t.as_py()) for t in batch.column(2)]
-            sums, others = [], []
-            for words in split:
-                base.others = []
-                sums.append(sum(map(base.__getitem__, words)) + end)
-                others.append(base.others)
-            totals = score_symbols(model, list(map(subwords.of, split)))
-            hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w in o], np.uint64).view(np.int64) for o in others]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(w) + 1 for w in split], pa.int64()),
-                 pa.array(sums, pa.float64()), pa.array(totals, pa.float64()), pa.array(hashes, pa.list_(pa.int64()))],
-                names=["doc_id", "held_out", "n_tokens", "common_base", "score", "hash"])
+            scores = pa.array(score_symbols(model, list(subwords.of(batch))), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], scores], names=[*batch.schema.names[:-2], "score"])
 
-    scored = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, common_base double, score double, hash array<long>")
-    scored = pinned(scored.withColumn("row", F.monotonically_increasing_id()))
+    scored = pinned(encoded.select(
+        "row", "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"), (F.col("known_sum") + end).alias("common_base"),
+        "ids", "ends").mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, common_base double, score double"))
     # Spark's own hash of a word is the one that the tasks took
     seen = others.select(F.xxhash64("word").alias("hash"), F.col("n"))
     n = F.coalesce("n", F.lit(0))
-    rare = scored.select("row", F.explode("hash").alias("hash")).join(seen, "hash", "left")
+    rare = encoded.select("row", F.explode("hash").alias("hash")).join(seen, "hash", "left")
     rare = rare.groupBy("row").agg(
         F.sum(F.log10((n + SMOOTHING) / F.lit(float(scale)))).alias("rare_base"),
         F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("unknown"))

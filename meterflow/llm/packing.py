@@ -39,6 +39,10 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        # Latin letters as the merges know them
+        prepare, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {i: "".join(part for part, _ in split(prepare(chr(i)))) for i in range(256) if chr(i).isalpha()}
         self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, part: bytes) -> bytes:
@@ -48,6 +52,10 @@ class WordIds(dict):
             stem = text.rstrip(PUNCTUATION)
             if stem and len(stem) < len(text) and stem.lower()[-1].isalnum():
                 packed = self[stem.encode()] + self[text[len(stem):].encode()]
+            elif text.isalpha() and max(text) <= "\xff":
+                # single letters that nothing joins or splits: the merges alone make the ids
+                found = self.merges.tokenize(text.translate(self.letters))
+                packed = struct.pack(f"<{len(found)}I", *[token.id for token in found])
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 packed = struct.pack(f"<{len(ids)}I", *ids)

@@ -120,3 +120,27 @@ def test_every_word_is_foreseen_from_those_before(spark):
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the public tokenizer files")
 def test_long_texts_are_learned_from(spark):
     assert gain_in_order(spark, [" ".join(ORDERED * 150)]) > 1
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the public tokenizer files")
+def test_texts_are_split_once_for_counts_and_model(spark):
+    # made-up texts with blanks at the ends, capitals, accents and a word the tokenizer leaves out
+    texts = ["  The cat,\tthe Éclair\r\n", None, "", "straße \x1f the unbelievably", "the"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lm_scoring.encode_texts(rows, TOKENIZER, {b"the": -1.5}).orderBy("doc_id").collect()
+    whole = packing.word_ids(TOKENIZER).tokenizer
+    for text, row in zip(texts, found, strict=True):
+        words = [word.decode() for word in (text or "").encode().lower().split()]
+        ids = [whole.encode(word, add_special_tokens=False).ids or [whole.get_vocab_size()] for word in words]
+        assert np.frombuffer(row.ids, np.uint16).tolist() == sum(ids, [])
+        ends = [i == len(word) - 1 for word in ids for i in range(len(word))]
+        assert np.unpackbits(np.frombuffer(row.ends, np.uint8), count=len(ends)).tolist() == ends
+        assert (row.n_words, row.known_sum) == (len(words), -1.5 * words.count("the"))
+        assert row.hash == [spark.range(1).select(F.xxhash64(F.lit(w))).first()[0] for w in words if w != "the"]
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the public tokenizer files")
+def test_latin_words_have_the_ids_of_the_tokenizer():
+    ids = packing.word_ids(TOKENIZER)
+    for word in ("unbelievably", "Éclair", "straße", "ÿª", "ñandú", "œuvre", "İz", "don't", "µm", "x²"):
+        assert np.frombuffer(ids[word.encode()], "<u4").tolist() == ids.tokenizer.encode(word, add_special_tokens=False).ids
