@@ -36,8 +36,9 @@ ROUNDS = 2
 #: Texts that one task learns from in a round. It does not depend on the cluster, so neither does
 #: the model, and the loss of an executor repeats little work.
 TASK_TEXTS = 5000
-#: Numbers in one row of a task's changes.
-PIECE = 1 << 16
+#: Numbers in one row of a task's changes. Few subwords make up most texts, so most changes lie close
+#: together; small pieces deal them to many tasks to be added up.
+PIECE = 1 << 12
 SMOOTHING = 0.1
 
 
@@ -208,6 +209,17 @@ def _learn(model: Attention, texts: Iterator[np.ndarray]) -> np.ndarray:
     return seen
 
 
+def _add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up one piece of the changes (``at``, ``sums``) of all tasks. It holds one batch at a time,
+    however many tasks there are."""
+    total = 0
+    for batch in rows:
+        for piece in batch.column("sums"):
+            total = total + np.frombuffer(piece.as_buffer(), np.float32).astype(float)
+    yield pa.RecordBatch.from_arrays([batch.column("at")[:1], pa.array([total.astype(np.float32).tobytes()], pa.binary())],
+                                     names=["at", "sums"])
+
+
 def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
     """The attention model, learned from every encoded text, dealt by ``order``. An embedding's
     changes weigh as often as the task has seen the subword, all others as much as the task has read."""
@@ -232,13 +244,9 @@ def fit_attention(training: DataFrame, subwords: Subwords) -> Attention:
                     yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array(
                         [sums[at:at + PIECE].tobytes()], pa.binary())], names=["at", "sums"])
 
-        def add(rows: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(r.as_py(), np.float32).astype(float) for r in rows["sums"])
-            return pa.table({"at": rows["at"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
         own = training.select("ids", "ends", "order").where(F.pmod("order", F.lit(ROUNDS)) == part).repartition(tasks, F.col("order"))
         changes = own.sortWithinPartitions("order").select("ids", "ends").mapInArrow(run, "at long, sums binary")
-        found = changes.groupBy("at").applyInArrow(add, "at long, sums binary").collect()
+        found = changes.groupBy("at").applyInArrow(_add, "at long, sums binary").collect()
         if found:
             size = len(model.embedding)
             sums = np.zeros(len(model.parameters()) + size + 1, dtype=np.float32)

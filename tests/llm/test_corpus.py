@@ -1,8 +1,10 @@
 """Corpus operators on small rows that the tests make up, compared with plain Python."""
 
 import os
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +146,33 @@ def test_latin_words_have_the_ids_of_the_tokenizer():
     ids = packing.word_ids(TOKENIZER)
     for word in ("unbelievably", "Éclair", "straße", "ÿª", "ñandú", "œuvre", "İz", "don't", "µm", "x²"):
         assert np.frombuffer(ids[word.encode()], "<u4").tolist() == ids.tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def test_changes_are_added_up_a_batch_at_a_time():
+    held = []
+
+    def batches():
+        for n in range(1, 5):
+            batch = pa.RecordBatch.from_pydict({"at": [7, 7], "sums": [np.full(3, n, np.float32).tobytes()] * 2})
+            held.append(weakref.ref(batch))
+            yield batch
+            del batch
+            assert sum(b() is not None for b in held) <= 1
+
+    (found,) = lm_scoring._add(batches())
+    assert found["at"].to_pylist() == [7]
+    assert np.frombuffer(found["sums"][0].as_py(), np.float32).tolist() == [20, 20, 20]
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the public tokenizer files")
+def test_common_subwords_changes_are_dealt_to_many_tasks(spark, monkeypatch):
+    # made-up texts, among them repeated, empty and missing ones
+    texts = [" ".join(ORDERED), " ".join(ORDERED), "", None, "the cat and the dog"] * 3
+    docs = spark.createDataFrame([(i // 2, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("order"), "text")
+    encoded = lm_scoring.encode_texts(rows, TOKENIZER, {}).cache()
+    subwords = lm_scoring.Subwords(TOKENIZER, lm_scoring.count_subwords(encoded, TOKENIZER), len(texts))
+    model = lm_scoring.fit_attention(encoded, subwords)
+    assert lm_scoring.PIECE * 20 < model.embedding.size
+    monkeypatch.setattr(lm_scoring, "PIECE", 1 << 24)
+    assert np.allclose(model.parameters(), lm_scoring.fit_attention(encoded, subwords).parameters(), atol=1e-6)
