@@ -85,3 +85,14 @@ def test_lower_quantiles_match_brute_force(spark, rows):
         q95 = next(v for i, v in enumerate(values, 1) if i * 100 >= n * 95)
         assert got[k] == (q50, q95, n)
     assert with_value_bucket(df, "v").where("_bucket IS NULL AND v IS NOT NULL").count() == 0
+
+
+def test_counts_come_with_the_numbering(spark):
+    rows = [("a", 3), ("a", 1), ("a", 1), ("b", None), ("", 2), (None, 5)]
+    df = spark.createDataFrame(rows, "k string, at long")
+    numbered, counts = number_rows(df, ["at"], out="n", by=["k"], partitions=4, return_counts=True)
+    assert sorted(numbered.select("k", "n").collect()) == [("", 1), ("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    assert sorted(counts.collect()) == [("", 1), ("a", 3), ("b", 1)]
+    # the rows are not numbered or read again for the counts
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "_nr_mid" not in plan
