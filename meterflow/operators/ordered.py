reading_cadence: find the gaps between readings once

Symptom: the query shuffles far more than it reads, and shuffles all reading times twice to find the same gaps.
Evidence: over 88 MB of input it wrote 358 MB of shuffle data (4.1 times the input), used 394 MB of disk and 28.6 CPU seconds, with 18 exchanges and 6 windows. The number of readings and the largest gap came from one pass over the gaps, the median from another.
Fix: how often each gap occurs is stored once and gives all three figures. The scan for the previous value no longer carries a copy of its order column, nor this query an unused row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 605 s, shuffle 6.63 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 3057 -> 2474 s, shuffle 46.68 -> 33.99 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.05 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 471 -> 445 MB; with hot keys, at 1 GB of input CPU 822 -> 590 s, shuffle 6.64 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -154,10 +154,7 @@ def previous_value(df: DataFrame, order_col: str, by: list[str] | None = None,
                    out: str = "previous", buckets: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``order_col`` value of the same key that is smaller than
     the row's own (the previous value when values are distinct within a key)."""
-    by = list(by or [])
-    staged = df.withColumn("_v", F.col(order_col))
-    res = prefix_max_many(staged, {out: "_v"}, order_col, by, inclusive=False, buckets=buckets)
-    return res.drop("_v")
+    return prefix_max_many(df, {out: order_col}, order_col, by, inclusive=False, buckets=buckets)
 
 
 def number_rows(df: DataFrame, order_cols: list[str], out: str = "position",

@@ -18,11 +18,17 @@ from meterflow.operators.ordered import prefix_scan, stored, with_value_bucket
 
 
 def lower_quantiles(df: DataFrame, by: list[str], value_col: str,
-                    percents: dict[str, int]) -> DataFrame:
+                    percents: dict[str, int], count_col: str | None = None) -> DataFrame:
     """One row per group with one column per name in ``percents`` (name -> percent,
-    0 < percent <= 100), plus ``_count``, the number of non-null values."""
+    0 < percent <= 100), plus ``_count``, the number of non-null values.
+
+    ``count_col`` says that ``df`` is :func:`stored`, has one row per group and value, and
+    holds there how often each value occurs; it is then not counted and stored again."""
     values = df.where(F.col(value_col).isNotNull())
-    counted = stored(values.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c")))
+    if count_col:
+        counted = values.select(*by, value_col, F.col(count_col).alias("_c"))
+    else:
+        counted = stored(values.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c")))
     totals = counted.groupBy(*by).agg(F.sum("_c").alias("_total"))
     cum = prefix_scan(with_value_bucket(counted, value_col), {"_cum": ("sum", "_c")}, value_col, by,
                       inclusive=True, is_stored=True)

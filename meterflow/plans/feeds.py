@@ -248,11 +248,13 @@ def meter_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 300_000)
 
 def reading_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct readings per meter and the median and largest gap between them."""
-    times = previous_value(_distinct_times(spark, tables_dir), "ts_ms", ["user_id"], out="_prev")
-    gaps = times.withColumn("gap_ms", F.col("ts_ms") - F.col("_prev"))
-    counts = gaps.groupBy("user_id").agg(F.count(F.lit(1)).alias("readings"),
-                                         F.max("gap_ms").alias("max_gap_ms"))
-    medians = lower_quantiles(gaps, ["user_id"], "gap_ms", {"median_gap_ms": 50})
+    times = _distinct_times(spark, tables_dir).drop("_rows")
+    times = previous_value(times, "ts_ms", ["user_id"], out="_prev")
+    # every figure comes from how often each gap occurs, so the gaps are found once
+    gaps = stored(times.groupBy("user_id", (F.col("ts_ms") - F.col("_prev")).alias("gap_ms")).agg(
+        F.count(F.lit(1)).alias("_times")))
+    counts = gaps.groupBy("user_id").agg(F.sum("_times").alias("readings"), F.max("gap_ms").alias("max_gap_ms"))
+    medians = lower_quantiles(gaps, ["user_id"], "gap_ms", {"median_gap_ms": 50}, count_col="_times")
     return (counts.join(medians.select("user_id", "median_gap_ms"), "user_id", "left")
             .select("user_id", "readings", "median_gap_ms", "max_gap_ms"))
 

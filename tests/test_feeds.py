@@ -39,3 +39,8 @@ CASES = [
 def test_matches_reference_sql(spark, tables, query, sql):
     d = data_dir(tables)
     assert_same_rows(query(spark, d), duck(d), sql)
+
+
+def test_gaps_between_readings_are_found_once(spark):
+    plan = PF.reading_cadence(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gap_ms" in plan and "ts_ms" not in plan

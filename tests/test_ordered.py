@@ -96,3 +96,13 @@ def test_counts_come_with_the_numbering(spark):
     # the rows are not numbered or read again for the counts
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "_nr_mid" not in plan
+
+
+def test_lower_quantiles_of_counted_values(spark):
+    rows = [("a", 5), ("a", 5), ("a", 9), ("a", None), ("b", None), (None, 1), ("", -3), ("", 4)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    counted = df.groupBy("k", "v").count()
+    got, want = (sorted(map(tuple, q.select("k", "q50", "q95", "_count").collect())) for q in (
+        lower_quantiles(counted, ["k"], "v", {"q50": 50, "q95": 95}, count_col="count"),
+        lower_quantiles(df, ["k"], "v", {"q50": 50, "q95": 95})))
+    assert got == want == [("", -3, 4, 2), ("a", 5, 9, 3)]
